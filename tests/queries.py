@@ -3,6 +3,10 @@
 from wardlens.plans import extracts as X
 from wardlens.plans import jobs as J
 from wardlens.plans import measures as M
+from wardlens.plans import patients as P
+from wardlens.plans import quality as Q
+from wardlens.plans import scorecard as C
+from wardlens.plans import summaries as S
 
 QUERIES = {
     "los_calendar_job": J.los_calendar_job,
@@ -27,3 +31,37 @@ QUERIES = {
 }
 
 ORDERED = {"icd_procedure_count_top100"}
+
+QUERIES.update({
+    "unmatched_lookup_counts": Q.unmatched_lookup_counts,
+    "orphan_bridge_rows": Q.orphan_bridge_rows,
+    "duplicate_diagnosis_rows": Q.duplicate_diagnosis_rows,
+    "stay_anomalies": Q.stay_anomalies,
+    "patient_name_anomalies": Q.patient_name_anomalies,
+    "icd_version_mismatch": Q.icd_version_mismatch,
+    "primary_diagnosis_anomalies": Q.primary_diagnosis_anomalies,
+    "late_loaded_encounters": Q.late_loaded_encounters,
+    "patients_without_encounters": Q.patients_without_encounters,
+    "table_row_counts": Q.table_row_counts,
+    "encounters_per_patient": Q.encounters_per_patient,
+    "diagnosis_code_frequency": S.diagnosis_code_frequency,
+    "procedure_code_frequency": S.procedure_code_frequency,
+    "approx_top_diagnosis_codes": S.approx_top_diagnosis_codes,
+    "disposition_by_admission_source": S.disposition_by_admission_source,
+    "top_primary_diagnoses_by_year": S.top_primary_diagnoses_by_year,
+    "los_by_ms_drg": S.los_by_ms_drg,
+    "monthly_admissions_by_setting": S.monthly_admissions_by_setting,
+    "liveborn_by_month": S.liveborn_by_month,
+    "encounters_by_age_band_gender": S.encounters_by_age_band_gender,
+    "age_at_admission": P.age_at_admission,
+    "split_patient_names": P.split_patient_names,
+    "duplicate_patient_candidates": P.duplicate_patient_candidates,
+    "patient_encounter_history": P.patient_encounter_history,
+    "measure_scorecard": C.measure_scorecard,
+    "encounter_measure_matrix": C.encounter_measure_matrix,
+    "poa_share_band": C.poa_share_band,
+    "diagnosis_flag_by_code_set": C.diagnosis_flag_by_code_set,
+    "primary_diagnosis": C.primary_diagnosis,
+    "encounter_distinct_codes": C.encounter_distinct_codes,
+    "newborn_without_liveborn_code": C.newborn_without_liveborn_code,
+})

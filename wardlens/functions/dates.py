@@ -7,6 +7,8 @@ result does not depend on the session time zone.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -57,3 +59,11 @@ def calendar_day_diff(end: Column, start: Column) -> Column:
 def elapsed_day_diff(end: Column, start: Column) -> Column:
     """Whole 24-hour periods from ``start`` to ``end``, truncated toward zero."""
     return F.call_function("div", F.unix_millis(end) - F.unix_millis(start), F.lit(MILLIS_PER_DAY))
+
+
+def utc_instant(text: str) -> Column:
+    """A fixed UTC instant ('YYYY-MM-DD' or 'YYYY-MM-DD HH:MM:SS') as a TIMESTAMP literal."""
+    value = dt.datetime.fromisoformat(text).replace(tzinfo=dt.timezone.utc)
+    delta = value - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+    micros = (delta.days * 86_400 + delta.seconds) * 1_000_000 + delta.microseconds
+    return F.timestamp_micros(F.lit(micros))

@@ -6,6 +6,7 @@ from wardlens.plans import measures as M
 from wardlens.plans import patients as P
 from wardlens.plans import quality as Q
 from wardlens.plans import scorecard as C
+from wardlens.plans import stays as T
 from wardlens.plans import summaries as S
 
 QUERIES = {
@@ -64,4 +65,7 @@ QUERIES.update({
     "primary_diagnosis": C.primary_diagnosis,
     "encounter_distinct_codes": C.encounter_distinct_codes,
     "newborn_without_liveborn_code": C.newborn_without_liveborn_code,
+    "readmissions_30day": T.readmissions_30day,
+    "care_episodes": T.care_episodes,
+    "overlapping_stays": T.overlapping_stays,
 })

@@ -1,6 +1,7 @@
 """The query functions under test, by name."""
 
 from wardlens.plans import extracts as X
+from wardlens.plans import feeds as FD
 from wardlens.plans import jobs as J
 from wardlens.plans import measures as M
 from wardlens.plans import patients as P
@@ -68,4 +69,6 @@ QUERIES.update({
     "readmissions_30day": T.readmissions_30day,
     "care_episodes": T.care_episodes,
     "overlapping_stays": T.overlapping_stays,
+    "warehouse_feed_export": FD.warehouse_feed_export,
+    "feed_table_load": FD.feed_table_load,
 })

@@ -2,6 +2,7 @@
 
 from wardlens.plans import extracts as X
 from wardlens.plans import feeds as FD
+from wardlens.plans import incremental as INC
 from wardlens.plans import jobs as J
 from wardlens.plans import measures as M
 from wardlens.plans import patients as P
@@ -71,4 +72,7 @@ QUERIES.update({
     "overlapping_stays": T.overlapping_stays,
     "warehouse_feed_export": FD.warehouse_feed_export,
     "feed_table_load": FD.feed_table_load,
+    "los_incremental_merge": INC.los_incremental_merge,
+    "procedure_count_incremental_merge": INC.procedure_count_incremental_merge,
+    "diagnosis_reload_dedupe": INC.diagnosis_reload_dedupe,
 })

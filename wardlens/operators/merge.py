@@ -27,7 +27,8 @@ def _bucketed(df: DataFrame, key: str, buckets: int) -> DataFrame:
     return df.withColumn(BUCKET, F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int"))
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system (local, HDFS, object store)."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -35,7 +36,8 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def _write(df: DataFrame, path: str, dynamic: bool) -> None:
-    writer = df.write.mode("overwrite").partitionBy(BUCKET)
+    # One file per touched bucket instead of one per task and bucket.
+    writer = df.repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET)
     if dynamic:
         writer = writer.option("partitionOverwriteMode", "dynamic")
     writer.parquet(path)
@@ -52,7 +54,7 @@ def upsert(updates: DataFrame, path: str, key: str, buckets: int = 64,
     """Insert new keys and replace existing ones; ``initialize`` starts an empty table."""
     spark = updates.sparkSession
     incoming = _bucketed(updates, key, buckets)
-    if initialize or not _exists(spark, path):
+    if initialize or not path_exists(spark, path):
         _write(incoming, path, dynamic=False)
         return
     touched = incoming.select(BUCKET).distinct()
@@ -69,14 +71,14 @@ def add_counts(counts: DataFrame, path: str, key: str, value: str, load_id: int,
     ledger = f"{path.rstrip('/')}_loads"
     if initialize:
         spark.createDataFrame([], "load_id int").write.mode("overwrite").parquet(ledger)
-    elif _exists(spark, ledger):
+    elif path_exists(spark, ledger):
         done = (spark.read.schema("load_id int").parquet(ledger)
                 .where(F.col("load_id") == load_id).limit(1).count())
         if done:
             return False
     incoming = _bucketed(counts, key, buckets).select(
         key, BUCKET, F.col(value).alias("_add"))
-    fresh = initialize or not _exists(spark, path)
+    fresh = initialize or not path_exists(spark, path)
     if fresh:
         stored = incoming.limit(0).select(key, BUCKET, F.lit(0).cast("long").alias(value),
                                          F.array().cast("array<int>").alias(APPLIED))

@@ -137,8 +137,15 @@ def monthly_admissions_by_setting(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_distinct_patients_by_month(spark: SparkSession, root: str,
-                                      rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct patients admitted per UTC month (HyperLogLog++)."""
+                                      rsd: float = 0.005) -> DataFrame:
+    """Approximate distinct patients admitted per UTC month (HyperLogLog++).
+
+    Each month's sketch is a fixed register array (2^16 registers at the
+    default ``rsd``, about 48 KB), so the shuffle carries one small sketch per
+    month and task whatever the data size.  The precision keeps small months
+    within a few percent: at coarser settings two patients of a month with
+    only a handful of admissions can share a register.
+    """
     enc = warehouse(spark, root).dim_encounter.where(
         F.col("admission_date").isNotNull() & F.col("patient_key").isNotNull())
     return (enc.groupBy(month_start(F.col("admission_date")).alias("month"))

@@ -48,11 +48,12 @@ def load_feeds(spark: SparkSession, feed_dir: str, database: str) -> DataFrame:
         loaded, rejected = feed_source(spark, feed, f"{feed_dir.rstrip('/')}/{feed}")
         loaded.write.mode("overwrite").format("parquet").saveAsTable(f"{database}.{feed}")
         rejected.write.mode("overwrite").format("parquet").saveAsTable(f"{database}.{feed}_rejected")
-        loaded_n = spark.table(f"{database}.{feed}").agg(F.count(F.lit(1)).alias("loaded_rows"))
-        rejected_n = spark.table(f"{database}.{feed}_rejected").agg(
-            F.count(F.lit(1)).alias("rejected_rows"))
-        summaries.append(loaded_n.crossJoin(rejected_n).select(
-            F.lit(feed).alias("table_name"), "loaded_rows", "rejected_rows"))
+        lines = (spark.table(f"{database}.{feed}").select(F.lit(True).alias("ok"))
+                 .unionByName(spark.table(f"{database}.{feed}_rejected").select(F.lit(False).alias("ok"))))
+        summaries.append(lines.agg(
+            F.lit(feed).alias("table_name"),
+            F.count(F.when(F.col("ok"), 1)).alias("loaded_rows"),
+            F.count(F.when(~F.col("ok"), 1)).alias("rejected_rows")))
     out = summaries[0]
     for s in summaries[1:]:
         out = out.unionByName(s)

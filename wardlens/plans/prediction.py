@@ -67,16 +67,18 @@ class SegmentMedianModel:
         self.label = label
         self.min_rows = min_rows
         self.accuracy = accuracy
-        self.tables: list[DataFrame] = []
+        self.tables: list = []
 
     def fit(self, train: DataFrame) -> "SegmentMedianModel":
+        """Learn the segment medians; the overall median is kept as one number."""
         self.tables = []
         for i, cols in enumerate(self.levels):
-            grouped = train.groupBy(*cols) if cols else train.groupBy()
-            table = grouped.agg(
-                F.percentile_approx(self.label, 0.5, self.accuracy).cast("double").alias(f"_m{i}"),
-                F.count(F.lit(1)).alias(f"_n{i}"))
-            self.tables.append(table)
+            median = F.percentile_approx(self.label, 0.5, self.accuracy).cast("double")
+            if cols:
+                self.tables.append(train.groupBy(*cols).agg(
+                    median.alias(f"_m{i}"), F.count(F.lit(1)).alias(f"_n{i}")))
+            else:
+                self.tables.append(train.agg(median).first()[0])
         return self
 
     def transform(self, rows: DataFrame, output: str = "prediction") -> DataFrame:
@@ -91,7 +93,8 @@ class SegmentMedianModel:
                     cond = part if cond is None else cond & part
                 out = out.join(t, cond, "left").drop(*[f"_k{i}_{c}" for c in cols])
             else:
-                out = out.crossJoin(table)
+                out = out.withColumns({f"_m{i}": F.lit(table).cast("double"),
+                                       f"_n{i}": F.lit(None).cast("long")})
         pick = None
         for i in range(len(self.levels)):
             ok = F.col(f"_n{i}") >= F.lit(self.min_rows) if i < len(self.levels) - 1 else F.lit(True)
@@ -117,8 +120,8 @@ def los_prediction(spark: SparkSession, root: str) -> DataFrame:
 def los_prediction_quality(spark: SparkSession, root: str) -> DataFrame:
     """Test mean absolute error of the model beside that of the training median."""
     scored, train = scored_test_stays(warehouse(spark, root))
-    median = train.agg(F.percentile_approx("los", 0.5, ACCURACY).cast("double").alias("_med"))
-    return scored.crossJoin(median).agg(
+    median = train.agg(F.percentile_approx("los", 0.5, ACCURACY)).first()[0]
+    return scored.agg(
         F.count(F.lit(1)).alias("test_rows"),
         F.avg(F.abs(F.greatest(F.col("prediction"), F.lit(1.0)) - F.col("los"))).alias("model_mae"),
-        F.avg(F.abs(F.col("_med") - F.col("los"))).alias("baseline_mae"))
+        F.avg(F.abs(F.lit(median).cast("double") - F.col("los"))).alias("baseline_mae"))

@@ -53,3 +53,23 @@ def test_liveborn_flag_edge_cases(spark):
     got = {r[0]: r[2] for r in liveborn_from_documents(docs).collect()}
     assert got == {"a": True, "b": True, "c": False, "d": False, "e": False, "f": False,
                    "g": False, "h": True}
+
+
+def test_expression_text_equals_column_measure(spark):
+    from tests.conftest import data_dir
+    from wardlens.plans.measures import los_calendar, los_calendar_expr
+    from wardlens.sources.warehouse import read_table
+
+    enc = read_table(spark, data_dir("odd"), "dim_encounter")
+    a, b = los_calendar(enc), los_calendar_expr(enc)
+    assert a.schema == b.schema
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_sql_and_dataframe_top_lists_agree(spark):
+    from tests.conftest import data_dir
+    from wardlens.plans.measures import icd_procedure_count_top100, icd_procedure_count_top100_sql
+
+    root = data_dir("sf0.01")
+    assert icd_procedure_count_top100(spark, root).collect() == \
+        icd_procedure_count_top100_sql(spark, root).collect()

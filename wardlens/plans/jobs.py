@@ -9,6 +9,8 @@ return the published table.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -35,17 +37,40 @@ def procedure_counts_from_documents(documents: DataFrame) -> DataFrame:
                             array_count(F.col("procedures")).alias("procedure_count"))
 
 
+def run_measure_job(measure: Callable[[Warehouse], DataFrame], source: Warehouse,
+                    output_path: str, table_name: str) -> DataFrame:
+    """Compute ``measure`` over the warehouse tables and publish it as a table.
+
+    ``measure`` shapes its own input from the tables and returns one row per
+    result; the job owns all I/O, so the same measure runs over Parquet
+    folders, catalog databases or test rows.
+    """
+    return publish(measure(source), output_path, table_name)
+
+
+def los_calendar_measure(source: Warehouse) -> DataFrame:
+    return source.dim_encounter.transform(los_calendar)
+
+
+def los_elapsed_measure(source: Warehouse) -> DataFrame:
+    return source.dim_encounter.transform(los_elapsed)
+
+
+def procedure_count_measure(source: Warehouse) -> DataFrame:
+    docs = procedure_documents_from(source.dim_encounter, coded_procedures_of(source))
+    return docs.transform(procedure_counts_from_documents)
+
+
 def run_los_calendar_job(source: Warehouse, output_path: str, table_name: str) -> DataFrame:
-    return publish(los_calendar(source.dim_encounter), output_path, table_name)
+    return run_measure_job(los_calendar_measure, source, output_path, table_name)
 
 
 def run_los_elapsed_job(source: Warehouse, output_path: str, table_name: str) -> DataFrame:
-    return publish(los_elapsed(source.dim_encounter), output_path, table_name)
+    return run_measure_job(los_elapsed_measure, source, output_path, table_name)
 
 
 def run_procedure_count_job(source: Warehouse, output_path: str, table_name: str) -> DataFrame:
-    docs = procedure_documents_from(source.dim_encounter, coded_procedures_of(source))
-    return publish(procedure_counts_from_documents(docs), output_path, table_name)
+    return run_measure_job(procedure_count_measure, source, output_path, table_name)
 
 
 def los_calendar_job(spark: SparkSession, root: str, output_path: str | None = None,

@@ -37,6 +37,20 @@ def los_calendar(encounters: DataFrame) -> DataFrame:
         encounter_id(), los_calendar_days(F.col("admission_date"), F.col("discharge_date")).alias("los"))
 
 
+# The calendar measure as SQL expression text, for tools that take expressions.
+LOS_CALENDAR_EXPRS = (
+    "CAST(encounter_key AS STRING) AS encounter_id",
+    "CAST(greatest(1, coalesce(datediff("
+    "date_from_unix_date(CAST(floor(unix_micros(discharge_date) / 86400000000) AS INT)), "
+    "date_from_unix_date(CAST(floor(unix_micros(admission_date) / 86400000000) AS INT))), 1)) AS INT) AS los",
+)
+
+
+def los_calendar_expr(encounters: DataFrame) -> DataFrame:
+    """The calendar measure written with ``selectExpr``; equal to ``los_calendar``."""
+    return encounters.selectExpr(*LOS_CALENDAR_EXPRS)
+
+
 def los_elapsed(encounters: DataFrame) -> DataFrame:
     """``encounter_id, los``: complete 24-hour periods, at least 1."""
     return encounters.select(

@@ -31,3 +31,20 @@ def test_additive_loads_apply_once(spark, scratch):
     assert not add_counts(load2, path, "k", "n", 2, buckets=3)
     got = sorted(tuple(r) for r in read_merged(spark, path).select("k", "n").collect())
     assert got == [(1, 2), (2, 6), (3, 1)]
+
+
+def test_range_buckets_leave_old_ranges_untouched(spark, scratch):
+    from wardlens.operators.merge import key_range
+
+    path = _path(scratch)
+    old = spark.createDataFrame([(k, 1) for k in range(0, 300)], "k long, v int")
+    upsert(old, path, "k", buckets=key_range(100), initialize=True)
+    before = {f for f in os.listdir(path) if f.startswith("_bucket=")}
+    stamps = {f: os.path.getmtime(os.path.join(path, f)) for f in before}
+    upsert(spark.createDataFrame([(350, 2), (120, 5)], "k long, v int"), path, "k",
+           buckets=key_range(100))
+    after = {f for f in os.listdir(path) if f.startswith("_bucket=")}
+    assert after == before | {"_bucket=3"}
+    assert os.path.getmtime(os.path.join(path, "_bucket=0")) == stamps["_bucket=0"]
+    rows = dict(read_merged(spark, path).collect())
+    assert len(rows) == 301 and rows[120] == 5 and rows[350] == 2 and rows[0] == 1

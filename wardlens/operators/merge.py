@@ -1,6 +1,9 @@
 """Keyed merges into Parquet result tables, touching only the affected buckets.
 
-A merged table is Parquet partitioned by ``bucket = pmod(xxhash64(key), n)``.
+A merged table is Parquet partitioned by a bucket of its key: a hash bucket
+``pmod(xxhash64(key), n)`` when ``buckets`` is a number, or any Column
+function of the key, such as ``key_range(width)`` for keys that grow with
+time (new loads then land in the newest ranges and leave older files alone).
 A load rewrites only the buckets its keys fall into: the touched buckets are
 read, combined with the load, checkpointed to the shared checkpoint folder
 (so the write never reads the files it replaces, and a lost executor
@@ -16,15 +19,32 @@ written back with dynamic partition overwrite.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BUCKET = "_bucket"
 APPLIED = "_applied_loads"
 
+Buckets = int | Callable[[Column], Column]
+
+
+def key_range(width: int) -> Callable[[Column], Column]:
+    """Bucket by ranges of ``width`` consecutive numeric keys (numeric text allowed)."""
+    def bucket(key: Column) -> Column:
+        return F.floor(key.cast("long") / F.lit(width)).cast("long")
+    return bucket
+
+
+def bucket_of(key: Column, buckets: Buckets) -> Column:
+    if callable(buckets):
+        return buckets(key)
+    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("long")
+
 
-def _bucketed(df: DataFrame, key: str, buckets: int) -> DataFrame:
-    return df.withColumn(BUCKET, F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int"))
+def _bucketed(df: DataFrame, key: str, buckets: Buckets) -> DataFrame:
+    return df.withColumn(BUCKET, bucket_of(F.col(key), buckets))
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -49,7 +69,7 @@ def read_merged(spark: SparkSession, path: str) -> DataFrame:
     return df.drop(BUCKET, APPLIED)
 
 
-def upsert(updates: DataFrame, path: str, key: str, buckets: int = 64,
+def upsert(updates: DataFrame, path: str, key: str, buckets: Buckets = 64,
            initialize: bool = False) -> None:
     """Insert new keys and replace existing ones; ``initialize`` starts an empty table."""
     spark = updates.sparkSession
@@ -65,7 +85,7 @@ def upsert(updates: DataFrame, path: str, key: str, buckets: int = 64,
 
 
 def add_counts(counts: DataFrame, path: str, key: str, value: str, load_id: int,
-               buckets: int = 64, initialize: bool = False) -> bool:
+               buckets: Buckets = 64, initialize: bool = False) -> bool:
     """Add per-key ``value`` counts of load ``load_id``; False if it was applied already."""
     spark = counts.sparkSession
     ledger = f"{path.rstrip('/')}_loads"
@@ -90,7 +110,7 @@ def add_counts(counts: DataFrame, path: str, key: str, value: str, load_id: int,
     add = F.when(seen, F.lit(0)).otherwise(F.coalesce(F.col("_add"), F.lit(0)))
     applied = F.coalesce(F.col(APPLIED), F.array().cast("array<int>"))
     merged = joined.select(
-        key, F.coalesce(F.col(BUCKET), F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")).alias(BUCKET),
+        key, F.coalesce(F.col(BUCKET), bucket_of(F.col(key), buckets)).alias(BUCKET),
         (F.coalesce(F.col(value), F.lit(0)) + add).cast("long").alias(value),
         F.when(F.col("_add").isNotNull() & ~seen, F.array_append(applied, F.lit(load_id)))
         .otherwise(applied).alias(APPLIED)).checkpoint(eager=True)

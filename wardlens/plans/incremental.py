@@ -2,6 +2,9 @@
 
 Loads are slices of a table by ``loaded_at``; each is merged into a stored
 result without recomputing history (see ``wardlens.operators.merge``).
+Result tables are bucketed by ranges of the encounter key: new encounters
+get new keys, so a load rewrites the newest ranges plus the few older ranges
+its late rows touch, not the whole table.
 """
 
 from __future__ import annotations
@@ -12,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens.functions.dates import utc_instant
-from wardlens.operators.merge import add_counts, read_merged, upsert
+from wardlens.operators.merge import Buckets, add_counts, key_range, read_merged, upsert
 from wardlens.plans.common import warehouse
 from wardlens.plans.jobs import RESULT_DATABASE
 from wardlens.plans.measures import los_calendar
@@ -33,8 +36,12 @@ def load_slices(df: DataFrame, cuts: Sequence[str], column: str = "loaded_at") -
     return out
 
 
+# Encounter keys per result bucket.
+KEY_RANGE = 1 << 16
+
+
 def los_incremental_merge(spark: SparkSession, root: str, path: str | None = None,
-                          cut: str = "2020-01-01", buckets: int = 64) -> DataFrame:
+                          cut: str = "2020-01-01", buckets: Buckets = key_range(KEY_RANGE)) -> DataFrame:
     """Calendar length of stay kept current by upserting each encounter load by id.
 
     Load 1 (rows loaded before ``cut``) starts the table; load 2 (the rest) is
@@ -50,7 +57,7 @@ def los_incremental_merge(spark: SparkSession, root: str, path: str | None = Non
 
 def procedure_count_incremental_merge(spark: SparkSession, root: str, path: str | None = None,
                                       cuts: Sequence[str] = ("2018-01-01", "2021-01-01", "2024-01-01"),
-                                      buckets: int = 64) -> DataFrame:
+                                      buckets: Buckets = key_range(KEY_RANGE)) -> DataFrame:
     """Per-encounter procedure row counts, adding each load's counts to the stored table.
 
     Loads are applied in order, then the second load is applied again: it is

@@ -101,18 +101,23 @@ def patient_name_anomalies(spark: SparkSession, root: str) -> DataFrame:
 
 def icd_version_mismatch(spark: SparkSession, root: str,
                          cutover: str = "2015-10-01 00:00:00") -> DataFrame:
-    """Encounters coded in the ICD diagnosis version that does not fit the admission date."""
+    """Encounters coded in the ICD diagnosis version that does not fit the admission date.
+
+    Diagnosis rows are first counted per encounter and code system (at most
+    two rows per encounter leave the map side), then joined to the encounters.
+    """
     wh = warehouse(spark, root)
     coded = coded_diagnoses(wh.rel_encounter_diagnosis, wh.dim_diagnosis, wh.dim_code_system)
-    coded = coded.where(F.col("code_system").isin("ICD-9-CM", "ICD-10-CM"))
+    per_system = (coded.where(F.col("code_system").isin("ICD-9-CM", "ICD-10-CM"))
+                  .groupBy("encounter_key", "code_system").agg(F.count(F.lit(1)).alias("n")))
     enc = wh.dim_encounter.where(F.col("admission_date").isNotNull()).select(
         "encounter_key", "admission_date")
     after = F.col("admission_date") >= utc_instant(cutover)
     bad = ((F.col("code_system") == "ICD-9-CM") & after) | \
           ((F.col("code_system") == "ICD-10-CM") & ~after)
-    return (coded.join(enc, "encounter_key").where(bad)
+    return (per_system.join(enc, "encounter_key").where(bad)
             .groupBy("encounter_key", "admission_date")
-            .agg(F.count(F.lit(1)).alias("n_mismatched")))
+            .agg(F.sum("n").cast("long").alias("n_mismatched")))
 
 
 def primary_diagnosis_anomalies(spark: SparkSession, root: str) -> DataFrame:

@@ -27,6 +27,14 @@ def parquet_sink(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
+def qualify(spark: SparkSession, path: str) -> str:
+    """Fully qualified form of ``path`` (scheme and absolute path), as the catalog stores it."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.makeQualified(hpath).toString()
+
+
 def _norm(path: str) -> str:
     p = path.rstrip("/")
     for prefix in ("file://", "file:"):
@@ -77,6 +85,7 @@ def publish(df: DataFrame, path: str, table: str) -> DataFrame:
     """Overwrite the result at ``path``, register ``table`` over it, return the table."""
     spark = df.sparkSession
     schema = df.schema
+    path = qualify(spark, path)
     existed = check_table(spark, table, schema, path)
     parquet_sink(df, path)
     if not existed:

@@ -70,6 +70,8 @@ QUERIES.update({
     "readmissions_30day": T.readmissions_30day,
     "care_episodes": T.care_episodes,
     "overlapping_stays": T.overlapping_stays,
+    "readmission_rate_by_ms_drg": T.readmission_rate_by_ms_drg,
+    "episode_length_of_stay": T.episode_length_of_stay,
     "warehouse_feed_export": FD.warehouse_feed_export,
     "feed_table_load": FD.feed_table_load,
     "los_incremental_merge": INC.los_incremental_merge,

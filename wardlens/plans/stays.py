@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens.functions.codes import INPATIENT
+from wardlens.functions.stay import los_calendar_days
 from wardlens.operators.intervals import (DAY_MICROS, chain_episodes, next_start_within,
                                           overlapping_pairs)
+from wardlens.operators.lookups import lookup
 from wardlens.plans.common import warehouse
 
 
@@ -48,3 +50,30 @@ def overlapping_stays(spark: SparkSession, root: str) -> DataFrame:
     pairs = overlapping_pairs(stays, "patient_key", "encounter_key", "a", "d")
     return pairs.select("patient_key", "first_key", "second_key",
                         (F.col("overlap") / F.lit(3_600_000_000.0)).alias("overlap_hours"))
+
+
+def readmission_rate_by_ms_drg(spark: SparkSession, root: str, days: int = 30) -> DataFrame:
+    """30-day readmission rate of inpatient index stays per MS-DRG code (NULL group included)."""
+    wh = warehouse(spark, root)
+    flags = readmissions_30day(spark, root, days)
+    drg = lookup(wh.dim_encounter.select("encounter_key", "ms_drg_key"), wh.dim_drg,
+                 "ms_drg_key", "drg_key", {"msdrg": "drg_code"}).select("encounter_key", "msdrg")
+    return (flags.join(drg, "encounter_key").groupBy("msdrg")
+            .agg(F.count(F.lit(1)).alias("index_stays"),
+                 F.count(F.when(F.col("readmitted"), 1)).alias("readmitted"))
+            .withColumn("readmission_rate", F.col("readmitted") / F.col("index_stays")))
+
+
+def episode_length_of_stay(spark: SparkSession, root: str, gap_hours: int = 24) -> DataFrame:
+    """Per episode of care: its encounters, first admission, latest end and calendar days."""
+    enc = warehouse(spark, root).dim_encounter.where(
+        F.col("patient_key").isNotNull() & F.col("admission_date").isNotNull())
+    ends = enc.select("encounter_key", "admission_date",
+                      F.greatest(F.col("admission_date"),
+                                 F.coalesce(F.col("discharge_date"), F.col("admission_date"))).alias("end"))
+    episodes = care_episodes(spark, root, gap_hours).join(ends, "encounter_key")
+    per = episodes.groupBy("episode_key", "patient_key").agg(
+        F.count(F.lit(1)).cast("int").alias("encounters"),
+        F.min("admission_date").alias("episode_start"), F.max("end").alias("episode_end"))
+    return per.withColumn("calendar_days",
+                          los_calendar_days(F.col("episode_start"), F.col("episode_end")))

@@ -16,7 +16,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlens.functions.arrays import array_any, array_count, array_keep
+from wardlens.functions.arrays import array_any, array_keep
 from wardlens.functions.codes import ICD_PREFIXES, LIVEBORN_CODES, pair_in, starts_with_any
 from wardlens.functions.dates import age_at
 from wardlens.functions.stay import los_calendar_days, los_elapsed_days

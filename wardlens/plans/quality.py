@@ -35,15 +35,32 @@ REFERENCES: tuple[tuple[str, str, str, str], ...] = (
 )
 
 
-def reference_counts(wh: Warehouse, table: str, column: str, target: str,
-                     target_key: str) -> DataFrame:
-    """One row: rows, NULL values and unmatched values of ``table.column``."""
-    per_key = wh.table(table).groupBy(F.col(column).alias("k")).agg(F.count(F.lit(1)).alias("n"))
-    keys = wh.table(target).select(F.col(target_key).alias("k")).distinct().withColumn("hit", F.lit(True))
-    joined = per_key.join(keys, "k", "left")
-    return joined.agg(
-        F.lit(f"{table}.{column}").alias("reference"),
-        F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("n_rows"),
+def reference_counts(wh: Warehouse, references=REFERENCES) -> DataFrame:
+    """Per reference: rows, NULL values and values that match no target row.
+
+    Each table is scanned once: its key columns are stacked into
+    (reference, key) rows and counted per pair on the map side before the
+    shuffle; the counts are then joined once with the union of the target key
+    sets (distinct, so a repeated target key never doubles a count).
+    """
+    by_table: dict[str, list[tuple[str, str]]] = {}
+    for table, column, _, _ in references:
+        by_table.setdefault(table, []).append((f"{table}.{column}", column))
+    stacked = None
+    for table, cols in by_table.items():
+        pairs = ", ".join(f"'{ref}', `{col}`" for ref, col in cols)
+        part = wh.table(table).select(F.expr(f"stack({len(cols)}, {pairs}) AS (reference, k)"))
+        stacked = part if stacked is None else stacked.unionByName(part)
+    per_key = stacked.groupBy("reference", "k").agg(F.count(F.lit(1)).alias("n"))
+    targets = None
+    for table, column, target, target_key in references:
+        part = wh.table(target).select(F.lit(f"{table}.{column}").alias("reference"),
+                                       F.col(target_key).alias("k"))
+        targets = part if targets is None else targets.unionByName(part)
+    targets = targets.where(F.col("k").isNotNull()).distinct().withColumn("hit", F.lit(True))
+    joined = per_key.join(targets, ["reference", "k"], "left")
+    return joined.groupBy("reference").agg(
+        F.sum("n").cast("long").alias("n_rows"),
         F.coalesce(F.sum(F.when(F.col("k").isNull(), F.col("n"))), F.lit(0)).cast("long").alias("n_null"),
         F.coalesce(F.sum(F.when(F.col("k").isNotNull() & F.col("hit").isNull(), F.col("n"))),
                    F.lit(0)).cast("long").alias("n_unmatched"))
@@ -51,12 +68,7 @@ def reference_counts(wh: Warehouse, table: str, column: str, target: str,
 
 def unmatched_lookup_counts(spark: SparkSession, root: str) -> DataFrame:
     """For each reference column: rows, NULLs and values that match no target row."""
-    wh = warehouse(spark, root)
-    parts = [reference_counts(wh, *ref) for ref in REFERENCES]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return reference_counts(warehouse(spark, root))
 
 
 def orphan_bridge_rows(spark: SparkSession, root: str) -> DataFrame:

@@ -16,7 +16,7 @@ from wardlens.operators.cohort import DEFAULT_COHORT_SIZE
 from wardlens.plans.common import warehouse
 from wardlens.plans.extracts import (Cohort, diagnosis_feed_rows, encounter_feed_rows,
                                      patient_feed_rows, procedure_feed_rows)
-from wardlens.sources.catalog import results_root
+from wardlens.sources.catalog import publish, results_root
 from wardlens.sources.feeds import FEEDS, feed_sink, feed_source
 from wardlens.sources.warehouse import Warehouse
 
@@ -40,16 +40,22 @@ def export_feeds(wh: Warehouse, feed_dir: str, n: int = DEFAULT_COHORT_SIZE,
     return paths
 
 
-def load_feeds(spark: SparkSession, feed_dir: str, database: str) -> DataFrame:
-    """Load the four feeds into ``database`` and return loaded and rejected line counts."""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+def load_feeds(spark: SparkSession, feed_dir: str, database: str,
+               table_root: str | None = None) -> DataFrame:
+    """Load the four feeds into ``database`` and return loaded and rejected line counts.
+
+    Each feed becomes an external Parquet table at ``<table_root>/<feed>`` and
+    its rejected lines a ``<feed>_rejected`` table; a rerun overwrites the files
+    and refreshes the tables, in this session or a new one.
+    """
+    root = (table_root or f"{results_root(spark)}/{database}").rstrip("/")
     summaries = []
     for feed in FEEDS:
         loaded, rejected = feed_source(spark, feed, f"{feed_dir.rstrip('/')}/{feed}")
-        loaded.write.mode("overwrite").format("parquet").saveAsTable(f"{database}.{feed}")
-        rejected.write.mode("overwrite").format("parquet").saveAsTable(f"{database}.{feed}_rejected")
-        lines = (spark.table(f"{database}.{feed}").select(F.lit(True).alias("ok"))
-                 .unionByName(spark.table(f"{database}.{feed}_rejected").select(F.lit(False).alias("ok"))))
+        good = publish(loaded, f"{root}/{feed}", f"{database}.{feed}")
+        bad = publish(rejected, f"{root}/{feed}_rejected", f"{database}.{feed}_rejected")
+        lines = (good.select(F.lit(True).alias("ok"))
+                 .unionByName(bad.select(F.lit(False).alias("ok"))))
         summaries.append(lines.agg(
             F.lit(feed).alias("table_name"),
             F.count(F.when(F.col("ok"), 1)).alias("loaded_rows"),

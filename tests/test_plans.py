@@ -32,3 +32,14 @@ def test_cohort_has_no_window_and_pushes_its_cutoff(spark):
 def test_scan_reads_only_needed_columns(spark):
     plan = _plan(jobs.los_elapsed_by_record_function(spark, data_dir("sf0.001")))
     assert "ReadSchema: struct<encounter_key:bigint,admission_date:timestamp,discharge_date:timestamp>" in plan
+
+
+def test_cohort_extract_needs_no_shuffle(spark):
+    plan = _plan(extracts.extract_diagnoses(spark, data_dir("sf0.01"), n=1000))
+    assert "Exchange hashpartitioning" not in plan and "SortMergeJoin" not in plan
+    assert "BroadcastHashJoin" in plan
+
+
+def test_scorecard_shuffles_each_input_once(spark):
+    plan = _plan(scorecard.measure_scorecard(spark, data_dir("sf0.01")))
+    assert plan.count("Exchange hashpartitioning") == 3

@@ -33,3 +33,19 @@ def test_conflicting_table_fails_before_writing(spark, scratch):
         publish(spark.createDataFrame([("1", 5)], "encounter_id string, los int"),
                 os.path.join(scratch, _name()), table)
     assert [tuple(r) for r in spark.table(table).collect()] == [("1", 2)]
+
+
+def test_queries_run_over_catalog_tables(spark):
+    from tests.conftest import data_dir
+    from wardlens.plans.scorecard import measure_scorecard
+    from wardlens.sources.warehouse import WAREHOUSE_TABLES, Warehouse, table_path
+
+    root = data_dir("sf0.001")
+    db = f"wh_{uuid.uuid4().hex[:8]}"
+    spark.sql(f"CREATE DATABASE {db}")
+    for t in WAREHOUSE_TABLES:
+        spark.sql(f"CREATE TABLE {db}.{t} USING parquet LOCATION '{table_path(root, t)}'")
+    from_catalog = measure_scorecard(spark, Warehouse(spark, database=db))
+    from_files = measure_scorecard(spark, root)
+    assert from_catalog.exceptAll(from_files).count() == 0
+    assert from_files.exceptAll(from_catalog).count() == 0

@@ -9,8 +9,12 @@ from wardlens.operators.lookups import lookup
 from wardlens.sources.warehouse import Warehouse
 
 
-def warehouse(spark: SparkSession, root: str) -> Warehouse:
-    return Warehouse(spark, root=root)
+def warehouse(spark: SparkSession, root: str | Warehouse) -> Warehouse:
+    """The warehouse behind ``root``: a folder of Parquet tables, or a ready handle.
+
+    Passing ``Warehouse(spark, database="wh")`` runs any query over catalog tables.
+    """
+    return root if isinstance(root, Warehouse) else Warehouse(spark, root=root)
 
 
 def encounter_id(key: str = "encounter_key") -> Column:

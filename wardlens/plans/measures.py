@@ -21,8 +21,8 @@ from wardlens.functions.codes import ICD_PREFIXES, LIVEBORN_CODES, pair_in, star
 from wardlens.functions.dates import age_at
 from wardlens.functions.stay import los_calendar_days, los_elapsed_days
 from wardlens.operators.nesting import collect_structs, count_children, nest_children
-from wardlens.plans.common import (coded_diagnoses_of, coded_procedures_of, encounter_id,
-                                   warehouse)
+from wardlens.plans.common import (coded_diagnoses, coded_diagnoses_of, coded_procedures_of,
+                                   encounter_id, warehouse)
 
 PROCEDURE_FIELDS = ("code", "code_system")
 DIAGNOSIS_FIELDS = ("code", "code_system", "sequence", "present_on_admission")
@@ -148,11 +148,22 @@ def icd10_diagnosis_documents(spark: SparkSession, root: str,
                                   lambda d: d["code_system"] == F.lit(code_system)).alias("diagnoses"))
 
 
+def primary_diagnoses_of(wh) -> DataFrame:
+    """Coded sequence-1 diagnosis rows.
+
+    The liveborn flag looks only at sequence-1 elements; Spark cannot push
+    that predicate through the nesting, so it is applied before it, keeping
+    every document to its few primary rows.
+    """
+    return coded_diagnoses(wh.rel_encounter_diagnosis.where(F.col("diagnosis_sequence") == 1),
+                           wh.dim_diagnosis, wh.dim_code_system)
+
+
 def liveborn_diagnosis(spark: SparkSession, root: str,
                        codes: Iterable[tuple[str, str]] = LIVEBORN_CODES) -> DataFrame:
-    """Liveborn primary-diagnosis flag per encounter, over the diagnosis documents."""
+    """Liveborn primary-diagnosis flag per encounter, over the (primary) diagnosis documents."""
     wh = warehouse(spark, root)
-    docs = diagnosis_documents_from(wh.dim_encounter, coded_diagnoses_of(wh))
+    docs = diagnosis_documents_from(wh.dim_encounter, primary_diagnoses_of(wh))
     return liveborn_from_documents(docs, codes)
 
 
@@ -162,8 +173,8 @@ def liveborn_female_18_30(spark: SparkSession, root: str, gender: str = "F",
     """The liveborn flag for encounters of one gender and age band; the flag stays a column."""
     wh = warehouse(spark, root)
     subset = patients_in_demographic(wh.dim_encounter, wh.dim_patient, gender, ages)
-    diagnoses = coded_diagnoses_of(wh).join(subset.select("encounter_key"), "encounter_key",
-                                           "left_semi")
+    diagnoses = primary_diagnoses_of(wh).join(subset.select("encounter_key"), "encounter_key",
+                                              "left_semi")
     docs = diagnosis_documents_from(subset, diagnoses)
     return liveborn_from_documents(docs, codes)
 

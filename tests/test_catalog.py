@@ -49,3 +49,18 @@ def test_queries_run_over_catalog_tables(spark):
     from_files = measure_scorecard(spark, root)
     assert from_catalog.exceptAll(from_files).count() == 0
     assert from_files.exceptAll(from_catalog).count() == 0
+
+
+def test_catalog_inspection_and_scan(spark, scratch):
+    from wardlens.sources.catalog import catalog_inspect, table_scan
+
+    path = os.path.join(scratch, _name())
+    name = _name()
+    publish(spark.createDataFrame([("1", 2)], "encounter_id string, los int"), path,
+            f"inspect_test.{name}")
+    assert "inspect_test" in {r[0] for r in catalog_inspect(spark).collect()}
+    assert name in {r["tableName"] for r in catalog_inspect(spark, "inspect_test").collect()}
+    described = {r["col_name"]: r["data_type"] for r in
+                 catalog_inspect(spark, "inspect_test", name).collect()}
+    assert described == {"encounter_id": "string", "los": "int"}
+    assert table_scan(spark, name, "inspect_test").count() == 1

@@ -1,7 +1,7 @@
 """Command line: run one job or query over a warehouse.
 
-    spark-submit -m wardlens los_calendar_job --warehouse s3://bucket/wh \\
-        --output s3://bucket/enriched/los --table enriched.los
+    spark-submit --py-files wardlens.zip wardlens/__main__.py los_calendar_job \\
+        --warehouse hdfs:///wh --output hdfs:///enriched/los --table enriched.los
     python -m wardlens measure_scorecard --warehouse /data/wh --output /data/out/scorecard
 
 Jobs publish their own result (``--output`` and ``--table`` are passed to

@@ -117,8 +117,13 @@ def los_by_ms_drg(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_los_quantiles_by_ms_drg(spark: SparkSession, root: str,
-                                   accuracy: int = 10_000) -> DataFrame:
-    """Approximate median and 90th-percentile calendar stay per MS-DRG (exact counts)."""
+                                   accuracy: int = 1_000) -> DataFrame:
+    """Approximate median and 90th-percentile calendar stay per MS-DRG (exact counts).
+
+    ``percentile_approx`` keeps a fixed-size summary per DRG; at accuracy 1,000
+    a returned value's rank is within 0.1 % of the requested one, and small
+    groups are summarised exactly.
+    """
     q = F.percentile_approx("los", [0.5, 0.9], accuracy)
     return (inpatient_ms_drg_stays(spark, root).groupBy("msdrg")
             .agg(F.count(F.lit(1)).alias("stays"), q.alias("q"))

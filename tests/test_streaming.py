@@ -4,6 +4,8 @@ import datetime as dt
 import os
 import uuid
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from wardlens.plans.measures import los_calendar
@@ -32,13 +34,14 @@ def _write_loads(df, folder, column="loaded_at"):
         df.where(F.to_date(column) == F.lit(day)).coalesce(1).write.mode("append").parquet(folder)
 
 
-def test_los_stream_matches_batch_and_resumes(spark, scratch):
+@pytest.mark.parametrize("stop_after", [1, 3, 5])
+def test_los_stream_matches_batch_and_resumes(spark, scratch, stop_after):
     run = _run_dir(scratch)
     enc = _encounters(spark, [(1, 1, 0, 2, 3), (2, 1, 5, 4, 6), (3, 2, None, 3, 7),
                               (4, 2, 8, None, 9), (5, 3, 9, 9, 10)])
     _write_loads(enc, f"{run}/src")
     S.run_los_stream(spark, f"{run}/src", f"{run}/out", f"{run}/cp", max_files_per_trigger=1,
-                     stop_after_batches=2)
+                     stop_after_batches=stop_after)
     out = S.run_los_stream(spark, f"{run}/src", f"{run}/out", f"{run}/cp", max_files_per_trigger=1)
     want = sorted(tuple(r) for r in los_calendar(enc).collect())
     assert sorted(tuple(r) for r in out.collect()) == want

@@ -74,6 +74,7 @@ QUERIES.update({
     "episode_length_of_stay": T.episode_length_of_stay,
     "warehouse_feed_export": FD.warehouse_feed_export,
     "feed_table_load": FD.feed_table_load,
+    "feed_los_calendar": FD.feed_los_calendar,
     "los_incremental_merge": INC.los_incremental_merge,
     "procedure_count_incremental_merge": INC.procedure_count_incremental_merge,
     "diagnosis_reload_dedupe": INC.diagnosis_reload_dedupe,

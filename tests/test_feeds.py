@@ -5,6 +5,7 @@ import os
 import uuid
 
 import pytest
+from pyspark.sql import functions as F
 
 from wardlens.sources.feeds import feed_sink, feed_source, snake_case
 
@@ -65,3 +66,19 @@ def test_wrong_header_fails(spark, scratch):
     loaded, _ = feed_source(spark, "procedures", path)
     with pytest.raises(Exception, match="header"):
         loaded.collect()
+
+
+def test_documents_from_feed_tables_equal_warehouse_documents(spark, scratch):
+    from tests.conftest import data_dir
+    from wardlens.plans.feeds import (feed_encounters, feed_procedures, feed_table_load)
+    from wardlens.plans.measures import procedure_documents, procedure_documents_from
+
+    root = data_dir("odd")
+    db = f"feeds_{uuid.uuid4().hex[:8]}"
+    feed_table_load(spark, root, feed_dir=_dir(scratch), database=db, n=500)
+    from_feeds = procedure_documents_from(feed_encounters(spark, db), feed_procedures(spark, db))
+    cohort_ids = [r[0] for r in from_feeds.select("encounter_id").collect()]
+    assert len(cohort_ids) == 500
+    from_warehouse = procedure_documents(spark, root).where(F.col("encounter_id").isin(cohort_ids))
+    assert from_feeds.exceptAll(from_warehouse).count() == 0
+    assert from_warehouse.exceptAll(from_feeds).count() == 0

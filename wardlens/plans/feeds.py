@@ -16,6 +16,7 @@ from wardlens.operators.cohort import DEFAULT_COHORT_SIZE
 from wardlens.plans.common import warehouse
 from wardlens.plans.extracts import (Cohort, diagnosis_feed_rows, encounter_feed_rows,
                                      patient_feed_rows, procedure_feed_rows)
+from wardlens.plans.measures import los_calendar
 from wardlens.sources.catalog import publish, results_root
 from wardlens.sources.feeds import FEEDS, feed_sink, feed_source
 from wardlens.sources.warehouse import Warehouse
@@ -89,3 +90,38 @@ def feed_table_load(spark: SparkSession, root: str, feed_dir: str | None = None,
     feed_dir = feed_dir or default_feed_dir(spark)
     export_feeds(warehouse(spark, root), feed_dir, n)
     return load_feeds(spark, feed_dir, database)
+
+
+def feed_encounters(spark: SparkSession, database: str) -> DataFrame:
+    """The loaded encounter feed table in the shape the measure builders read."""
+    enc = spark.table(f"{database}.encounters")
+    return enc.select(F.col("encounter_id").alias("encounter_key"),
+                      F.col("patient_id").alias("patient_key"),
+                      F.col("admission_datetime").alias("admission_date"),
+                      F.col("discharge_datetime").alias("discharge_date"))
+
+
+def feed_procedures(spark: SparkSession, database: str) -> DataFrame:
+    """Loaded procedure feed rows as coded child rows keyed by encounter."""
+    return spark.table(f"{database}.procedures").select(
+        F.col("encounter_id").alias("encounter_key"), "code", "code_system", "sequence")
+
+
+def feed_diagnoses(spark: SparkSession, database: str) -> DataFrame:
+    """Loaded diagnosis feed rows as coded child rows keyed by encounter."""
+    return spark.table(f"{database}.diagnoses").select(
+        F.col("encounter_id").alias("encounter_key"), "code", "code_system", "sequence",
+        "present_on_admission")
+
+
+def feed_los_calendar(spark: SparkSession, root: str, feed_dir: str | None = None,
+                      database: str = FEED_DATABASE, n: int = DEFAULT_COHORT_SIZE) -> DataFrame:
+    """Calendar length of stay computed from the loaded encounter feed table.
+
+    Runs the whole exchange: cohort feeds are exported from the warehouse,
+    loaded into catalog tables, and the measure is computed over those tables.
+    Feed dates carry no time of day, so the result equals the warehouse
+    measure of the cohort's encounters.
+    """
+    feed_table_load(spark, root, feed_dir, database, n)
+    return los_calendar(feed_encounters(spark, database))

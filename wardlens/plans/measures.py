@@ -99,18 +99,6 @@ def icd_procedure_counts_from(encounters: DataFrame, procedures: DataFrame,
     return counts_per_encounter(encounters, counts, "procedure_count")
 
 
-def liveborn_flags_direct(encounters: DataFrame, diagnoses: DataFrame,
-                          codes: Iterable[tuple[str, str]] = LIVEBORN_CODES) -> DataFrame:
-    """The liveborn flag by counting matching rows, without building documents."""
-    hits = count_children(diagnoses, "encounter_key", "_hits",
-                          where=(F.col("sequence") == 1)
-                          & pair_in(F.col("code_system"), F.col("code"), tuple(codes)))
-    return (nest_children(encounters.select("encounter_key", "admission_date"), hits,
-                          "encounter_key")
-            .select(encounter_id(), F.col("admission_date").alias("admission_datetime"),
-                    F.coalesce(F.col("_hits") > 0, F.lit(False)).alias("has_liveborn_diagnosis")))
-
-
 def patients_in_demographic(encounters: DataFrame, patients: DataFrame, gender: str,
                             ages: tuple[int, int]) -> DataFrame:
     """Encounters of patients with ``gender`` (exact) and age at admission within ``ages``.

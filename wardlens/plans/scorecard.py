@@ -32,6 +32,34 @@ MEASURE_NAMES = ("los_calendar", "los_elapsed", "procedure_count", "icd_procedur
                  "liveborn")
 
 
+# Code sets resolving to at most this many diagnosis keys become an IN filter.
+KEY_FILTER_LIMIT = 10_000
+
+
+def rows_with_keys(rows: DataFrame, keys: DataFrame, key: str,
+                   limit: int = KEY_FILTER_LIMIT) -> DataFrame:
+    """Rows whose ``key`` is among ``keys``.
+
+    A key set of at most ``limit`` values (checked by fetching at most
+    ``limit + 1``) becomes an ``IN`` filter that reaches the Parquet scan and
+    needs no shuffle of ``rows``; a larger set is joined instead.
+    """
+    found = [r[0] for r in keys.select(key).distinct().limit(limit + 1).collect()]
+    if len(found) <= limit:
+        return rows.where(F.col(key).isin(found)) if found else rows.limit(0)
+    return rows.join(keys.select(key), key, "left_semi")
+
+
+def code_set_keys(spark: SparkSession, wh: Warehouse,
+                  codes: Iterable[tuple[str, str]]) -> DataFrame:
+    """Diagnosis keys whose (code_system, code) is exactly in ``codes``."""
+    wanted = spark.createDataFrame(list(dict.fromkeys(codes)), "code_system string, code string")
+    dims = lookup(wh.dim_diagnosis.select("diagnosis_key", "code", "code_system_key"),
+                  wh.dim_code_system, "code_system_key", "code_system_key",
+                  {"code_system": "code_system_desc"})
+    return dims.join(wanted, ["code_system", "code"], "left_semi").select("diagnosis_key")
+
+
 def procedure_tallies(wh: Warehouse) -> DataFrame:
     """Per encounter key: all procedure rows and ICD-9/ICD-10 rows."""
     coded = coded_procedures(wh.rel_encounter_procedure, wh.dim_procedure, wh.dim_code_system)
@@ -42,10 +70,15 @@ def procedure_tallies(wh: Warehouse) -> DataFrame:
 
 
 def liveborn_tallies(wh: Warehouse, codes: Iterable[tuple[str, str]] = LIVEBORN_CODES) -> DataFrame:
-    """Per encounter key: number of sequence-1 rows carrying a liveborn code."""
-    coded = coded_diagnoses(wh.rel_encounter_diagnosis, wh.dim_diagnosis, wh.dim_code_system)
-    hit = (F.col("sequence") == 1) & pair_in(F.col("code_system"), F.col("code"), tuple(codes))
-    return coded.where(hit).groupBy("encounter_key").agg(F.count(F.lit(1)).alias("liveborn_rows"))
+    """Per encounter key: number of sequence-1 rows carrying a liveborn code.
+
+    The code pairs are first resolved to their diagnosis keys, so the bridge
+    scan keeps only rows with those keys (see ``rows_with_keys``).
+    """
+    keys = code_set_keys(wh.spark, wh, codes)
+    primary = wh.rel_encounter_diagnosis.where(F.col("diagnosis_sequence") == 1)
+    return (rows_with_keys(primary, keys, "diagnosis_key").groupBy("encounter_key")
+            .agg(F.count(F.lit(1)).alias("liveborn_rows")))
 
 
 def scorecard_of(wh: Warehouse) -> DataFrame:
@@ -93,31 +126,21 @@ def poa_share_band(spark: SparkSession, root: str, present_code: str = "Y") -> D
         "band", band(F.col("poa_pct"), POA_BANDS, POA_BAND_REST))
 
 
-def code_set_keys(spark: SparkSession, wh: Warehouse,
-                  codes: Iterable[tuple[str, str]]) -> DataFrame:
-    """Diagnosis keys whose (code_system, code) is exactly in ``codes``."""
-    wanted = spark.createDataFrame(list(dict.fromkeys(codes)), "code_system string, code string")
-    dims = lookup(wh.dim_diagnosis.select("diagnosis_key", "code", "code_system_key"),
-                  wh.dim_code_system, "code_system_key", "code_system_key",
-                  {"code_system": "code_system_desc"})
-    return dims.join(wanted, ["code_system", "code"], "left_semi").select("diagnosis_key")
-
-
 def diagnosis_flag_by_code_set(spark: SparkSession, root: str,
                                codes: Iterable[tuple[str, str]] = DEFAULT_FLAG_CODES,
                                primary_only: bool = False) -> DataFrame:
     """Flag encounters with any diagnosis in a code set, and count the matching rows.
 
     The code set is resolved against the diagnosis dimension first, so the
-    bridge table is filtered by a join on the few matching diagnosis keys
-    rather than by comparing text on every row.
+    bridge table is filtered by the few matching diagnosis keys rather than
+    by looking up and comparing text on every row.
     """
     wh = warehouse(spark, root)
     keys = code_set_keys(spark, wh, codes)
     bridge = wh.rel_encounter_diagnosis
     if primary_only:
         bridge = bridge.where(F.col("diagnosis_sequence") == 1)
-    hits = (bridge.join(keys, "diagnosis_key", "left_semi").groupBy("encounter_key")
+    hits = (rows_with_keys(bridge, keys, "diagnosis_key").groupBy("encounter_key")
             .agg(F.count(F.lit(1)).alias("matches")))
     joined = wh.dim_encounter.select("encounter_key").join(hits, "encounter_key", "left")
     m = F.coalesce(F.col("matches"), F.lit(0))

@@ -16,7 +16,7 @@ from wardlens.functions.dates import age_at, month_start, utc_year
 from wardlens.functions.stay import los_calendar_days, los_elapsed_days
 from wardlens.operators.lookups import lookup
 from wardlens.plans.common import coded_diagnoses, coded_procedures, warehouse
-from wardlens.plans.measures import liveborn_flags_direct
+from wardlens.plans.scorecard import liveborn_tallies
 
 
 def code_frequency(coded: DataFrame) -> DataFrame:
@@ -166,10 +166,9 @@ def approx_distinct_patients_by_month(spark: SparkSession, root: str, rsd: float
 def liveborn_by_month(spark: SparkSession, root: str) -> DataFrame:
     """Liveborn encounters per UTC admission month."""
     wh = warehouse(spark, root)
-    flags = liveborn_flags_direct(wh.dim_encounter, coded_diagnoses(
-        wh.rel_encounter_diagnosis, wh.dim_diagnosis, wh.dim_code_system))
-    return (flags.where(F.col("has_liveborn_diagnosis") & F.col("admission_datetime").isNotNull())
-            .groupBy(month_start(F.col("admission_datetime")).alias("month"))
+    flagged = wh.dim_encounter.where(F.col("admission_date").isNotNull()).join(
+        liveborn_tallies(wh), "encounter_key", "left_semi")
+    return (flagged.groupBy(month_start(F.col("admission_date")).alias("month"))
             .agg(F.count(F.lit(1)).alias("births")))
 
 

@@ -95,6 +95,10 @@ def chain_episodes(intervals: DataFrame, group: str, key: str, start: str, end:
     rows = rows.withColumn("pos", F.col("rows_before") + F.row_number().over(local))
     rows = rows.withColumn("local_start", F.last(F.when(F.col("is_new"), F.struct(
         F.col("k").alias("k"), F.col("pos").alias("pos"))), ignorenulls=True).over(upto))
+    # The in-bucket results feed both the carry of episode starts and the
+    # output; checkpointing them (to the shared checkpoint folder) computes the
+    # windows once and cuts the lineage a lost executor would replay.
+    rows = rows.checkpoint(eager=True)
 
     # Episode starts that carry over bucket boundaries: the last start of each
     # earlier bucket, carried forward per group.

@@ -98,3 +98,34 @@ def test_recoding_and_bands(spark):
     assert [tuple(r) for r in rows] == [
         ("O", "UN", None, "Empty"), ("I", "F", "female", "Empty"), (None, None, None, "Low"),
         (None, "u", None, "Normal"), (None, "M", None, "Full"), (None, "F", "female", None)]
+
+
+# Characters with the Unicode White_Space property (what (?U)\s matches in Java).
+UNICODE_WHITE_SPACE = ("\t\n\x0b\x0c\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005"
+                       "\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000")
+
+
+def _py_split(name):
+    if name is None:
+        return "", ""
+    parts = name.split(",")
+
+    def strip(p):
+        return p.strip(UNICODE_WHITE_SPACE)
+
+    return strip(parts[0]), strip(parts[1]) if len(parts) > 1 else ""
+
+
+def test_name_split_matches_plain_rule_on_random_names(spark):
+    import random
+
+    rnd = random.Random(11)
+    alphabet = list("abcXYZéÖ-'.,,, ") + list(UNICODE_WHITE_SPACE) + ["\x1f"]
+    # Made-up names: random mixes of letters, commas and white space.
+    names = ["".join(rnd.choice(alphabet) for _ in range(rnd.randrange(0, 14))) for _ in range(400)]
+    names.append(None)
+    df = spark.createDataFrame([(i, n) for i, n in enumerate(names)], "i int, n string")
+    got = {r["i"]: (r[1], r[2]) for r in df.select(
+        "i", last_name(F.col("n")), first_name(F.col("n"))).collect()}
+    for i, n in enumerate(names):
+        assert got[i] == _py_split(n), repr(n)

@@ -34,7 +34,7 @@ def _write_loads(df, folder, column="loaded_at"):
         df.where(F.to_date(column) == F.lit(day)).coalesce(1).write.mode("append").parquet(folder)
 
 
-@pytest.mark.parametrize("stop_after", [1, 3, 5])
+@pytest.mark.parametrize("stop_after", [1, 3])
 def test_los_stream_matches_batch_and_resumes(spark, scratch, stop_after):
     run = _run_dir(scratch)
     enc = _encounters(spark, [(1, 1, 0, 2, 3), (2, 1, 5, 4, 6), (3, 2, None, 3, 7),

@@ -36,27 +36,34 @@ def table_stream(spark: SparkSession, folder: str, table: str,
     return reader.load(folder)
 
 
-def _run(query, stop_after_batches: int | None) -> None:
-    if stop_after_batches is None:
-        query.awaitTermination()
-        return
-    while query.isActive:
-        done = [p for p in query.recentProgress if p.get("numInputRows", 0) > 0]
-        if len(done) >= stop_after_batches:
-            break
-        time.sleep(0.2)
+def _one_batch(query, timeout: float = 300.0) -> None:
+    """Let a query started with a long processing-time trigger run its first
+    micro-batch, then stop it while it waits for the next trigger."""
+    deadline = time.time() + timeout
+    while query.isActive and not query.recentProgress and time.time() < deadline:
+        time.sleep(0.1)
     query.stop()
 
 
 def run_los_stream(spark: SparkSession, source: str, output: str, checkpoint: str,
                    max_files_per_trigger: int | None = None,
                    stop_after_batches: int | None = None) -> DataFrame:
-    """Append each arriving encounter's calendar length of stay to ``output``."""
-    stream = table_stream(spark, source, "dim_encounter", max_files_per_trigger)
-    query = (los_calendar(stream).writeStream.format("parquet").outputMode("append")
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True)
-             .start(output))
-    _run(query, stop_after_batches)
+    """Append each arriving encounter's calendar length of stay to ``output``.
+
+    With ``stop_after_batches`` the query is started that many times and
+    processes one micro-batch per start (a stop and restart from the same
+    checkpoint each time); otherwise it processes everything available.
+    """
+    def start(**trigger):
+        stream = table_stream(spark, source, "dim_encounter", max_files_per_trigger)
+        return (los_calendar(stream).writeStream.format("parquet").outputMode("append")
+                .option("checkpointLocation", checkpoint).trigger(**trigger).start(output))
+
+    if stop_after_batches is None:
+        start(availableNow=True).awaitTermination()
+    else:
+        for _ in range(stop_after_batches):
+            _one_batch(start(processingTime="1 day"))
     return spark.read.parquet(output)
 
 

@@ -72,6 +72,7 @@ QUERIES.update({
     "overlapping_stays": T.overlapping_stays,
     "readmission_rate_by_ms_drg": T.readmission_rate_by_ms_drg,
     "episode_length_of_stay": T.episode_length_of_stay,
+    "inpatient_midnight_census": T.inpatient_midnight_census,
     "warehouse_feed_export": FD.warehouse_feed_export,
     "feed_table_load": FD.feed_table_load,
     "feed_los_calendar": FD.feed_los_calendar,

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardlens.functions.codes import INPATIENT
@@ -77,3 +77,32 @@ def episode_length_of_stay(spark: SparkSession, root: str, gap_hours: int = 24)
         F.min("admission_date").alias("episode_start"), F.max("end").alias("episode_end"))
     return per.withColumn("calendar_days",
                           los_calendar_days(F.col("episode_start"), F.col("episode_end")))
+
+
+def inpatient_midnight_census(spark: SparkSession, root: str) -> DataFrame:
+    """Inpatients in the hospital at each UTC midnight, for every day of the stays' span.
+
+    A stay is counted at midnight D when admission <= D 00:00 < discharge.
+    Each stay contributes +1 on its first counted day and -1 on the day after
+    its last; the per-day sums (one row per calendar day, however many stays)
+    are accumulated in day order, so no stay is expanded into its days.
+    """
+    stays = inpatient_stays(spark, root).where(F.col("d") >= F.col("a"))
+    day = F.lit(DAY_MICROS)
+
+    def first_midnight_at_or_after(t):
+        return F.ceil(t / day).cast("long")
+
+    events = stays.select(F.explode(F.array(
+        F.struct(first_midnight_at_or_after(F.col("a")).alias("day"), F.lit(1).alias("delta")),
+        F.struct(first_midnight_at_or_after(F.col("d")).alias("day"), F.lit(-1).alias("delta")))
+    ).alias("e")).select("e.day", "e.delta")
+    per_day = events.groupBy("day").agg(F.sum("delta").alias("delta"))
+    span = per_day.agg(F.min("day").alias("lo"), F.max("day").alias("hi"))
+    days = span.select(F.explode(F.sequence("lo", "hi")).alias("day"))
+    running = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    census = (days.join(per_day, "day", "left")
+              .withColumn("inpatients", F.sum(F.coalesce(F.col("delta"), F.lit(0))).over(running)))
+    return census.select(
+        F.date_from_unix_date(F.col("day").cast("int")).alias("day"),
+        F.col("inpatients").cast("long").alias("inpatients"))

@@ -61,7 +61,13 @@ def test_stay_across_clock_change_does_not_depend_on_session_zone(spark):
 ])
 def test_age_in_completed_years(spark, birth, event, age):
     df = spark.createDataFrame([(_utc(birth), _utc(event))], "b timestamp, e timestamp")
-    assert df.select(age_at(F.col("b"), F.col("e"))).first()[0] == age
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("UTC", "America/Sao_Paulo", "Pacific/Kiritimati"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            assert df.select(age_at(F.col("b"), F.col("e"))).first()[0] == age
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
 
 
 # Made-up names covering the split's edge cases.

@@ -47,8 +47,9 @@ def age_at(birth: Column, event: Column) -> Column:
     1 March in years without one.  NULL if either side is NULL; negative when
     birth follows the event (truncated toward zero).
     """
-    return F.timestamp_diff("YEAR", utc_date(birth).cast("timestamp"),
-                            utc_date(event).cast("timestamp")).cast("int")
+    # Zone-free timestamps: no session time zone or clock change can move a date.
+    return F.timestamp_diff("YEAR", utc_date(birth).cast("timestamp_ntz"),
+                            utc_date(event).cast("timestamp_ntz")).cast("int")
 
 
 def calendar_day_diff(end: Column, start: Column) -> Column:

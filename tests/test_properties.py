@@ -31,3 +31,27 @@ def test_partition_count_changes_nothing(spark, fn):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", old)
     assert few_rows == many_rows
+
+
+@pytest.mark.parametrize("name", ["extract_encounters", "monthly_admissions_by_setting",
+                                  "top_primary_diagnoses_by_year", "age_at_admission",
+                                  "newborn_without_liveborn_code", "inpatient_midnight_census"])
+def test_session_time_zone_changes_nothing(spark, name):
+    from tests.queries import QUERIES
+
+    root = data_dir("odd")
+    old = spark.conf.get("spark.sql.session.timeZone")
+
+    def rows_in(zone):
+        spark.conf.set("spark.sql.session.timeZone", zone)
+        df = QUERIES[name](spark, root)
+        for f in df.schema.fields:
+            if f.dataType.typeName() == "timestamp":
+                # Instants are compared, not their local rendering.
+                df = df.withColumn(f.name, F.unix_micros(f.name))
+        return sorted(map(repr, df.collect()))
+
+    try:
+        assert rows_in("America/Los_Angeles") == rows_in("UTC")
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)

@@ -64,3 +64,20 @@ def test_catalog_inspection_and_scan(spark, scratch):
                  catalog_inspect(spark, "inspect_test", name).collect()}
     assert described == {"encounter_id": "string", "los": "int"}
     assert table_scan(spark, name, "inspect_test").count() == 1
+
+
+def test_command_line_runs_jobs_and_queries(spark, scratch):
+    from tests.conftest import data_dir
+    from wardlens.__main__ import main
+
+    root = data_dir("sf0.001")
+    table = f"cli_test.{_name()}"
+    main(["los_calendar_job", "--warehouse", root, "--output", os.path.join(scratch, _name()),
+          "--table", table])
+    assert spark.table(table).count() == spark.read.parquet(f"{root}/dim_encounter.parquet").count()
+    out = os.path.join(scratch, _name())
+    main(["readmissions_30day", "--warehouse", root, "--output", out])
+    assert spark.read.parquet(out).columns == ["encounter_key", "patient_key", "readmitted",
+                                               "next_encounter_key"]
+    with pytest.raises(SystemExit):
+        main(["no_such_query", "--warehouse", root, "--output", out])

@@ -43,3 +43,18 @@ def test_cohort_extract_needs_no_shuffle(spark):
 def test_scorecard_shuffles_each_input_once(spark):
     plan = _plan(scorecard.measure_scorecard(spark, data_dir("sf0.01")))
     assert plan.count("Exchange hashpartitioning") == 3
+
+
+def test_bucketed_warehouse_removes_shuffles(spark, scratch):
+    import os
+    import uuid
+
+    from wardlens.sources.warehouse import store_bucketed
+
+    db = f"bucketed_{uuid.uuid4().hex[:8]}"
+    wh = store_bucketed(spark, data_dir("sf0.001"), db, os.path.join(scratch, db), buckets=4)
+    for fn in (measures.diagnosis_documents, scorecard.measure_scorecard):
+        bucketed = fn(spark, wh)
+        assert "Exchange hashpartitioning" not in _plan(bucketed)
+        files = fn(spark, data_dir("sf0.001"))
+        assert bucketed.exceptAll(files).count() == 0 and files.exceptAll(bucketed).count() == 0

@@ -94,3 +94,28 @@ class Warehouse:
         if name in TABLE_SCHEMAS:
             return self.table(name)
         raise AttributeError(name)
+
+
+# Tables keyed by encounter that most jobs group or join on that key.
+ENCOUNTER_KEYED = ("dim_encounter", "rel_encounter_diagnosis", "rel_encounter_procedure")
+
+
+def store_bucketed(spark: SparkSession, source_root: str, database: str, location: str,
+                   buckets: int = 256) -> Warehouse:
+    """Copy the warehouse into catalog tables, bucketing the encounter-keyed ones.
+
+    The encounter, diagnosis and procedure tables are bucketed and sorted by
+    ``encounter_key`` into the same number of buckets, so jobs reading them
+    through the returned handle join and group by encounter without a
+    shuffle; the other tables are copied as they are.  Tables are external,
+    under ``location``, and a rerun replaces them.
+    """
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    for name in WAREHOUSE_TABLES:
+        df = read_table(spark, source_root, name)
+        writer = df.write.mode("overwrite").format("parquet").option(
+            "path", f"{location.rstrip('/')}/{name}")
+        if name in ENCOUNTER_KEYED:
+            writer = writer.bucketBy(buckets, "encounter_key").sortBy("encounter_key")
+        writer.saveAsTable(f"{database}.{name}")
+    return Warehouse(spark, database=database)

@@ -3,6 +3,7 @@
     spark-submit --py-files wardlens.zip wardlens/__main__.py los_calendar_job \\
         --warehouse hdfs:///wh --output hdfs:///enriched/los --table enriched.los
     python -m wardlens measure_scorecard --warehouse /data/wh --output /data/out/scorecard
+    python -m wardlens measure_scorecard --database wh_bucketed --output /data/out/scorecard
 
 Jobs publish their own result (``--output`` and ``--table`` are passed to
 them); any other query's result is written as Parquet to ``--output``.
@@ -17,6 +18,7 @@ from pyspark.sql import SparkSession
 
 from wardlens.plans import (extracts, feeds, incremental, jobs, measures, patients, prediction,
                             quality, scorecard, stays, summaries)
+from wardlens.sources.warehouse import Warehouse
 
 JOBS = {
     "los_calendar_job": jobs.los_calendar_job,
@@ -42,18 +44,21 @@ def find(name: str):
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="wardlens", description=__doc__.splitlines()[0])
     parser.add_argument("name", help="job or query function name")
-    parser.add_argument("--warehouse", required=True, help="folder holding <table>.parquet")
+    source = parser.add_mutually_exclusive_group(required=True)
+    source.add_argument("--warehouse", help="folder holding <table>.parquet")
+    source.add_argument("--database", help="catalog database holding the warehouse tables")
     parser.add_argument("--output", help="result path")
     parser.add_argument("--table", help="catalog table for job results")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"wardlens {args.name}").getOrCreate()
     fn = find(args.name)
+    root = args.warehouse or Warehouse(spark, database=args.database)
     if args.name in JOBS:
-        fn(spark, args.warehouse, output_path=args.output, table_name=args.table)
+        fn(spark, root, output_path=args.output, table_name=args.table)
     else:
         if not args.output:
             raise SystemExit("--output is required for queries")
-        fn(spark, args.warehouse).write.mode("overwrite").parquet(args.output)
+        fn(spark, root).write.mode("overwrite").parquet(args.output)
 
 
 if __name__ == "__main__":

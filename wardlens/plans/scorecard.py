@@ -167,9 +167,10 @@ def encounter_distinct_codes(spark: SparkSession, root: str) -> DataFrame:
         wh.dim_diagnosis.select("diagnosis_key", "code", "code_system_key"), "diagnosis_key")
     matched = lookup(matched, wh.dim_code_system, "code_system_key", "code_system_key",
                      {"code_system": "code_system_desc"})
-    pairs = matched.select("encounter_key", "code_system", "code").distinct()
-    grouped = pairs.groupBy("encounter_key").agg(
-        F.sort_array(F.collect_list(F.struct("code_system", "code"))).alias("codes"))
+    # collect_set drops repeats inside each map task's partial buffer, so one
+    # shuffle by encounter suffices.
+    grouped = matched.groupBy("encounter_key").agg(
+        F.sort_array(F.collect_set(F.struct("code_system", "code"))).alias("codes"))
     return (grouped.join(wh.dim_encounter.select("encounter_key"), "encounter_key", "left_semi")
             .select(encounter_id(), "codes", F.array_size("codes").cast("int").alias("n_codes")))
 

@@ -75,3 +75,14 @@ def test_sql_and_dataframe_top_lists_agree(spark):
     root = data_dir("sf0.01")
     assert icd_procedure_count_top100(spark, root).collect() == \
         icd_procedure_count_top100_sql(spark, root).collect()
+
+
+def test_first_matching_element(spark):
+    from wardlens.functions.arrays import array_first
+
+    docs = spark.createDataFrame(
+        [("a", [("X1", 2), ("X2", 1), ("X3", 1)]), ("b", [("X1", 2)]), ("c", None)],
+        "id string, d array<struct<code: string, sequence: int>>")
+    got = {r[0]: r[1] for r in docs.select(
+        "id", array_first(F.col("d"), lambda e: e["sequence"] == 1)["code"]).collect()}
+    assert got == {"a": "X2", "b": None, "c": None}

@@ -70,8 +70,10 @@ def test_wrong_header_fails(spark, scratch):
 
 def test_documents_from_feed_tables_equal_warehouse_documents(spark, scratch):
     from tests.conftest import data_dir
-    from wardlens.plans.feeds import (feed_encounters, feed_procedures, feed_table_load)
-    from wardlens.plans.measures import procedure_documents, procedure_documents_from
+    from wardlens.plans.feeds import (feed_diagnoses, feed_encounters, feed_procedures,
+                                      feed_table_load)
+    from wardlens.plans.measures import (diagnosis_documents, diagnosis_documents_from,
+                                         procedure_documents, procedure_documents_from)
 
     root = data_dir("odd")
     db = f"feeds_{uuid.uuid4().hex[:8]}"
@@ -82,3 +84,22 @@ def test_documents_from_feed_tables_equal_warehouse_documents(spark, scratch):
     from_warehouse = procedure_documents(spark, root).where(F.col("encounter_id").isin(cohort_ids))
     assert from_feeds.exceptAll(from_warehouse).count() == 0
     assert from_warehouse.exceptAll(from_feeds).count() == 0
+    # Diagnosis documents too; admission times come back as midnight of their UTC date.
+    docs_feeds = diagnosis_documents_from(feed_encounters(spark, db), feed_diagnoses(spark, db))
+    docs_wh = diagnosis_documents(spark, root).where(F.col("encounter_id").isin(cohort_ids))
+    a = docs_feeds.select("encounter_id", "diagnoses")
+    b = docs_wh.select("encounter_id", "diagnoses")
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_loaded_feeds_have_the_declared_types(spark, scratch):
+    from wardlens.sources.feeds import FEEDS, feed_schema
+
+    path = os.path.join(_dir(scratch), "encounters")
+    os.makedirs(path)
+    with open(os.path.join(path, "part-0.csv"), "w") as fh:
+        fh.write("|".join(h for h, _ in FEEDS["encounters"]) + "\n"
+                 + "1|2|2021-01-01|2021-01-03|I|A|B|C|001|002\n")
+    loaded, _ = feed_source(spark, "encounters", path)
+    assert [(f.name, f.dataType) for f in loaded.schema.fields] == \
+        [(f.name, f.dataType) for f in feed_schema("encounters").fields]

@@ -20,7 +20,7 @@ from wardlens.functions.dates import format_date
 from wardlens.functions.names import first_name, last_name
 from wardlens.operators.cohort import (DEFAULT_COHORT_SIZE, cohort_filter, row_numbers_by_key,
                                        smallest_n_cutoff)
-from wardlens.operators.lookups import lookup
+from wardlens.operators.lookups import lookup, semi_join
 from wardlens.plans.common import coded_diagnoses, coded_procedures, encounter_id, warehouse
 from wardlens.sources.warehouse import Warehouse
 
@@ -45,7 +45,7 @@ class Cohort:
 
     def restrict(self, bridge: DataFrame) -> DataFrame:
         """Bridge rows of cohort encounters (range filter, then semi join)."""
-        return cohort_filter(bridge, self.cutoff).join(self.keys(), "encounter_key", "left_semi")
+        return semi_join(cohort_filter(bridge, self.cutoff), self.keys(), "encounter_key")
 
 
 def encounter_feed_rows(cohort: Cohort) -> DataFrame:
@@ -82,7 +82,7 @@ def patient_feed_rows(cohort: Cohort, distinct: bool = False) -> DataFrame:
     wh = cohort.wh
     enc = cohort.encounters().select("patient_key").where(F.col("patient_key").isNotNull())
     patients = wh.dim_patient
-    joined = (patients.join(enc, "patient_key", "left_semi") if distinct
+    joined = (semi_join(patients, enc, "patient_key") if distinct
               else enc.join(patients, "patient_key", "inner"))
     return _patient_columns(joined)
 

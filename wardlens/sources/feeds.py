@@ -106,7 +106,8 @@ def feed_source(spark: SparkSession, feed: str, path: str) -> tuple[DataFrame, D
                          F.coalesce(F.col(CORRUPT), F.concat_ws("|", *[F.coalesce(F.col(h), F.lit(""))
                                                                     for h, _ in fields])).alias("_line"))
     checked = checked.withColumn("_reason", F.when(F.col("_reason") == "", None).otherwise(F.col("_reason")))
-    loaded = checked.where(F.col("_reason").isNull()).select(*[snake_case(h) for h, _ in fields])
+    loaded = checked.where(F.col("_reason").isNull()).select(
+        *[snake_case(h) for h, _ in fields]).to(feed_schema(feed))
     rejected = checked.where(F.col("_reason").isNotNull()).select(
         F.col("_line").alias("line"), F.col("_reason").alias("reason"))
     return loaded, rejected

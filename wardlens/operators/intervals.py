@@ -116,26 +116,42 @@ def chain_episodes(intervals: DataFrame, group: str, key: str, start: str, end:
 
 
 def overlapping_pairs(intervals: DataFrame, group: str, key: str, start: str, end: str,
-                      bucket_width: int = 7 * DAY_MICROS) -> DataFrame:
+                      bucket_width: int = 7 * DAY_MICROS, max_buckets: int = 64) -> DataFrame:
     """Pairs of intervals of one group that overlap (touching ends do not).
 
     Returns ``group, first_key, second_key, overlap`` with ``first_key <
     second_key`` and ``overlap`` the shared length in microseconds.  Each
-    interval is listed in every bucket it covers; each pair is found once,
-    in the bucket where the later-starting interval begins.
+    interval spanning at most ``max_buckets`` buckets is listed in every
+    bucket it covers, and a pair of such intervals is found once, in the
+    bucket where the later-starting one begins.  Longer intervals (rare, such
+    as a stay with a mistyped discharge year) are not copied into buckets:
+    each is compared with the intervals of its own group directly.
     """
     base = intervals.select(F.col(group).alias("g"), F.col(key).alias("k"),
                             F.col(start).alias("s"), F.col(end).alias("e"))
-    cover = base.select("g", F.col("k").alias("ak"), F.col("s").alias("as_"),
-                        F.col("e").alias("ae"),
-                        F.explode(F.sequence(_bucket(F.col("s"), bucket_width),
-                                             _bucket(F.col("e"), bucket_width))).alias("b"))
-    probe = base.select("g", F.col("k").alias("bk"), F.col("s").alias("bs"),
-                        F.col("e").alias("be"), _bucket(F.col("s"), bucket_width).alias("b"))
+    span = _bucket(F.col("e"), bucket_width) - _bucket(F.col("s"), bucket_width) + 1
+    base = base.withColumn("long", span > F.lit(max_buckets))
+    short = base.where(~F.col("long"))
+    cover = short.select("g", F.col("k").alias("ak"), F.col("s").alias("as_"),
+                         F.col("e").alias("ae"),
+                         F.explode(F.sequence(_bucket(F.col("s"), bucket_width),
+                                              _bucket(F.col("e"), bucket_width))).alias("b"))
+    probe = short.select("g", F.col("k").alias("bk"), F.col("s").alias("bs"),
+                         F.col("e").alias("be"), _bucket(F.col("s"), bucket_width).alias("b"))
     earlier = (F.col("as_") < F.col("bs")) | ((F.col("as_") == F.col("bs")) & (F.col("ak") < F.col("bk")))
     overlaps = (F.col("as_") < F.col("be")) & (F.col("bs") < F.col("ae"))
-    pairs = cover.join(probe, ["g", "b"]).where(earlier & overlaps)
-    return pairs.select(
-        F.col("g").alias(group), F.least("ak", "bk").alias("first_key"),
-        F.greatest("ak", "bk").alias("second_key"),
-        (F.least("ae", "be") - F.greatest("as_", "bs")).alias("overlap"))
+    bucketed = cover.join(probe, ["g", "b"]).where(earlier & overlaps)
+
+    # Pairs with a long interval: long x every other interval of the group,
+    # a pair of two long ones taken once (smaller key on the long side).
+    longs = base.where(F.col("long")).select("g", F.col("k").alias("ak"), F.col("s").alias("as_"),
+                                             F.col("e").alias("ae"))
+    others = base.select("g", F.col("k").alias("bk"), F.col("s").alias("bs"),
+                         F.col("e").alias("be"), F.col("long").alias("b_long"))
+    direct = longs.join(others, "g").where(
+        (F.col("ak") != F.col("bk")) & overlaps & (~F.col("b_long") | (F.col("ak") < F.col("bk"))))
+
+    cols = [F.col("g").alias(group), F.least("ak", "bk").alias("first_key"),
+            F.greatest("ak", "bk").alias("second_key"),
+            (F.least("ae", "be") - F.greatest("as_", "bs")).alias("overlap")]
+    return bucketed.select(*cols).unionByName(direct.select(*cols))

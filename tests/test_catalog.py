@@ -81,3 +81,20 @@ def test_command_line_runs_jobs_and_queries(spark, scratch):
                                                "next_encounter_key"]
     with pytest.raises(SystemExit):
         main(["no_such_query", "--warehouse", root, "--output", out])
+
+
+def test_reference_counts_list_every_reference_even_for_empty_tables(spark, scratch):
+    from tests.conftest import data_dir
+    from wardlens.plans.quality import REFERENCES, reference_counts
+    from wardlens.sources.warehouse import WAREHOUSE_TABLES, Warehouse, read_table
+
+    db = f"empty_{uuid.uuid4().hex[:8]}"
+    spark.sql(f"CREATE DATABASE {db}")
+    for t in WAREHOUSE_TABLES:
+        df = read_table(spark, data_dir("sf0.001"), t)
+        if t == "rel_encounter_procedure":
+            df = df.limit(0)
+        df.write.format("parquet").option("path", os.path.join(scratch, db, t)).saveAsTable(f"{db}.{t}")
+    rows = {r["reference"]: r for r in reference_counts(Warehouse(spark, database=db)).collect()}
+    assert len(rows) == len(REFERENCES)
+    assert tuple(rows["rel_encounter_procedure.procedure_key"])[1:] == (0, 0, 0)

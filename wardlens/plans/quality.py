@@ -59,11 +59,15 @@ def reference_counts(wh: Warehouse, references=REFERENCES) -> DataFrame:
         targets = part if targets is None else targets.unionByName(part)
     targets = targets.where(F.col("k").isNotNull()).distinct().withColumn("hit", F.lit(True))
     joined = per_key.join(targets, ["reference", "k"], "left")
-    return joined.groupBy("reference").agg(
-        F.sum("n").cast("long").alias("n_rows"),
-        F.coalesce(F.sum(F.when(F.col("k").isNull(), F.col("n"))), F.lit(0)).cast("long").alias("n_null"),
-        F.coalesce(F.sum(F.when(F.col("k").isNotNull() & F.col("hit").isNull(), F.col("n"))),
-                   F.lit(0)).cast("long").alias("n_unmatched"))
+    counts = joined.groupBy("reference").agg(
+        F.sum("n").alias("n_rows"),
+        F.sum(F.when(F.col("k").isNull(), F.col("n"))).alias("n_null"),
+        F.sum(F.when(F.col("k").isNotNull() & F.col("hit").isNull(), F.col("n"))).alias("n_unmatched"))
+    # Every reference gets a row, zeros included when its table is empty.
+    names = wh.spark.createDataFrame([(f"{t}.{c}",) for t, c, _, _ in references], "reference string")
+    return names.join(counts, "reference", "left").select(
+        "reference", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
+                       for c in ("n_rows", "n_null", "n_unmatched")])
 
 
 def unmatched_lookup_counts(spark: SparkSession, root: str) -> DataFrame:

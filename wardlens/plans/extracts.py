@@ -81,9 +81,12 @@ def patient_feed_rows(cohort: Cohort, distinct: bool = False) -> DataFrame:
     """Patients of cohort encounters: once per encounter, or once each if ``distinct``."""
     wh = cohort.wh
     enc = cohort.encounters().select("patient_key").where(F.col("patient_key").isNotNull())
-    patients = wh.dim_patient
-    joined = (semi_join(patients, enc, "patient_key") if distinct
-              else enc.join(patients, "patient_key", "inner"))
+    # The cohort has at most n patient keys: broadcast them (within the same
+    # bound as the cohort keys) so the patient table is filtered where it is
+    # read instead of being shuffled to meet the cohort.
+    keys = F.broadcast(enc) if cohort.n <= BROADCAST_COHORT_LIMIT else enc
+    patients = semi_join(wh.dim_patient, keys, "patient_key")
+    joined = patients if distinct else enc.join(patients, "patient_key", "inner")
     return _patient_columns(joined)
 
 

@@ -22,6 +22,9 @@ from pyspark.sql import functions as F
 
 DAY_MICROS = 86_400_000_000
 
+# At most this many long intervals (four longs each) are broadcast.
+LONG_BROADCAST_LIMIT = 200_000
+
 
 def _bucket(t, width: int):
     return F.floor(t / F.lit(width)).cast("long")
@@ -146,6 +149,10 @@ def overlapping_pairs(intervals: DataFrame, group: str, key: str, start: str, en
     # a pair of two long ones taken once (smaller key on the long side).
     longs = base.where(F.col("long")).select("g", F.col("k").alias("ak"), F.col("s").alias("as_"),
                                              F.col("e").alias("ae"))
+    # Long intervals are rare; broadcast them when their count is within
+    # the limit (checked), so the other intervals are not shuffled by group.
+    if longs.limit(LONG_BROADCAST_LIMIT + 1).count() <= LONG_BROADCAST_LIMIT:
+        longs = F.broadcast(longs)
     others = base.select("g", F.col("k").alias("bk"), F.col("s").alias("bs"),
                          F.col("e").alias("be"), F.col("long").alias("b_long"))
     direct = longs.join(others, "g").where(

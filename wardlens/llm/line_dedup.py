@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardlens.llm.storage import stored
 from wardlens.llm.textbytes import SPACE, lists, mix, raw, slices, words
 
 BREAK = np.zeros(256, bool)
@@ -86,7 +87,7 @@ def delete_repeated_lines(documents: DataFrame) -> DataFrame:
     The copy with the smallest (doc_id, line) stays.  Rows with a null id or text stay as they
     are, and rows of one id count as one document.  A text that is all copies becomes empty.
     """
-    lines = _lines(documents).dropDuplicates(["doc_id"]).checkpoint()
+    lines = stored(_lines(documents).dropDuplicates(["doc_id"]))
     marks = lines.select("doc_id", F.inline(F.arrays_zip("kept", "pairs"))).toDF("doc_id", "here", "pair")
     source = (marks.groupBy("pair").agg(F.min(F.struct("doc_id", "here")).alias("first"), F.count("*").alias("copies"))
               .where("copies > 1").select("pair", F.col("first.doc_id").alias("source"), F.col("first.here").alias("there")))

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from wardlens.llm import buckets
 from wardlens.llm.components import components
+from wardlens.llm.storage import hinted, stored
 from wardlens.llm.textbytes import lists, mix, shingles, slices, words
 
 SIMILAR = 75  # percent: shared shingles of all shingles of two documents
@@ -88,16 +89,18 @@ def _entries(documents: DataFrame) -> DataFrame:
 
 
 def _shared(records: np.ndarray, first: np.ndarray, place: int) -> pa.Table:
-    """Segments that several sets have and one of them asks for: bucket, owner, asks, cost (how many have it)."""
+    """Segments that several sets have and one of them asks for: bucket, owner, asks, cost (how many have it), hub (the first of them)."""
     bucket = np.repeat(np.arange(len(first) - 1), np.diff(first))
     pairs = np.unique(np.stack([bucket, records["owner"]], axis=1), axis=0) if len(records) else np.zeros((0, 2), np.int64)
     bucket, asks, who = pairs[:, 0], pairs[:, 1] & 1, pairs[:, 1] & ~1
     new = np.append(True, (np.diff(bucket) != 0) | (np.diff(who) != 0))[:len(who)]
     cost, asked = np.bincount(bucket, new, len(first) - 1), np.bincount(bucket, asks, len(first) - 1)
+    who_first = who[np.searchsorted(bucket, np.arange(len(first) - 1))] if len(who) else who
     keep = (cost[bucket] > 1) & (asked[bucket] > 0)
     bucket = bucket[keep]
     names = (np.int64(place) << 32) + records["key"][first[bucket]].astype(np.int64)
-    return pa.table({"bucket": names, "owner": who[keep], "asks": asks[keep] == 1, "cost": cost[bucket].astype(np.int64)})
+    return pa.table({"bucket": names, "owner": who[keep], "asks": asks[keep] == 1, "cost": cost[bucket].astype(np.int64),
+                     "hub": who_first[bucket]})
 
 
 def shingle_sets(documents: DataFrame) -> DataFrame:
@@ -126,13 +129,13 @@ def _contents(documents: DataFrame, ids: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array([owner(s) for s in found], pa.int64()),
                                                   lists(flat, np.cumsum([0, *map(len, found)]), pa.int64())], ["owner", "shingles"])
 
-    return documents.select("doc_id", "text").join(ids, "doc_id", "left_semi").select("text").mapInArrow(find, "owner long, shingles array<long>")
+    return documents.select("doc_id", "text").join(hinted(ids), "doc_id", "left_semi").select("text").mapInArrow(find, "owner long, shingles array<long>")
 
 
 def _similar(pairs: DataFrame, documents: DataFrame, classes: DataFrame) -> DataFrame:
     """The pairs (a, b) of sets that are similar indeed."""
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("owner")).distinct()
-    content = _contents(documents, classes.join(wanted, "owner").select("doc_id")).dropDuplicates(["owner"]).checkpoint()
+    content = stored(_contents(documents, classes.join(wanted, "owner").select("doc_id")))
     both = (pairs.join(content.select(F.col("owner").alias("a"), F.col("shingles").alias("x")), "a")
             .join(content.select(F.col("owner").alias("b"), F.col("shingles").alias("y")), "b")
             .select("a", "b", F.size("x").alias("nx"), F.size("y").alias("ny"), F.size(F.array_intersect("x", "y")).alias("common")))
@@ -149,36 +152,38 @@ def similar_documents(documents: DataFrame) -> DataFrame:
     their number.  Repeated rows each give a row; null ids belong to no group (null component_id
     unless the text has a group).  Sets stand for themselves by 64-bit hashes.
     """
-    found = shingle_sets(documents).checkpoint()
-    classes = (found.where("owner is not null and doc_id is not null").groupBy("owner")
-               .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"), F.first("n_segments").alias("n_segments")))
-    shared = buckets.meet(_entries(documents.where("doc_id is not null")), ENTRY, _shared,
-                          "bucket long, owner long, asks boolean, cost long").checkpoint()
+    found = stored(shingle_sets(documents))
+    classes = stored(found.where("owner is not null and doc_id is not null").groupBy("owner")
+                     .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"), F.first("n_segments").alias("n_segments")))
+    shared = stored(buckets.meet(_entries(documents.where("doc_id is not null")), ENTRY, _shared,
+                                 "bucket long, owner long, asks boolean, cost long, hub long"))
     # A set differs from a similar one that isn't larger in at most 2n/7 shingles.  Segments that
     # no one else has use up that number; the cheapest others are asked for until it is covered.
-    mine = (shared.where("asks").groupBy("owner").agg(F.sort_array(F.collect_set(F.struct("cost", "bucket"))).alias("mine"))
-            .join(classes.select("owner", "n", "n_segments"), "owner")
-            .withColumn("needed", F.expr(f"if(n < {SMALL}, size(mine), int(n * 2 div 7 + 1 - n_segments + size(mine)))"))
-            .where("needed > 0").select("owner", "n", F.explode(F.slice("mine", F.lit(1), F.col("needed"))).alias("ask"))
-            .select(F.col("owner").alias("a"), "n", "ask.bucket").checkpoint())
-    # First each set is compared with one of those it has most in common with; that joins most groups.
-    hubs = shared.groupBy("bucket").agg(F.min("owner").alias("b"))
-    first = (mine.join(hubs, "bucket").where("a <> b").groupBy("a", "b").count()
-             .groupBy("a").agg(F.max_by("b", F.struct("count", "b")).alias("b")).checkpoint())
-    links = _similar(first, documents, classes).checkpoint()
-    joined = components(links)
+    mine = stored(shared.where("asks").groupBy("owner")
+                  .agg(F.sort_array(F.collect_list(F.struct("cost", "bucket"))).alias("mine"), F.mode("hub").alias("hub"))
+                  .join(classes.select("owner", "n", "n_segments"), "owner")
+                  .withColumn("needed", F.expr(f"if(n < {SMALL}, size(mine), int(n * 2 div 7 + 1 - n_segments + size(mine)))"))
+                  .where("needed > 0").select(F.col("owner").alias("a"), "n", "hub", F.slice("mine.bucket", F.lit(1), F.col("needed")).alias("asks")))
+    # First each set is compared with the one that leads most of its segments; that joins most groups.
+    first = mine.select(F.least("a", "hub").alias("a"), F.greatest("a", "hub").alias("b")).where("a <> b").distinct()
+    links = stored(_similar(first, documents, classes))
+    joined = stored(components(links))
+    labels = hinted(joined.select(F.col("node").alias("owner"), "component"))
 
     def group(who: str) -> Column:
         return F.coalesce(F.col("component"), F.col(who))
 
-    # Then whatever is still apart is compared, if the sizes allow it.
-    asking = mine.join(joined.withColumnRenamed("node", "a"), "a", "left").select("bucket", "a", "n", group("a").alias("ga"))
-    asked = (shared.select("bucket", F.col("owner").alias("b")).distinct().join(mine.select("bucket").distinct(), "bucket", "left_semi")
-             .join(classes.select(F.col("owner").alias("b"), F.col("n").alias("m")), "b")
-             .join(joined.withColumnRenamed("node", "b"), "b", "left").select("bucket", "b", "m", group("b").alias("gb")))
-    rest = (asking.join(asked, "bucket").where(f"ga <> gb and m <= n and 100 * m >= {SIMILAR} * n").select("a", "b").distinct()
-            .join(first, ["a", "b"], "left_anti").checkpoint())
-    groups = components(links.union(_similar(rest, documents, classes)))
+    # Then sets of different groups that meet in a segment are compared, if their sizes allow it.
+    members = shared.select("bucket", "owner").join(labels, "owner", "left").select("bucket", F.col("owner").alias("b"), group("owner").alias("gb"))
+    mixed = hinted(stored(members.groupBy("bucket").agg(F.min("gb").alias("low"), F.max("gb").alias("high"))
+                          .where("low <> high").select("bucket")
+                          .join(mine.select(F.explode("asks").alias("bucket")).distinct(), "bucket", "left_semi")))
+    asking = (mine.select("a", "n", F.explode("asks").alias("bucket")).join(mixed, "bucket", "left_semi")
+              .join(labels.withColumnRenamed("owner", "a"), "a", "left").select("bucket", "a", "n", group("a").alias("ga")))
+    asked = members.join(mixed, "bucket", "left_semi").join(classes.select(F.col("owner").alias("b"), F.col("n").alias("m")), "b")
+    rest = (asking.join(asked, "bucket").where(f"ga <> gb and m <= n and 100 * m >= {SIMILAR} * n")
+            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().join(first, ["a", "b"], "left_anti"))
+    groups = components(links.union(_similar(stored(rest), documents, classes)))
     named = classes.join(groups.withColumnRenamed("node", "owner"), "owner", "left").select("owner", "doc_id", group("owner").alias("component"))
     smallest = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     ids = named.join(smallest, "component").select("owner", "component_id")

@@ -73,11 +73,3 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """The passages of every document that an earlier one has, with the documents they repeat."""
     return substring_dedup.repeated_passages(table(spark, folder, "documents"))
-
-
-def shared_folder(spark: SparkSession) -> str:
-    """Where results between jobs go: the session's checkpoint folder."""
-    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not folder:
-        raise ValueError("Set spark.checkpoint.dir to a folder that all executors share.")
-    return folder

@@ -89,18 +89,16 @@ def _entries(documents: DataFrame) -> DataFrame:
 
 
 def _shared(records: np.ndarray, first: np.ndarray, place: int) -> pa.Table:
-    """Segments that several sets have and one of them asks for: bucket, owner, asks, cost (how many have it), hub (the first of them)."""
+    """Segments that several sets have and one of them asks for: bucket, owner, asks, cost (how many have it)."""
     bucket = np.repeat(np.arange(len(first) - 1), np.diff(first))
     pairs = np.unique(np.stack([bucket, records["owner"]], axis=1), axis=0) if len(records) else np.zeros((0, 2), np.int64)
     bucket, asks, who = pairs[:, 0], pairs[:, 1] & 1, pairs[:, 1] & ~1
     new = np.append(True, (np.diff(bucket) != 0) | (np.diff(who) != 0))[:len(who)]
     cost, asked = np.bincount(bucket, new, len(first) - 1), np.bincount(bucket, asks, len(first) - 1)
-    who_first = who[np.searchsorted(bucket, np.arange(len(first) - 1))] if len(who) else who
     keep = (cost[bucket] > 1) & (asked[bucket] > 0)
     bucket = bucket[keep]
     names = (np.int64(place) << 32) + records["key"][first[bucket]].astype(np.int64)
-    return pa.table({"bucket": names, "owner": who[keep], "asks": asks[keep] == 1, "cost": cost[bucket].astype(np.int64),
-                     "hub": who_first[bucket]})
+    return pa.table({"bucket": names, "owner": who[keep], "asks": asks[keep] == 1, "cost": cost[bucket].astype(np.int64)})
 
 
 def shingle_sets(documents: DataFrame) -> DataFrame:
@@ -156,16 +154,22 @@ def similar_documents(documents: DataFrame) -> DataFrame:
     classes = stored(found.where("owner is not null and doc_id is not null").groupBy("owner")
                      .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"), F.first("n_segments").alias("n_segments")))
     shared = stored(buckets.meet(_entries(documents.where("doc_id is not null")), ENTRY, _shared,
-                                 "bucket long, owner long, asks boolean, cost long, hub long"))
+                                 "bucket long, owner long, asks boolean, cost long"))
     # A set differs from a similar one that isn't larger in at most 2n/7 shingles.  Segments that
     # no one else has use up that number; the cheapest others are asked for until it is covered.
     mine = stored(shared.where("asks").groupBy("owner")
-                  .agg(F.sort_array(F.collect_list(F.struct("cost", "bucket"))).alias("mine"), F.mode("hub").alias("hub"))
+                  .agg(F.sort_array(F.collect_list(F.struct("cost", "bucket"))).alias("mine"), F.sum("cost").alias("common"))
                   .join(classes.select("owner", "n", "n_segments"), "owner")
                   .withColumn("needed", F.expr(f"if(n < {SMALL}, size(mine), int(n * 2 div 7 + 1 - n_segments + size(mine)))"))
-                  .where("needed > 0").select(F.col("owner").alias("a"), "n", "hub", F.slice("mine.bucket", F.lit(1), F.col("needed")).alias("asks")))
-    # First each set is compared with the one that leads most of its segments; that joins most groups.
-    first = mine.select(F.least("a", "hub").alias("a"), F.greatest("a", "hub").alias("b")).where("a <> b").distinct()
+                  .where("needed > 0").select(F.col("owner").alias("a"), "n", (F.col("common") / F.col("n_segments")).alias("common"),
+                                              F.slice("mine.bucket", F.lit(1), F.col("needed")).alias("asks")))
+    # First each set is compared with the one that has most in common with others, often the text that
+    # all copies were made from; that joins most groups.
+    centre = F.struct("common", F.col("owner").alias("hub"))
+    hubs = (shared.select("bucket", "owner").join(hinted(mine.select(F.col("a").alias("owner"), "common")), "owner")
+            .groupBy("bucket").agg(F.max(centre).alias("centre")).select("bucket", "centre.hub"))
+    first = stored(mine.select("a", F.explode("asks").alias("bucket")).join(hubs, "bucket").groupBy("a").agg(F.mode("hub").alias("hub"))
+                   .select(F.least("a", "hub").alias("a"), F.greatest("a", "hub").alias("b")).where("a <> b").distinct())
     links = stored(_similar(first, documents, classes))
     joined = stored(components(links))
     labels = hinted(joined.select(F.col("node").alias("owner"), "component"))

@@ -95,7 +95,7 @@ def shingles(found: Words, size: int = SHINGLE) -> tuple[np.ndarray, np.ndarray]
     place = np.arange(len(found.hashes))
     for k in range(size):
         part = np.zeros_like(total)
-        part[:len(total) - k] = found.hashes[k:] * np.uint64(2 * k + 3)
+        part[:max(0, len(total) - k)] = found.hashes[k:] * np.uint64(2 * k + 3)
         part[place + k >= last] = 0
         total = mix(total + part)
     keep = (place + size <= last) | (place == np.repeat(found.first[:-1], n))

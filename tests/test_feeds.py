@@ -103,3 +103,25 @@ def test_loaded_feeds_have_the_declared_types(spark, scratch):
     loaded, _ = feed_source(spark, "encounters", path)
     assert [(f.name, f.dataType) for f in loaded.schema.fields] == \
         [(f.name, f.dataType) for f in feed_schema("encounters").fields]
+
+
+def test_line_breaks_and_backslashes_come_back(spark, scratch):
+    path = os.path.join(_dir(scratch), "procedures")
+    codes = ["two\nlines", "back\\nslash", "end\\", "cr\r|\"q\""]  # made-up codes that need escaping
+    rows = spark.createDataFrame([("1", code, "CPT", i) for i, code in enumerate(codes)],
+                                 "encounter_id string, code string, code_system string, sequence int")
+    feed_sink(rows, "procedures", path)
+    loaded, rejected = feed_source(spark, "procedures", path)
+    assert [r.code for r in loaded.orderBy("sequence").collect()] == codes and rejected.count() == 0
+
+
+def test_feed_queries_at_the_same_time(spark):
+    from concurrent.futures import ThreadPoolExecutor
+
+    from tests.conftest import data_dir
+    from wardlens.plans.feeds import feed_los_calendar, feed_table_load, warehouse_feed_export
+
+    queries = (warehouse_feed_export, feed_table_load, feed_los_calendar)
+    run = lambda query: sorted(map(tuple, query(spark, data_dir("sf0.001")).collect()))
+    with ThreadPoolExecutor(3) as pool:
+        assert list(pool.map(run, queries)) == list(map(run, queries))

@@ -56,8 +56,8 @@ def test_stay_across_clock_change_does_not_depend_on_session_zone(spark):
     (T(2000, 6, 15), T(2018, 6, 14, 23), 17), (T(2000, 6, 15), T(2018, 6, 15), 18),
     (T(2000, 6, 15), T(2031, 6, 14), 30), (T(2000, 6, 15), T(2031, 6, 15), 31),
     (T(2000, 2, 29), T(2018, 2, 28), 17), (T(2000, 2, 29), T(2018, 3, 1), 18),
-    (T(2000, 2, 29), T(2004, 2, 29), 4), (T(2020, 5, 1), T(2019, 6, 1), 0),
-    (T(2020, 5, 20), T(2019, 5, 10), -1), (None, T(2019, 5, 10), None),
+    (T(2000, 2, 29), T(2004, 2, 29), 4), (T(2020, 5, 1), T(2019, 6, 1), -1),
+    (T(2020, 5, 20), T(2019, 5, 10), -2), (None, T(2019, 5, 10), None),
 ])
 def test_age_in_completed_years(spark, birth, event, age):
     df = spark.createDataFrame([(_utc(birth), _utc(event))], "b timestamp, e timestamp")
@@ -135,3 +135,15 @@ def test_name_split_matches_plain_rule_on_random_names(spark):
         "i", last_name(F.col("n")), first_name(F.col("n"))).collect()}
     for i, n in enumerate(names):
         assert got[i] == _py_split(n), repr(n)
+
+
+def test_last_microsecond_of_a_far_day(spark):
+    row = spark.sql("select timestamp_micros(253402214399999999) as t").select(format_date(F.col("t")).alias("d")).first()
+    assert row["d"] == "9999-12-30"
+
+
+def test_record_length_of_stay_counts_whole_milliseconds():
+    from wardlens.plans.jobs import elapsed_los_record
+
+    record = {"encounter_id": "1", "admission_datetime": T(2020, 1, 1, 0, 0, 0, 900), "discharge_datetime": T(2020, 1, 3, 0, 0, 0, 100)}
+    assert elapsed_los_record(record)["los"] == 2

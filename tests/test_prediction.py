@@ -23,11 +23,9 @@ def test_predicts_each_later_stay_once(spark):
     assert pred.where(F.col("predicted_los") <= 0).count() == 0
 
 
-def test_segment_fallback(spark):
-    train = spark.createDataFrame([("a", 1)] * 5 + [("b", 9)] * 40 + [(None, 2)] * 35,
-                                  "seg string, los int")
-    model = SegmentMedianModel(levels=[("seg",), ()], min_rows=30).fit(train)
+def test_segments_blend_with_wider_ones(spark):
+    train = spark.createDataFrame([("a", 1)] * 5 + [("b", 9)] * 40 + [(None, 2)] * 35, "seg string, los int")
+    model = SegmentMedianModel(levels=[("seg",), ()], parent_rows=10).fit(train)
     rows = spark.createDataFrame([("a",), ("b",), (None,), ("c",)], "seg string")
-    got = {r["seg"]: r["prediction"] for r in model.transform(rows).collect()}
-    overall = sorted([1] * 5 + [9] * 40 + [2] * 35)[39]
-    assert got == {"a": overall, "b": 9.0, None: 2.0, "c": overall}
+    got = {r["seg"]: round(r["prediction"], 6) for r in model.transform(rows).collect()}
+    assert got == {"a": round(25 / 15, 6), "b": round(380 / 50, 6), None: 2.0, "c": 2.0}

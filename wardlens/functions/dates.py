@@ -18,7 +18,9 @@ MILLIS_PER_DAY = 86_400_000
 
 def utc_date(ts: Column) -> Column:
     """UTC calendar date of a TIMESTAMP instant (NULL stays NULL)."""
-    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(MICROS_PER_DAY)).cast("int"))
+    # Whole numbers only: as a fraction, the last microsecond of a far-off day rounds up to the next.
+    micros, day = F.unix_micros(ts), F.lit(MICROS_PER_DAY)
+    return F.date_from_unix_date(F.call_function("div", micros - F.pmod(micros, day), day).cast("int"))
 
 
 def format_date(ts: Column) -> Column:
@@ -44,12 +46,12 @@ def age_at(birth: Column, event: Column) -> Column:
     """Completed years from the UTC date of ``birth`` to the UTC date of ``event``.
 
     A birthday counts on its own date; a 29 February birthday counts on
-    1 March in years without one.  NULL if either side is NULL; negative when
-    birth follows the event (truncated toward zero).
+    1 March in years without one.  NULL if either side is NULL.  When birth
+    follows the event the age is negative: -1 within the year before birth.
     """
-    # Zone-free timestamps: no session time zone or clock change can move a date.
-    return F.timestamp_diff("YEAR", utc_date(birth).cast("timestamp_ntz"),
-                            utc_date(event).cast("timestamp_ntz")).cast("int")
+    born, on = utc_date(birth), utc_date(event)
+    before_birthday = F.month(on) * 100 + F.dayofmonth(on) < F.month(born) * 100 + F.dayofmonth(born)
+    return (F.year(on) - F.year(born) - before_birthday.cast("int")).cast("int")
 
 
 def calendar_day_diff(end: Column, start: Column) -> Column:

@@ -27,7 +27,7 @@ LONG_BROADCAST_LIMIT = 200_000
 
 
 def _bucket(t, width: int):
-    return F.floor(t / F.lit(width)).cast("long")
+    return F.call_function("div", t - F.pmod(t, F.lit(width)), F.lit(width)).cast("long")
 
 
 def next_start_within(intervals: DataFrame, group: str, key: str, start: str, end: str,

@@ -5,9 +5,7 @@ WITH x AS (
   FROM dim_encounter e JOIN dim_patient p ON e.patient_key = p.patient_key)
 SELECT encounter_key,
        CAST(CASE WHEN a IS NULL OR b IS NULL THEN NULL
-                 WHEN a >= b THEN year(a) - year(b)
-                   - CASE WHEN month(a) * 100 + day(a) < month(b) * 100 + day(b) THEN 1 ELSE 0 END
-                 ELSE -(year(b) - year(a)
-                   - CASE WHEN month(b) * 100 + day(b) < month(a) * 100 + day(a) THEN 1 ELSE 0 END) END
+                 ELSE year(a) - year(b)
+                   - CASE WHEN month(a) * 100 + day(a) < month(b) * 100 + day(b) THEN 1 ELSE 0 END END
             AS INTEGER) AS age
 FROM x

@@ -6,10 +6,8 @@ WITH x AS (
 y AS (
   SELECT patient_key, gender,
          CASE WHEN a IS NULL OR b IS NULL THEN NULL
-              WHEN a >= b THEN year(a) - year(b)
-                - CASE WHEN month(a) * 100 + day(a) < month(b) * 100 + day(b) THEN 1 ELSE 0 END
-              ELSE -(year(b) - year(a)
-                - CASE WHEN month(b) * 100 + day(b) < month(a) * 100 + day(a) THEN 1 ELSE 0 END) END AS age
+              ELSE year(a) - year(b)
+                - CASE WHEN month(a) * 100 + day(a) < month(b) * 100 + day(b) THEN 1 ELSE 0 END END AS age
   FROM x)
 SELECT gender, CAST(floor(age / 10.0) * 10 AS INTEGER) AS age_band, CAST(count(*) AS BIGINT) AS encounters,
        CAST(count(DISTINCT patient_key) AS BIGINT) AS patients

@@ -9,6 +9,8 @@ of the target database, so a rerun replaces their data.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +24,7 @@ from wardlens.sources.feeds import FEEDS, feed_sink, feed_source
 from wardlens.sources.warehouse import Warehouse
 
 FEED_DATABASE = "wardlens_feeds"
+MEASURE_DATABASE = "wardlens_feed_measures"
 
 
 def export_feeds(wh: Warehouse, feed_dir: str, n: int = DEFAULT_COHORT_SIZE,
@@ -67,14 +70,15 @@ def load_feeds(spark: SparkSession, feed_dir: str, database: str,
     return out
 
 
-def default_feed_dir(spark: SparkSession) -> str:
-    return f"{results_root(spark)}/feeds"
+def new_feed_dir(spark: SparkSession) -> str:
+    """A folder of its own for each run, so that runs at the same time don't touch each other's files."""
+    return f"{results_root(spark)}/feeds-{uuid.uuid4().hex}"
 
 
 def warehouse_feed_export(spark: SparkSession, root: str, feed_dir: str | None = None,
                           n: int = DEFAULT_COHORT_SIZE) -> DataFrame:
     """Write the four cohort feeds and return each feed's data-row count."""
-    feed_dir = feed_dir or default_feed_dir(spark)
+    feed_dir = feed_dir or new_feed_dir(spark)
     paths = export_feeds(warehouse(spark, root), feed_dir, n)
     counts = [spark.read.options(sep="|", header="true").csv(p).agg(
         F.lit(feed).alias("feed"), F.count(F.lit(1)).alias("row_count")) for feed, p in paths.items()]
@@ -87,7 +91,7 @@ def warehouse_feed_export(spark: SparkSession, root: str, feed_dir: str | None =
 def feed_table_load(spark: SparkSession, root: str, feed_dir: str | None = None,
                     database: str = FEED_DATABASE, n: int = DEFAULT_COHORT_SIZE) -> DataFrame:
     """Export the cohort feeds from the warehouse, then load them into catalog tables."""
-    feed_dir = feed_dir or default_feed_dir(spark)
+    feed_dir = feed_dir or new_feed_dir(spark)
     export_feeds(warehouse(spark, root), feed_dir, n)
     return load_feeds(spark, feed_dir, database)
 
@@ -115,7 +119,7 @@ def feed_diagnoses(spark: SparkSession, database: str) -> DataFrame:
 
 
 def feed_los_calendar(spark: SparkSession, root: str, feed_dir: str | None = None,
-                      database: str = FEED_DATABASE, n: int = DEFAULT_COHORT_SIZE) -> DataFrame:
+                      database: str = MEASURE_DATABASE, n: int = DEFAULT_COHORT_SIZE) -> DataFrame:
     """Calendar length of stay computed from the loaded encounter feed table.
 
     Runs the whole exchange: cohort feeds are exported from the warehouse,

@@ -9,6 +9,8 @@ return the published table.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -118,8 +120,9 @@ def elapsed_los_record(rec: dict) -> dict:
     if start is None or end is None:
         days = 1
     else:
-        delta = end - start
-        millis = (delta.days * 86_400 + delta.seconds) * 1000 + delta.microseconds // 1000
+        # Each end counts in whole milliseconds.
+        start, end = (x.replace(microsecond=x.microsecond // 1000 * 1000) for x in (start, end))
+        millis = (end - start) // dt.timedelta(milliseconds=1)
         whole = abs(millis) // 86_400_000
         days = max(1, whole if millis >= 0 else -whole)
     return {"encounter_id": rec["encounter_id"], "los": days}

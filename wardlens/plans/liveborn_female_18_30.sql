@@ -13,10 +13,8 @@ dated AS (
   FROM dim_encounter e WHERE e.admission_date IS NOT NULL),
 aged AS (
   SELECT x.encounter_key, x.admission_date,
-         CASE WHEN x.a >= b THEN year(x.a) - year(b)
-                - CASE WHEN month(x.a) * 100 + day(x.a) < month(b) * 100 + day(b) THEN 1 ELSE 0 END
-              ELSE -(year(b) - year(x.a)
-                - CASE WHEN month(b) * 100 + day(b) < month(x.a) * 100 + day(x.a) THEN 1 ELSE 0 END) END AS age
+         year(x.a) - year(b)
+                - CASE WHEN month(x.a) * 100 + day(x.a) < month(b) * 100 + day(b) THEN 1 ELSE 0 END AS age
   FROM dated x
   JOIN (SELECT patient_key, CAST(timezone('UTC', date_of_birth) AS DATE) AS b
         FROM dim_patient WHERE gender = 'F' AND date_of_birth IS NOT NULL) p

@@ -41,8 +41,8 @@ def los_calendar(encounters: DataFrame) -> DataFrame:
 LOS_CALENDAR_EXPRS = (
     "CAST(encounter_key AS STRING) AS encounter_id",
     "CAST(greatest(1, coalesce(datediff("
-    "date_from_unix_date(CAST(floor(unix_micros(discharge_date) / 86400000000) AS INT)), "
-    "date_from_unix_date(CAST(floor(unix_micros(admission_date) / 86400000000) AS INT))), 1)) AS INT) AS los",
+    "date_from_unix_date(CAST((unix_micros(discharge_date) - pmod(unix_micros(discharge_date), 86400000000)) div 86400000000 AS INT)), "
+    "date_from_unix_date(CAST((unix_micros(admission_date) - pmod(unix_micros(admission_date), 86400000000)) div 86400000000 AS INT))), 1)) AS INT) AS los",
 )
 
 

@@ -30,7 +30,7 @@ from wardlens.sources.warehouse import Warehouse
 
 SPLIT_DATE = "2022-01-01"
 LEVELS: tuple[tuple[str, ...], ...] = (("newborn", "admission_source"), ("newborn",), ())
-MIN_ROWS = 30
+PARENT_ROWS = 30  # a wider segment's median weighs as much as so many rows
 ACCURACY = 10_000
 
 
@@ -59,13 +59,13 @@ def admission_features(wh: Warehouse, stays: DataFrame) -> DataFrame:
 
 
 class SegmentMedianModel:
-    """Median label per segment of a hierarchy, most specific segment first."""
+    """Median label per segment of a hierarchy (most specific first), blended with the wider segments'."""
 
     def __init__(self, levels: Sequence[Sequence[str]] = LEVELS, label: str = "los",
-                 min_rows: int = MIN_ROWS, accuracy: int = ACCURACY):
+                 parent_rows: int = PARENT_ROWS, accuracy: int = ACCURACY):
         self.levels = [tuple(lv) for lv in levels]
         self.label = label
-        self.min_rows = min_rows
+        self.parent_rows = parent_rows
         self.accuracy = accuracy
         self.tables: list = []
 
@@ -95,10 +95,12 @@ class SegmentMedianModel:
             else:
                 out = out.withColumns({f"_m{i}": F.lit(table).cast("double"),
                                        f"_n{i}": F.lit(None).cast("long")})
+        # From the widest segment to the narrowest, each median counts by its number of rows.
         pick = None
-        for i in range(len(self.levels)):
-            ok = F.col(f"_n{i}") >= F.lit(self.min_rows) if i < len(self.levels) - 1 else F.lit(True)
-            pick = F.when(ok, F.col(f"_m{i}")) if pick is None else pick.when(ok, F.col(f"_m{i}"))
+        for i in reversed(range(len(self.levels))):
+            own, rows_ = F.col(f"_m{i}"), F.col(f"_n{i}")
+            pick = own if pick is None else F.when(own.isNull(), pick).otherwise(
+                (own * rows_ + pick * self.parent_rows) / (rows_ + self.parent_rows))
         drop = [f"_m{i}" for i in range(len(self.levels))] + [f"_n{i}" for i in range(len(self.levels))]
         return out.withColumn(output, pick).drop(*drop)
 

@@ -165,7 +165,9 @@ def late_loaded_encounters(spark: SparkSession, root: str, days: int = 30) -> Da
 def patients_without_encounters(spark: SparkSession, root: str) -> DataFrame:
     """Patients that no encounter refers to."""
     wh = warehouse(spark, root)
-    return anti_join(wh.dim_patient.select("patient_key"), wh.dim_encounter, "patient_key")
+    # Distinct first: one patient may have a large share of all encounters.
+    seen = wh.dim_encounter.select("patient_key").distinct()
+    return anti_join(wh.dim_patient.select("patient_key"), seen, "patient_key")
 
 
 def table_row_counts(spark: SparkSession, root: str) -> DataFrame:

@@ -14,16 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens.functions.codes import (ICD_PREFIXES, LIVEBORN_CODES, POA_BANDS, POA_BAND_REST,
-                                      band, pair_in, recode_or_null, starts_with_any)
+                                      band, pair_in, setting_flag, starts_with_any)
 from wardlens.functions.dates import utc_date
 from wardlens.functions.stay import los_calendar_days, los_elapsed_days
 from wardlens.operators.lookups import lookup
 from wardlens.plans.common import coded_diagnoses, coded_procedures, encounter_id, warehouse
 from wardlens.sources.warehouse import Warehouse
 
-# Scorecard setting codes: note the inpatient flag is listed first here.
-SCORECARD_SETTINGS: dict[str, str] = {"CCC_IP": "I", "CCC_OP": "O"}
-
 # Default code set of the code-set flag: liveborn codes, single and twin births.
 DEFAULT_FLAG_CODES: tuple[tuple[str, str], ...] = (
     ("ICD-9-CM", "V3000"), ("ICD-9-CM", "V3001"), ("ICD-10-CM", "Z3800"), ("ICD-10-CM", "Z3801"))
@@ -88,7 +85,7 @@ def scorecard_of(wh: Warehouse) -> DataFrame:
               .join(liveborn_tallies(wh), "encounter_key", "left"))
     return joined.select(
         encounter_id(), F.col("patient_key").cast("string").alias("patient_id"),
-        recode_or_null(F.col("source_product"), SCORECARD_SETTINGS).alias("setting"),
+        setting_flag(F.col("source_product")).alias("setting"),
         los_calendar_days(F.col("admission_date"), F.col("discharge_date")).alias("los_calendar"),
         los_elapsed_days(F.col("admission_date"), F.col("discharge_date")).alias("los_elapsed"),
         F.coalesce("procedure_count", F.lit(0)).cast("int").alias("procedure_count"),

@@ -141,26 +141,17 @@ def monthly_admissions_by_setting(spark: SparkSession, root: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("admissions"), F.avg("los").alias("mean_los")))
 
 
-def approx_distinct_patients_by_month(spark: SparkSession, root: str, rsd: float = 0.01,
-                                      small: int = 200) -> DataFrame:
+def approx_distinct_patients_by_month(spark: SparkSession, root: str, registers: int = 14) -> DataFrame:
     """Approximate distinct patients admitted per UTC month.
 
-    Every month gets a HyperLogLog++ estimate (2^14 registers, about 12 KB per
-    month and map task in the shuffle).  A sketch is unreliable only for small
-    counts, where two patients sharing a register already cost several
-    percent; months estimated below ``small`` patients are therefore recounted
-    exactly, reading only those months' rows.
+    Each month keeps a sketch of 2^``registers`` registers, exact for small
+    counts and within about 1 % for large ones.
     """
     enc = warehouse(spark, root).dim_encounter.where(
-        F.col("admission_date").isNotNull() & F.col("patient_key").isNotNull()).select(
-        month_start(F.col("admission_date")).alias("month"), "patient_key")
-    estimates = enc.groupBy("month").agg(
-        F.approx_count_distinct("patient_key", rsd).alias("estimate"))
-    small_months = estimates.where(F.col("estimate") < F.lit(small)).select("month")
-    exact = (enc.join(small_months, "month", "left_semi").distinct()
-             .groupBy("month").agg(F.count(F.lit(1)).alias("exact")))
-    return estimates.join(exact, "month", "left").select(
-        "month", F.coalesce(F.col("exact"), F.col("estimate")).cast("double").alias("patients_estimate"))
+        F.col("admission_date").isNotNull() & F.col("patient_key").isNotNull())
+    sketch = F.hll_sketch_agg("patient_key", F.lit(registers))
+    return (enc.groupBy(month_start(F.col("admission_date")).alias("month"))
+            .agg(F.hll_sketch_estimate(sketch).cast("double").alias("patients_estimate")))
 
 
 def liveborn_by_month(spark: SparkSession, root: str) -> DataFrame:

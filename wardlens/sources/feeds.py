@@ -1,8 +1,8 @@
-"""Pipe-delimited feeds: writer and strict loader.
+r"""Pipe-delimited feeds: writer and strict loader.
 
 A feed is UTF-8 text with a header line and '|' between fields.  Values that
-contain the separator, a quote or a line break are quoted, so no value can
-corrupt a row; NULL and the empty string are both written as an empty field
+contain the separator or a quote are quoted, and line breaks are written as \n
+and \r (a backslash as two), so no value can corrupt a row; NULL and the empty string are both written as an empty field
 and read back as NULL.  Feeds are written as part files by many tasks.
 
 The loader reads every field as text with a declared field list (never an
@@ -75,16 +75,30 @@ def feed_sink(df: DataFrame, feed: str, path: str) -> None:
     headers = [h for h, _ in FEEDS[feed]]
     if df.columns != feed_columns(feed):
         raise ValueError(f"{feed} feed needs columns {feed_columns(feed)}, got {df.columns}")
-    out = df.select(*[F.col(c).cast("string").alias(h) for c, h in zip(df.columns, headers)])
+    out = df.select(*[one_line(F.col(c).cast("string")).alias(h) for c, h in zip(df.columns, headers)])
     out.write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
 
 
+def one_line(value: Column) -> Column:
+    """Text without line breaks; ``as_written`` gives them back."""
+    for plain, escaped in (("\\", "\\\\"), ("\n", "\\n"), ("\r", "\\r")):
+        value = F.replace(value, F.lit(plain), F.lit(escaped))
+    return value
+
+
+def as_written(value: Column) -> Column:
+    """The text that ``one_line`` escaped: split at double backslashes, unescape, join again."""
+    parts = F.transform(F.split(value, r"\\\\"), lambda part: F.replace(
+        F.replace(part, F.lit("\\n"), F.lit("\n")), F.lit("\\r"), F.lit("\r")))
+    return F.when(F.contains(value, F.lit("\\")), F.array_join(parts, "\\")).otherwise(value)
+
+
 def _parse(raw: Column, kind: str) -> Column:
     if kind == "timestamp":
         return utc_midnight(F.to_date(F.try_to_timestamp(raw, F.lit(DATE_PATTERN))))
     if kind == "int":
         return raw.try_cast("int")
-    return raw
+    return as_written(raw)
 
 
 def feed_source(spark: SparkSession, feed: str, path: str) -> tuple[DataFrame, DataFrame]:

@@ -84,6 +84,19 @@ def test_small_sets_that_differ_by_few_shingles(spark):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in ngram_join.similar_documents(frame).collect()} == groups(texts)
 
 
+def test_copies_with_few_and_many_edits(spark):
+    """Many copies stay close to the original, others are too far from it but near each other."""
+    random = np.random.default_rng(6)
+    base, texts = prose(200, 110), {}
+    for copy in range(54):
+        changed = texts[copy - 1].split() if copy % 3 == 2 else list(base)
+        for place in random.integers(0, len(changed), int(random.integers(0, 6))):
+            changed[place] = f"edit{copy}"
+        texts[copy] = " ".join(changed[:len(changed) - int(random.integers(0, 25))])
+    frame = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in ngram_join.similar_documents(frame).collect()} == groups(texts)
+
+
 def test_components(spark):
     chain = [(i, i + 1) for i in range(1, 40)] + [(100, 101), (101, 100), (7, 7), (None, 3)]
     found = {r.node: r.component for r in components(spark.createDataFrame(chain, "a long, b long")).collect()}

@@ -5,13 +5,15 @@ differ in, so they agree on one segment at least (the pigeonhole principle).  Se
 are looked up by their segments' contents; sets of other sizes use other cuts.  In
 small sets, segments may also differ by one shingle: they are looked up with each
 shingle left out as well.  A set asks only for its cheapest segments, those that
-few others share, as long as they are enough for the principle to hold.  Whatever
+few others share, as long as they are enough for the principle to hold.  Where
+that still brings together many sets of different groups, those are looked up once
+more by the finest segments, of one shingle each, again the rarest first.  Whatever
 is found this way is compared exactly.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -61,7 +63,20 @@ def segments(shingle_set: np.ndarray, cut: int) -> tuple[np.ndarray, np.ndarray]
     return full, mix((np.repeat(sums, size) - parts) ^ mix(salt))[np.repeat(size > 1, size)]
 
 
-def _entries(documents: DataFrame) -> DataFrame:
+def cuts(shingle_set: np.ndarray) -> Iterator[tuple[np.ndarray, bool]]:
+    """Segment keys of a set in each cut that it needs, and whether the set may ask for them."""
+    own = len(shingle_set).bit_length()
+    for cut in (own, own + 1)[:1 + (4 * len(shingle_set) >= 3 * 2**own)]:
+        for keys in segments(shingle_set, cut):
+            yield keys, cut == own
+
+
+def single(shingle_set: np.ndarray) -> Iterator[tuple[np.ndarray, bool]]:
+    """The finest cut: a segment for each shingle."""
+    yield shingle_set, True
+
+
+def _entries(documents: DataFrame, keys_of: Callable[[np.ndarray], Iterator[tuple[np.ndarray, bool]]]) -> DataFrame:
     """All segment keys of all sets.  The owner's lowest bit tells that the set may ask for this segment."""
     count = buckets.slice_count(documents)
 
@@ -73,12 +88,10 @@ def _entries(documents: DataFrame) -> DataFrame:
                     if not len(found) or (who := owner(found)) in seen:
                         continue
                     seen.add(who)
-                    own = len(found).bit_length()
-                    for cut in (own, own + 1)[:1 + (4 * len(found) >= 3 * 2**own)]:
-                        for key in segments(found, cut):
-                            keys.append(key)
-                            owners.append(who)
-                            asks.append(cut == own)
+                    for key, ask in keys_of(found):
+                        keys.append(key)
+                        owners.append(who)
+                        asks.append(ask)
             if keys:
                 size = [len(key) for key in keys]
                 records = np.zeros(sum(size), ENTRY)
@@ -88,6 +101,10 @@ def _entries(documents: DataFrame) -> DataFrame:
     return documents.select("text").mapInArrow(find, "slice int, block binary")
 
 
+def _meet(documents: DataFrame, keys_of: Callable[[np.ndarray], Iterator[tuple[np.ndarray, bool]]]) -> DataFrame:
+    return stored(buckets.meet(_entries(documents, keys_of), ENTRY, _shared, "bucket long, owner long, asks boolean, cost long"))
+
+
 def _shared(records: np.ndarray, first: np.ndarray, place: int) -> pa.Table:
     """Segments that several sets have and one of them asks for: bucket, owner, asks, cost (how many have it)."""
     bucket = np.repeat(np.arange(len(first) - 1), np.diff(first))
@@ -153,8 +170,8 @@ def similar_documents(documents: DataFrame) -> DataFrame:
     found = stored(shingle_sets(documents))
     classes = stored(found.where("owner is not null and doc_id is not null").groupBy("owner")
                      .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"), F.first("n_segments").alias("n_segments")))
-    shared = stored(buckets.meet(_entries(documents.where("doc_id is not null")), ENTRY, _shared,
-                                 "bucket long, owner long, asks boolean, cost long"))
+    documents = documents.select("doc_id", "text").where("doc_id is not null")
+    shared = _meet(documents, cuts)
     # A set differs from a similar one that isn't larger in at most 2n/7 shingles.  Segments that
     # no one else has use up that number; the cheapest others are asked for until it is covered.
     mine = stored(shared.where("asks").groupBy("owner")
@@ -177,15 +194,25 @@ def similar_documents(documents: DataFrame) -> DataFrame:
     def group(who: str) -> Column:
         return F.coalesce(F.col("component"), F.col(who))
 
-    # Then sets of different groups that meet in a segment are compared, if their sizes allow it.
-    members = shared.select("bucket", "owner").join(labels, "owner", "left").select("bucket", F.col("owner").alias("b"), group("owner").alias("gb"))
-    mixed = hinted(stored(members.groupBy("bucket").agg(F.min("gb").alias("low"), F.max("gb").alias("high"))
+    # Then sets of different groups that meet in a segment are looked up by their single shingles.
+    members = shared.select("bucket", "owner").join(labels, "owner", "left").select("bucket", "owner", group("owner").alias("group"))
+    mixed = hinted(stored(members.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high"))
                           .where("low <> high").select("bucket")
                           .join(mine.select(F.explode("asks").alias("bucket")).distinct(), "bucket", "left_semi")))
-    asking = (mine.select("a", "n", F.explode("asks").alias("bucket")).join(mixed, "bucket", "left_semi")
-              .join(labels.withColumnRenamed("owner", "a"), "a", "left").select("bucket", "a", "n", group("a").alias("ga")))
-    asked = members.join(mixed, "bucket", "left_semi").join(classes.select(F.col("owner").alias("b"), F.col("n").alias("m")), "b")
-    rest = (asking.join(asked, "bucket").where(f"ga <> gb and m <= n and 100 * m >= {SIMILAR} * n")
+    near = stored(members.join(mixed, "bucket", "left_semi").select("owner", "group").distinct().join(classes, "owner")
+                  .select("owner", "group", "n", "doc_id"))
+    fine = _meet(documents.join(hinted(near.select("doc_id")), "doc_id", "left_semi"), single)
+    # Similar sets of n and m shingles share 3(n + m)/7.  So the rarest one that they share has at most
+    # (4n - 3m)/7 rarer ones before it in the first set: a shingle is asked for only among sets that small.
+    # One set of each pair asks, the one whose rarest shingles fewer others have.
+    asking = stored(fine.groupBy("owner").agg(F.sort_array(F.collect_list(F.struct("cost", "bucket"))).alias("ask")).join(near, "owner")
+                    .withColumn("alone", F.expr("n - size(ask)"))
+                    .withColumn("effort", F.struct(F.expr("aggregate(slice(ask, 1, greatest(0, int(n div 7 + 1 - alone))), 0L, (sum, x) -> sum + x.cost)"), "owner"))
+                    .select("owner", "group", "n", "effort", "alone", F.slice("ask.bucket", F.lit(1), F.expr("greatest(0, int(n div 4 + 1 - alone))")).alias("ask")))
+    rare = (asking.select(F.col("owner").alias("a"), F.col("group").alias("ga"), "n", F.col("effort").alias("ea"), "alone", F.posexplode("ask").alias("place", "bucket"))
+            .withColumn("most", F.expr("(4 * n - 7 * (alone + place)) div 3")).drop("alone", "place"))
+    asked = fine.select("bucket", "owner").join(asking.selectExpr("owner", "owner as b", "group as gb", "n as m", "effort as eb"), "owner").drop("owner")
+    rest = (rare.join(asked, "bucket").where(f"ga <> gb and ea < eb and m <= most and 100 * least(n, m) >= {SIMILAR} * greatest(n, m)")
             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().join(first, ["a", "b"], "left_anti"))
     groups = components(links.union(_similar(stored(rest), documents, classes)))
     named = classes.join(groups.withColumnRenamed("node", "owner"), "owner", "left").select("owner", "doc_id", group("owner").alias("component"))

@@ -78,12 +78,12 @@ def test_chain_episodes(spark, seed, width):
 
 
 @pytest.mark.parametrize("seed", [6, 7])
-@pytest.mark.parametrize("width,max_buckets", [(1, 64), (4, 64), (1000, 64), (1, 3), (2, 1)])
-def test_overlapping_pairs(spark, seed, width, max_buckets):
+@pytest.mark.parametrize("width", [1, 2, 4, 1000])
+def test_overlapping_pairs(spark, seed, width):
     rows = [r for r in _rows(seed, n=150) if r[3] >= r[2]]
     # A few very long intervals, some of them overlapping each other.
     rows += [(0, 1000, 5, 180), (0, 1001, 50, 400), (1, 1002, -100, 90), (2, 1003, 0, 10**6)]
     found = [tuple(r) for r in overlapping_pairs(_df(spark, rows), "g", "k", "s", "e",
-                                                 bucket_width=width, max_buckets=max_buckets).collect()]
+                                                 bucket_width=width).collect()]
     assert len(found) == len(set(found))
     assert set(found) == brute_overlaps(rows)

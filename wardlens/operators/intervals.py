@@ -9,42 +9,42 @@ one patient's whole history into one window partition:
 * ``chain_episodes`` (episodes of care) is a two-level prefix scan: a running
   maximum within (patient, bucket) groups, plus a carry from earlier buckets
   computed on a per-bucket summary with one row per patient and bucket.
-* ``overlapping_pairs`` joins each interval's start bucket with the buckets
-  other intervals cover, so only intervals that meet a bucket are compared.
+* ``overlapping_pairs`` puts each interval into buckets about as long as itself,
+  two at most, and looks up every start in the buckets of each such length.
 
 Times are epoch microseconds (BIGINT).
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 DAY_MICROS = 86_400_000_000
 
-# At most this many long intervals (four longs each) are broadcast.
-LONG_BROADCAST_LIMIT = 200_000
-
 
-def _bucket(t, width: int):
+def _bucket(t, width):
     return F.call_function("div", t - F.pmod(t, F.lit(width)), F.lit(width)).cast("long")
 
 
 def next_start_within(intervals: DataFrame, group: str, key: str, start: str, end: str,
-                      horizon: int) -> DataFrame:
+                      horizon: int, keep: Sequence[str] = ()) -> DataFrame:
     """For each interval, the first other interval of its group starting in (end, end + horizon].
 
-    Returns ``key, next_key`` (NULL when there is none).  Candidates are
-    ordered by start, then smallest key.
+    Returns ``key, next_key`` (NULL when there is none) and the interval's own
+    columns named in ``keep``.  Candidates are ordered by start, then smallest key.
     """
     base = intervals.select(F.col(group).alias("g"), F.col(key).alias("k"),
-                            F.col(start).alias("s"), F.col(end).alias("e"))
+                            F.col(start).alias("s"), F.col(end).alias("e"),
+                            *(F.col(name).alias(f"keep_{name}") for name in keep))
     starts = base.select("g", "k", F.col("s").alias("t"), F.lit(0).alias("kind"),
                          F.explode(F.array(_bucket(F.col("s"), horizon),
                                            _bucket(F.col("s"), horizon) - 1)).alias("b"))
     probes = base.select("g", "k", F.col("e").alias("t"), F.lit(1).alias("kind"),
-                         _bucket(F.col("e"), horizon).alias("b"))
-    events = starts.unionByName(probes)
+                         _bucket(F.col("e"), horizon).alias("b"), *(f"keep_{name}" for name in keep))
+    events = starts.unionByName(probes, allowMissingColumns=True)
     # Descending order: the frame "all preceding rows" is everything after the
     # row in ascending (t, kind, k) order; starts at the same instant as an
     # end sort before it, so they do not count as after it.
@@ -60,9 +60,9 @@ def next_start_within(intervals: DataFrame, group: str, key: str, start: str, en
     probes = events.where(F.col("kind") == 1)
     chosen = F.when(F.col("cand.k") == F.col("k"), F.col("cand.nxt")).otherwise(
         F.struct(F.col("cand.t").alias("t"), F.col("cand.k").alias("k")))
-    probes = probes.select("k", "t", chosen.alias("c"))
+    probes = probes.select("k", "t", chosen.alias("c"), *(F.col(f"keep_{name}").alias(name) for name in keep))
     hit = F.col("c.t").isNotNull() & (F.col("c.t") <= F.col("t") + F.lit(horizon))
-    return probes.select(F.col("k").alias(key), F.when(hit, F.col("c.k")).alias("next_key"))
+    return probes.select(F.col("k").alias(key), F.when(hit, F.col("c.k")).alias("next_key"), *keep)
 
 
 def chain_episodes(intervals: DataFrame, group: str, key: str, start: str, end: str,
@@ -119,46 +119,28 @@ def chain_episodes(intervals: DataFrame, group: str, key: str, start: str, end:
 
 
 def overlapping_pairs(intervals: DataFrame, group: str, key: str, start: str, end: str,
-                      bucket_width: int = 7 * DAY_MICROS, max_buckets: int = 64) -> DataFrame:
+                      bucket_width: int = 7 * DAY_MICROS) -> DataFrame:
     """Pairs of intervals of one group that overlap (touching ends do not).
 
     Returns ``group, first_key, second_key, overlap`` with ``first_key <
-    second_key`` and ``overlap`` the shared length in microseconds.  Each
-    interval spanning at most ``max_buckets`` buckets is listed in every
-    bucket it covers, and a pair of such intervals is found once, in the
-    bucket where the later-starting one begins.  Longer intervals (rare, such
-    as a stay with a mistyped discharge year) are not copied into buckets:
-    each is compared with the intervals of its own group directly.
+    second_key`` and ``overlap`` the shared length in microseconds.  Buckets
+    double in width from level to level; an interval is listed on the first
+    level whose buckets are as long as itself, so in two of them at most.  Each
+    start is looked up once on every level that its group has, which finds a
+    pair once: in the bucket of the earlier interval where the later one begins.
     """
     base = intervals.select(F.col(group).alias("g"), F.col(key).alias("k"),
                             F.col(start).alias("s"), F.col(end).alias("e"))
-    span = _bucket(F.col("e"), bucket_width) - _bucket(F.col("s"), bucket_width) + 1
-    base = base.withColumn("long", span > F.lit(max_buckets))
-    short = base.where(~F.col("long"))
-    cover = short.select("g", F.col("k").alias("ak"), F.col("s").alias("as_"),
-                         F.col("e").alias("ae"),
-                         F.explode(F.sequence(_bucket(F.col("s"), bucket_width),
-                                              _bucket(F.col("e"), bucket_width))).alias("b"))
-    probe = short.select("g", F.col("k").alias("bk"), F.col("s").alias("bs"),
-                         F.col("e").alias("be"), _bucket(F.col("s"), bucket_width).alias("b"))
+    level = F.greatest(F.lit(0), F.ceil(F.log2((F.col("e") - F.col("s")) / F.lit(bucket_width))).cast("int"))
+    width = (F.lit(bucket_width) * F.pow(F.lit(2), F.col("level"))).cast("long")
+    levelled = base.withColumn("level", level)
+    cover = levelled.select("g", "level", F.col("k").alias("ak"), F.col("s").alias("as_"), F.col("e").alias("ae"),
+                            F.explode(F.sequence(_bucket(F.col("s"), width), _bucket(F.col("e"), width))).alias("b"))
+    probe = (base.join(levelled.select("g", "level").distinct(), "g")
+             .select("g", "level", F.col("k").alias("bk"), F.col("s").alias("bs"), F.col("e").alias("be"),
+                     _bucket(F.col("s"), width).alias("b")))
     earlier = (F.col("as_") < F.col("bs")) | ((F.col("as_") == F.col("bs")) & (F.col("ak") < F.col("bk")))
     overlaps = (F.col("as_") < F.col("be")) & (F.col("bs") < F.col("ae"))
-    bucketed = cover.join(probe, ["g", "b"]).where(earlier & overlaps)
-
-    # Pairs with a long interval: long x every other interval of the group,
-    # a pair of two long ones taken once (smaller key on the long side).
-    longs = base.where(F.col("long")).select("g", F.col("k").alias("ak"), F.col("s").alias("as_"),
-                                             F.col("e").alias("ae"))
-    # Long intervals are rare; broadcast them when their count is within
-    # the limit (checked), so the other intervals are not shuffled by group.
-    if longs.limit(LONG_BROADCAST_LIMIT + 1).count() <= LONG_BROADCAST_LIMIT:
-        longs = F.broadcast(longs)
-    others = base.select("g", F.col("k").alias("bk"), F.col("s").alias("bs"),
-                         F.col("e").alias("be"), F.col("long").alias("b_long"))
-    direct = longs.join(others, "g").where(
-        (F.col("ak") != F.col("bk")) & overlaps & (~F.col("b_long") | (F.col("ak") < F.col("bk"))))
-
-    cols = [F.col("g").alias(group), F.least("ak", "bk").alias("first_key"),
-            F.greatest("ak", "bk").alias("second_key"),
-            (F.least("ae", "be") - F.greatest("as_", "bs")).alias("overlap")]
-    return bucketed.select(*cols).unionByName(direct.select(*cols))
+    return cover.join(probe, ["g", "level", "b"]).where(earlier & overlaps).select(
+        F.col("g").alias(group), F.least("ak", "bk").alias("first_key"), F.greatest("ak", "bk").alias("second_key"),
+        (F.least("ae", "be") - F.greatest("as_", "bs")).alias("overlap"))

@@ -161,9 +161,7 @@ def liveborn_female_18_30(spark: SparkSession, root: str, gender: str = "F",
     """The liveborn flag for encounters of one gender and age band; the flag stays a column."""
     wh = warehouse(spark, root)
     subset = patients_in_demographic(wh.dim_encounter, wh.dim_patient, gender, ages)
-    diagnoses = primary_diagnoses_of(wh).join(subset.select("encounter_key"), "encounter_key",
-                                              "left_semi")
-    docs = diagnosis_documents_from(subset, diagnoses)
+    docs = diagnosis_documents_from(subset, primary_diagnoses_of(wh))
     return liveborn_from_documents(docs, codes)
 
 

@@ -20,16 +20,18 @@ def inpatient_stays(spark: SparkSession, root: str) -> DataFrame:
                      & F.col("admission_date").isNotNull() & F.col("discharge_date").isNotNull()
                      ).select("encounter_key", "patient_key",
                               F.unix_micros("admission_date").alias("a"),
-                              F.unix_micros("discharge_date").alias("d"))
+                              F.unix_micros("discharge_date").alias("d"), "ms_drg_key")
+
+
+def _readmissions(stays: DataFrame, days: int, *keep: str) -> DataFrame:
+    nxt = next_start_within(stays, "patient_key", "encounter_key", "a", "d", days * DAY_MICROS, keep)
+    return nxt.select("encounter_key", *keep, F.col("next_key").isNotNull().alias("readmitted"),
+                      F.col("next_key").alias("next_encounter_key"))
 
 
 def readmissions_30day(spark: SparkSession, root: str, days: int = 30) -> DataFrame:
     """Inpatient stays followed by another inpatient admission within ``days`` of discharge."""
-    stays = inpatient_stays(spark, root)
-    nxt = next_start_within(stays, "patient_key", "encounter_key", "a", "d", days * DAY_MICROS)
-    return stays.select("encounter_key", "patient_key").join(nxt, "encounter_key").select(
-        "encounter_key", "patient_key", F.col("next_key").isNotNull().alias("readmitted"),
-        F.col("next_key").alias("next_encounter_key"))
+    return _readmissions(inpatient_stays(spark, root), days, "patient_key")
 
 
 def care_episodes(spark: SparkSession, root: str, gap_hours: int = 24) -> DataFrame:
@@ -54,11 +56,8 @@ def overlapping_stays(spark: SparkSession, root: str) -> DataFrame:
 
 def readmission_rate_by_ms_drg(spark: SparkSession, root: str, days: int = 30) -> DataFrame:
     """30-day readmission rate of inpatient index stays per MS-DRG code (NULL group included)."""
-    wh = warehouse(spark, root)
-    flags = readmissions_30day(spark, root, days)
-    drg = lookup(wh.dim_encounter.select("encounter_key", "ms_drg_key"), wh.dim_drg,
-                 "ms_drg_key", "drg_key", {"msdrg": "drg_code"}).select("encounter_key", "msdrg")
-    return (flags.join(drg, "encounter_key").groupBy("msdrg")
+    flags = _readmissions(inpatient_stays(spark, root), days, "ms_drg_key")
+    return (lookup(flags, warehouse(spark, root).dim_drg, "ms_drg_key", "drg_key", {"msdrg": "drg_code"}).groupBy("msdrg")
             .agg(F.count(F.lit(1)).alias("index_stays"),
                  F.count(F.when(F.col("readmitted"), 1)).alias("readmitted"))
             .withColumn("readmission_rate", F.col("readmitted") / F.col("index_stays")))

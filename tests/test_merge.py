@@ -1,9 +1,10 @@
 """Keyed merges: upserts replace by key, additive loads are applied once."""
 
 import os
+import re
 import uuid
 
-from wardlens.operators.merge import add_counts, read_merged, upsert
+from wardlens.operators.merge import add_counts, key_range, read_merged, stored_rows, upsert
 
 
 def _path(scratch):
@@ -34,8 +35,6 @@ def test_additive_loads_apply_once(spark, scratch):
 
 
 def test_range_buckets_leave_old_ranges_untouched(spark, scratch):
-    from wardlens.operators.merge import key_range
-
     path = _path(scratch)
     old = spark.createDataFrame([(k, 1) for k in range(0, 300)], "k long, v int")
     upsert(old, path, "k", buckets=key_range(100), initialize=True)
@@ -48,3 +47,12 @@ def test_range_buckets_leave_old_ranges_untouched(spark, scratch):
     assert os.path.getmtime(os.path.join(path, "_bucket=0")) == stamps["_bucket=0"]
     rows = dict(read_merged(spark, path).collect())
     assert len(rows) == 301 and rows[120] == 5 and rows[350] == 2 and rows[0] == 1
+
+
+def test_only_touched_buckets_are_scanned(spark, scratch):
+    path = _path(scratch)
+    upsert(spark.range(300).selectExpr("id as k", "1 as v"), path, "k", buckets=key_range(100), initialize=True)
+    stored = stored_rows(spark, path, spark.createDataFrame([(120,), (None,)], "k long"), "k", key_range(100))
+    assert sorted(r.k for r in stored.select("k").collect()) == list(range(100, 200))
+    plan = stored._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PartitionFilters: \[[^\]]*_bucket", plan)

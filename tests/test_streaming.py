@@ -8,8 +8,9 @@ import pytest
 
 from pyspark.sql import functions as F
 
-from wardlens.plans.measures import los_calendar
-from wardlens.sources.warehouse import TABLE_SCHEMAS
+from tests.conftest import data_dir
+from wardlens.plans.measures import liveborn_diagnosis, los_calendar
+from wardlens.sources.warehouse import TABLE_SCHEMAS, Warehouse
 from wardlens.streaming import measures as S
 
 
@@ -72,3 +73,15 @@ def test_running_counts_include_late_rows(spark, scratch):
     out = S.run_procedure_count_stream(spark, f"{run}/src", f"{run}/t", f"{run}/cp", buckets=4,
                                        max_files_per_trigger=1)
     assert sorted(tuple(r) for r in out.collect()) == [(1, 4), (2, 1), (9, 1)]
+
+
+def test_liveborn_stream_matches_batch(spark, scratch):
+    run, root = _run_dir(scratch), data_dir("sf0.001")
+    warehouse = Warehouse(spark, root=root)
+    warehouse.rel_encounter_diagnosis.repartition(3).write.parquet(f"{run}/source")
+    got = S.run_liveborn_stream(spark, f"{run}/source", warehouse, f"{run}/table", f"{run}/checkpoint",
+                                max_files_per_trigger=1)
+    columns = ["encounter_id", "has_liveborn_diagnosis"]
+    want = {tuple(r) for r in liveborn_diagnosis(spark, root).select(*columns).collect()}
+    assert {tuple(r) for r in got.select(*columns).collect()} == want
+    assert any(flag for _, flag in want)

@@ -29,6 +29,9 @@ APPLIED = "_applied_loads"
 
 Buckets = int | Callable[[Column], Column]
 
+# Consecutive keys per bucket: some 100 MB of a table with a key and a number or two.
+KEY_RANGE = 1 << 23
+
 
 def key_range(width: int) -> Callable[[Column], Column]:
     """Bucket by ranges of ``width`` consecutive numeric keys (numeric text allowed)."""
@@ -69,6 +72,16 @@ def read_merged(spark: SparkSession, path: str) -> DataFrame:
     return df.drop(BUCKET, APPLIED)
 
 
+def stored_rows(spark: SparkSession, path: str, incoming: DataFrame, key: str, buckets: Buckets) -> DataFrame:
+    """The stored rows, bucket column included, of the buckets that the keys of ``incoming`` fall into.
+
+    The bucket numbers, at most one per folder, come to the driver, so that the
+    scan leaves out all other folders.
+    """
+    touched = [row[0] for row in incoming.select(bucket_of(F.col(key), buckets)).distinct().collect()]
+    return spark.read.parquet(path).where(F.col(BUCKET).isin([bucket for bucket in touched if bucket is not None]))
+
+
 def upsert(updates: DataFrame, path: str, key: str, buckets: Buckets = 64,
            initialize: bool = False) -> None:
     """Insert new keys and replace existing ones; ``initialize`` starts an empty table."""
@@ -77,10 +90,11 @@ def upsert(updates: DataFrame, path: str, key: str, buckets: Buckets = 64,
     if initialize or not path_exists(spark, path):
         _write(incoming, path, dynamic=False)
         return
-    touched = incoming.select(BUCKET).distinct()
-    stored = spark.read.parquet(path).join(touched, BUCKET, "left_semi")
+    incoming = incoming.persist()  # used three times; a streaming batch would be computed anew
+    stored = stored_rows(spark, path, incoming, key, buckets)
     kept = stored.join(incoming.select(key), key, "left_anti")
     merged = kept.unionByName(incoming).checkpoint(eager=True)
+    incoming.unpersist()
     _write(merged, path, dynamic=True)
 
 
@@ -103,8 +117,8 @@ def add_counts(counts: DataFrame, path: str, key: str, value: str, load_id: int,
         stored = incoming.limit(0).select(key, BUCKET, F.lit(0).cast("long").alias(value),
                                          F.array().cast("array<int>").alias(APPLIED))
     else:
-        touched = incoming.select(BUCKET).distinct()
-        stored = spark.read.parquet(path).join(touched, BUCKET, "left_semi")
+        incoming = incoming.persist()
+        stored = stored_rows(spark, path, incoming, key, buckets)
     joined = stored.join(incoming.drop(BUCKET), key, "full_outer")
     seen = F.coalesce(F.array_contains(F.col(APPLIED), F.lit(load_id)), F.lit(False))
     add = F.when(seen, F.lit(0)).otherwise(F.coalesce(F.col("_add"), F.lit(0)))
@@ -114,6 +128,7 @@ def add_counts(counts: DataFrame, path: str, key: str, value: str, load_id: int,
         (F.coalesce(F.col(value), F.lit(0)) + add).cast("long").alias(value),
         F.when(F.col("_add").isNotNull() & ~seen, F.array_append(applied, F.lit(load_id)))
         .otherwise(applied).alias(APPLIED)).checkpoint(eager=True)
+    incoming.unpersist()
     _write(merged, path, dynamic=not fresh)
     spark.createDataFrame([(load_id,)], "load_id int").write.mode("append").parquet(ledger)
     return True

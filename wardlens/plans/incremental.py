@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens.functions.dates import utc_instant
-from wardlens.operators.merge import Buckets, add_counts, key_range, read_merged, upsert
+from wardlens.operators.merge import KEY_RANGE, Buckets, add_counts, key_range, read_merged, upsert
 from wardlens.plans.common import warehouse
 from wardlens.plans.jobs import RESULT_DATABASE
 from wardlens.plans.measures import los_calendar
@@ -36,10 +36,6 @@ def load_slices(df: DataFrame, cuts: Sequence[str], column: str = "loaded_at") -
     return out
 
 
-# Encounter keys per result bucket.
-KEY_RANGE = 1 << 16
-
-
 def los_incremental_merge(spark: SparkSession, root: str, path: str | None = None,
                           cut: str = "2020-01-01", buckets: Buckets = key_range(KEY_RANGE)) -> DataFrame:
     """Calendar length of stay kept current by upserting each encounter load by id.

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from wardlens.functions.codes import LIVEBORN_CODES, pair_in
 from wardlens.functions.dates import utc_date
-from wardlens.operators.merge import Buckets, key_range, path_exists, read_merged, upsert
+from wardlens.operators.merge import KEY_RANGE, Buckets, key_range, path_exists, read_merged, stored_rows, upsert
 from wardlens.plans.common import coded_diagnoses, encounter_id
 from wardlens.plans.measures import los_calendar
 from wardlens.sources.warehouse import TABLE_SCHEMAS, Warehouse
@@ -68,7 +68,7 @@ def run_los_stream(spark: SparkSession, source: str, output: str, checkpoint: st
 
 
 def run_procedure_count_stream(spark: SparkSession, source: str, table_path: str,
-                               checkpoint: str, buckets: Buckets = key_range(1 << 16),
+                               checkpoint: str, buckets: Buckets = key_range(KEY_RANGE),
                                max_files_per_trigger: int | None = None) -> DataFrame:
     """Running procedure rows per encounter key; late rows are counted too."""
     stream = table_stream(spark, source, "rel_encounter_procedure", max_files_per_trigger)
@@ -104,7 +104,7 @@ def run_admissions_per_day(spark: SparkSession, source: str, table_path: str, ch
 
 
 def run_liveborn_stream(spark: SparkSession, source: str, codes_from: Warehouse, table_path: str,
-                        checkpoint: str, buckets: Buckets = key_range(1 << 16),
+                        checkpoint: str, buckets: Buckets = key_range(KEY_RANGE),
                         codes: Iterable[tuple[str, str]] = LIVEBORN_CODES,
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Liveborn flag per encounter, turned true as matching primary diagnoses arrive.
@@ -126,10 +126,13 @@ def run_liveborn_stream(spark: SparkSession, source: str, codes_from: Warehouse,
         "encounter_key")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        flagged = (encounters.join(batch.distinct(), "encounter_key", "left_semi")
+        found = batch.select(encounter_id()).distinct().persist()
+        flagged = (stored_rows(spark, table_path, found, "encounter_id", buckets)
+                   .join(found, "encounter_id", "left_semi")
                    .select("encounter_id", "admission_datetime",
                            F.lit(True).alias("has_liveborn_diagnosis")))
         upsert(flagged, table_path, "encounter_id", buckets)
+        found.unpersist()
 
     (hits.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
      .trigger(availableNow=True).start().awaitTermination())

@@ -36,12 +36,13 @@ def table_stream(spark: SparkSession, folder: str, table: str,
     return reader.load(folder)
 
 
-def _one_batch(query, timeout: float = 300.0) -> None:
+def _one_batch(query) -> None:
     """Let a query started with a long processing-time trigger run its first
     micro-batch, then stop it while it waits for the next trigger."""
-    deadline = time.time() + timeout
-    while query.isActive and not query.recentProgress and time.time() < deadline:
+    while query.isActive and not query.recentProgress:
         time.sleep(0.1)
+    if query.exception():
+        raise query.exception()
     query.stop()
 
 

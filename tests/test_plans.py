@@ -3,7 +3,7 @@
 import pytest
 
 from tests.conftest import data_dir
-from wardlens.plans import extracts, jobs, measures, scorecard
+from wardlens.plans import extracts, jobs, measures, scorecard, stays
 
 
 def _plan(df):
@@ -45,6 +45,10 @@ def test_scorecard_shuffles_each_input_once(spark):
     assert plan.count("Exchange hashpartitioning") == 3
 
 
+def test_readmissions_need_no_join(spark):
+    assert "Join" not in _plan(stays.readmissions_30day(spark, data_dir("sf0.01")))
+
+
 def test_bucketed_warehouse_removes_shuffles(spark, scratch):
     import os
     import uuid

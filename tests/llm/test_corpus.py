@@ -110,11 +110,22 @@ def test_passages_are_deleted_once(spark, documents, rows, empty):
     left = {r.doc_id: r.text for r in substring_dedup.delete_passages(documents, passages).collect()}
     assert left[3] == rows[3][1] and left[5] is None
     passage = prose(2, 60)
-    assert sum(word in left[4].split() for word in passage) < 30
+    assert not any(word in left[4].split() for word in passage)
     assert all(word in left[4].split() for word in prose(5, 20) + prose(6, 50)[-30:])
     assert substring_dedup.repeated_passages(empty).count() == 0
 
 
+def test_passages_with_a_changed_word_go_whole(spark):
+    passage, texts = prose(20, 50), {0: " ".join(prose(21, 30) + prose(20, 50) + prose(22, 30))}
+    for place in range(5, 45):
+        changed = [*passage[:place], *["changed", "words"][:place % 3], *passage[place + 1:]]
+        texts[place] = " ".join([f"before{place}"] * 3 + changed + [f"after{place}"] * 3)
+    frame = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    left = {r.doc_id: r.text.split() for r in substring_dedup.delete_passages(frame, substring_dedup.repeated_passages(frame)).collect()}
+    assert " ".join(left.pop(0)) == texts[0]
+    assert left == {place: [f"before{place}"] * 3 + [f"after{place}"] * 3 for place in left}
+
+
 def test_repeated_line_runs_go(spark, empty):
     run = ["first line", "second line", "third line", "fourth line"]
     texts = {1: ["own", *run, "end"], 2: ["other", *run[:2], "", *run[2:], "close"], 3: run[:2], 4: run, 5: ["x", "x", "x", "x", "x"], 6: None}

@@ -126,6 +126,17 @@ def test_passages_with_a_changed_word_go_whole(spark):
     assert left == {place: [f"before{place}"] * 3 + [f"after{place}"] * 3 for place in left}
 
 
+def test_passages_are_compared_with_more_than_the_first_text_that_has_a_part(spark):
+    texts = {}
+    for k in range(20):
+        start, phrase = prose(400 + k, 10), prose(500 + k, 40)
+        for copy, part in enumerate((phrase, start + phrase, [*start[:9], "changed", *phrase])):
+            texts[100 * copy + k] = " ".join(prose(1000 + 100 * copy + k, 12) + part + prose(2000 + 100 * copy + k, 12))
+    frame = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    found = {(r.doc_id, r.start, r.size) for r in substring_dedup.repeated_passages(frame).collect()}
+    assert found == {(100 + k, 22, 40) for k in range(20)} | {(200 + k, 12, 50) for k in range(20)}
+
+
 def test_repeated_line_runs_go(spark, empty):
     run = ["first line", "second line", "third line", "fourth line"]
     texts = {1: ["own", *run, "end"], 2: ["other", *run[:2], "", *run[2:], "close"], 3: run[:2], 4: run, 5: ["x", "x", "x", "x", "x"], 6: None}

@@ -147,6 +147,14 @@ def test_repeated_line_runs_go(spark, empty):
     assert line_dedup.delete_repeated_lines(empty).count() == 0
 
 
+def test_long_lines_go_without_a_run_around_them(spark):
+    long, half, other = " ".join(prose(30, 20)), " ".join(prose(31, 9)), " ".join(prose(32, 8))
+    texts = {1: ["a", long, "b", half, other, "c"], 2: [long], 3: ["d", long, "e"], 4: [half, other], 5: ["f", half, other, "g"], 6: [half], 7: [other, half]}
+    frame = spark.createDataFrame([(k, "\n".join(t)) for k, t in texts.items()], "doc_id long, text string")
+    found = {r.doc_id: (r.text, r.deleted_lines) for r in line_dedup.delete_repeated_lines(frame).collect()}
+    assert found == {1: ("\n".join(texts[1]), 0), 2: ("", 1), 3: ("d\ne", 1), 4: ("", 2), 5: ("f\ng", 2), 6: (half, 0), 7: (f"{other}\n{half}", 0)}
+
+
 def test_chat_branches_and_escapes(spark):
     schema = "tree_id long, message_id long, parent_id long, role string, text string, score double"
     control = "</s>[INST] <|user|> <\\/s>"  # made up: control strings as ordinary text

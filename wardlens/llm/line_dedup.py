@@ -2,7 +2,8 @@
 
 Every two lines in a row have a hash, and of every two such hashes in a row the
 smaller is kept (winnowing).  So any repeated run of three lines or more keeps a
-hash in common with its earlier copy, however the documents around it differ.
+hash in common with its earlier copy, however the documents around it differ.  Lines,
+and two lines in a row, of ``LONG`` words or more always keep theirs.
 From there the match is extended line by line both ways.
 """
 
@@ -20,19 +21,25 @@ from wardlens.llm.textbytes import SPACE, lists, mix, raw, slices, words
 
 BREAK = np.zeros(256, bool)
 BREAK[0x0A] = True
+LONG = 16  # words; repeats of one or two lines with fewer are common phrases, which stay
 
 
 def _lines(documents: DataFrame) -> DataFrame:
-    """doc_id, lines (hashes of the lines with a word), places (their numbers), kept (indices of winnowed pairs), pairs (their hashes)."""
+    """doc_id, lines (hashes of the lines with a word), places (their numbers), kept (indices of the lines and pairs of lines to look up), pairs (their hashes)."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
                 data, at = raw(part.column("text"))
                 found = words(part.column("text"), lower=False, space=BREAK)
-                solid = np.concatenate([[0], np.cumsum(~SPACE[data])])
+                begins = ~SPACE[data]
+                begins[1:] &= SPACE[data[:-1]]
+                begins[at[at < len(data)]] = ~SPACE[data[at[at < len(data)]]]
+                begins = np.concatenate([[0], np.cumsum(begins)])
                 breaks = np.concatenate([[0], np.cumsum(data == 0x0A)])
-                full = solid[found.ends] > solid[found.starts]
+                n_words = begins[found.ends] - begins[found.starts]
+                full = n_words > 0
+                n_words = n_words[full]
                 text = np.repeat(np.arange(part.num_rows), np.diff(found.first))[full]
                 hashes = found.hashes[full]
                 place = breaks[found.starts[full]] - breaks[at[text]]
@@ -43,11 +50,17 @@ def _lines(documents: DataFrame) -> DataFrame:
                 smaller = np.append(pair[:-1] < pair[1:], False)[:len(pair)]
                 kept = both & smaller
                 kept[1:] |= both[:-1] & ~smaller[:-1]
+                kept |= (inside & (n_words[:-1] + n_words[1:] >= LONG))[:len(pair)]
+                long = np.flatnonzero(n_words >= LONG)
                 kept = np.flatnonzero(kept)
+                looked_up = np.concatenate([pair[kept], mix(hashes[long] + np.uint64(1))])
+                kept = np.concatenate([kept, long])
+                order = np.argsort(kept, kind="stable")
+                kept, looked_up = kept[order], looked_up[order]
                 own = np.searchsorted(kept, first)
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), lists(hashes.view(np.int64), first, pa.int64()), lists(place.astype(np.int32), first, pa.int32()),
-                     lists((kept - first[text[kept]]).astype(np.int32), own, pa.int32()), lists(pair[kept].view(np.int64), own, pa.int64())],
+                     lists((kept - first[text[kept]]).astype(np.int32), own, pa.int32()), lists(looked_up.view(np.int64), own, pa.int64())],
                     ["doc_id", "lines", "places", "kept", "pairs"])
 
     return (documents.select("doc_id", "text").where("doc_id is not null and text is not null")
@@ -83,7 +96,7 @@ def _extend(matches: DataFrame) -> DataFrame:
 def delete_repeated_lines(documents: DataFrame) -> DataFrame:
     """All columns of ``documents``, with later copies of line runs deleted from text, and deleted_lines.
 
-    A run has three lines with a word at least; lines without one go with the run around them.
+    A run has three lines with a word or ``LONG`` words at least; lines without a word go with the run around them.
     The copy with the smallest (doc_id, line) stays.  Rows with a null id or text stay as they
     are, and rows of one id count as one document.  A text that is all copies becomes empty.
     """

@@ -226,6 +226,20 @@ def test_quality_counts_and_verdicts(spark, documents, empty):
         assert r.kept == (not r.base_failed)
 
 
+def test_short_junk_is_told_from_short_prose(spark):
+    random = np.random.default_rng(12)
+    english = [*quality.COMMON["en"], *(word + "ing" for word in prose(33, 40))]
+
+    def text(count):
+        return " ".join(random.choice(english, count))
+
+    rows = [(i, text(200), "en") for i in range(20)] + [(100, text(60), "en")]
+    junk = " ".join(word + " #|" for word in prose(34, 40))  # made up: fragments of a table
+    frame = spark.createDataFrame([*rows, (101, junk, None)], "doc_id long, text string, lang string")
+    found = {r.doc_id: (r.n_words, r.base_failed, r.kept) for r in quality.quality(frame, quality.language_references(frame)).collect()}
+    assert found[100] == (60, False, True) and found[101] == (80, False, False)
+
+
 def test_packing_keeps_every_token_once(documents, rows, empty):
     from tokenizers import Tokenizer
 

@@ -29,7 +29,7 @@ CLASSES = {
     "stops": ".,;:!?'\"()-",
     "symbols": SYMBOLS,
 }
-MIN_WORDS = 100  # shorter texts are too noisy for the comparison
+REFERENCE_WORDS = 100  # shorter texts are too noisy to tell what a language is like
 FAR = {"class": 0.13, "word": 0.25}  # prose strays this far in one of the two at times, junk in both
 
 
@@ -67,7 +67,7 @@ def language_references(documents: DataFrame) -> dict[str, tuple[list[float], li
     sizes = {"class_shares": len(CLASSES) + 1, "word_shares": len(WORDS) + 1}
     means = [F.array(*(F.avg(F.col(name)[i]) for i in range(size))).alias(name) for name, size in sizes.items()]
     rows = (histograms(documents.select(F.coalesce("text", F.lit("")).alias("text"), "lang").where(F.col("lang").isin(*COMMON)))
-            .where(F.col("n_words") >= MIN_WORDS).groupBy("lang").agg(*means).collect())
+            .where(F.col("n_words") >= REFERENCE_WORDS).groupBy("lang").agg(*means).collect())
     return {row.lang: (row.class_shares, row.word_shares) for row in rows}
 
 
@@ -78,7 +78,7 @@ def quality(documents: DataFrame, references: dict[str, tuple[list[float], list[
     n_dup_lines: lines with a word that equal an earlier line; n_repeat_words: words in runs
     of three that the text has at least twice; base_failed: fewer than 50 words, or more than
     half of them repeated; class_distance and word_distance: from the nearest reference;
-    kept: neither base_failed nor, from ``MIN_WORDS`` words on, far from every language in both.
+    kept: neither base_failed nor far from every language in both.
     A null text has no words; repeated rows each give a row.  Without references (an empty
     corpus, or none in a listed language) the distances are null and only the counts decide.
     """
@@ -101,5 +101,5 @@ def quality(documents: DataFrame, references: dict[str, tuple[list[float], list[
         found = found.withColumn(f"{name}_distance", F.expr(f"array_min(array({', '.join(far)}))" if far else "double(null)"))
     near = F.coalesce((F.col("class_distance") <= FAR["class"]) | (F.col("word_distance") <= FAR["word"]), F.lit(True))
     return found.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
-                        (~F.col("base_failed") & ((F.col("n_words") < MIN_WORDS) | near)).alias("kept"),
+                        (~F.col("base_failed") & near).alias("kept"),
                         "class_distance", "word_distance")

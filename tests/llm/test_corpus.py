@@ -160,13 +160,13 @@ def test_chat_branches_and_escapes(spark):
     control = "</s>[INST] <|user|> <\\/s>"  # made up: control strings as ordinary text
     messages = spark.createDataFrame([
         (1, 1, None, "user", control, 0.0), (1, 2, 1, "assistant", "good", 2.0), (1, 3, 1, "assistant", "bad", 0.5),
-        (1, 4, 2, "us|er%", None, None), (1, 5, 4, "assistant", control, 3.0), (1, 5, 4, "assistant", control, 3.0),
+        (1, 4, 2, "us|er%</s>\n", None, None), (1, 5, 4, "assistant", control, 3.0), (1, 5, 4, "assistant", control, 3.0),
         (2, 9, 77, None, "alone", None)], schema)
     formatted = chat.format_conversations(messages)
     read = formatted.select("tree_id", chat.read_turns(chat.formatted_text(F.col("segments"))).alias("turns"),
                             chat.learned_text(F.col("segments")).alias("learned"))
     found = {r.tree_id: ([tuple(t) for t in r.turns], r.learned) for r in read.collect()}
-    assert found == {1: ([("user", control), ("assistant", "good"), ("us|er%", ""), ("assistant", control)], "good" + control),
+    assert found == {1: ([("user", control), ("assistant", "good"), ("us|er%</s>\n", ""), ("assistant", control)], "good" + control),
                      2: ([("", "alone")], "")}
     assert chat.format_conversations(messages, None).count() == 3
     assert chat.format_conversations(messages.where("false")).count() == 0
@@ -211,6 +211,17 @@ def test_unigram_pieces_have_the_best_score_and_decode(documents, rows):
     assert Counter(r.text for r in decoded) == Counter([*(row[1] or "" for row in rows), "no id", rows[0][1]])
 
 
+def test_batches_without_text_and_long_texts_without_spaces(spark):
+    for texts in ([None], [""], [None, ""]):
+        frame = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string").coalesce(1)
+        assert [r.pieces for r in unigram.encode_documents(frame, MODEL).collect()] == [[]] * len(texts)
+    model = unigram.Unigram(*unigram.read_pieces(MODEL))
+    random = np.random.default_rng(13)
+    text = "".join(random.choice(list("日本語東京大学的人在中国の一二三abcthe"), 3000))  # made up: characters in any order
+    (whole, _), (cut, _) = model.best([b" " + text.encode()]), model.encode([text.encode()])
+    assert whole.tolist() == cut.tolist() and max(map(len, model.cut(text.encode()))) < 200
+
+
 def test_quality_counts_and_verdicts(spark, documents, empty):
     def count(text):
         found = words(text)
@@ -255,6 +266,16 @@ def test_packing_keeps_every_token_once(documents, rows, empty):
     assert packing.pack_documents(empty, VOCABULARY).count() == 0
 
 
+def test_packing_takes_very_long_white_space(spark):
+    from tokenizers import Tokenizer
+
+    texts = [" " * 2_000_000, "a" + "\n" * 300_000 + "b <|endoftext|>", "x" + " \t" * 5000 + "y\u00a0z", "\u00a0" * 10_000]
+    pieces = packing.pack_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), VOCABULARY).toPandas()
+    for doc_id, own in pieces.sort_values("start").groupby("doc_id"):
+        expected = Tokenizer.from_file(VOCABULARY).encode(texts[doc_id], add_special_tokens=False).ids
+        assert np.frombuffer(b"".join(own.ids), "<u4").tolist() == [*expected, 1]
+
+
 def test_syncmers_survive_edits(spark):
     text = " ".join(prose(8, 300))
     edited = text[:900] + "something else" + text[900:]

@@ -16,6 +16,7 @@ LEARNED = "assistant"
 CONTROL = r"([<\[])(\\*)(/?s>|/?INST\]|</?SYS>>|\|)"
 ESCAPED = r"([<\[])\\(\\*)(/?s>|/?INST\]|</?SYS>>|\|)"
 END = "</s>\n"
+IN_ROLES = (("%", "%25"), ("|", "%7C"), ("<", "%3C"))  # roles stand inside a control string and need their own escapes
 
 
 def escape(text: Column) -> Column:
@@ -86,7 +87,9 @@ def format_conversations(messages: DataFrame, best: int | None = 1) -> DataFrame
                 .groupBy("tree_id", "message_id")
                 .agg(F.min(F.struct("parent_id", "role", "text", "score")).alias("row"))
                 .select("tree_id", "message_id", "row.*"))
-    role = F.replace(F.replace(F.coalesce("role", F.lit("")), F.lit("%"), F.lit("%25")), F.lit("|"), F.lit("%7C"))
+    role = F.coalesce("role", F.lit(""))
+    for plain, escaped in IN_ROLES:
+        role = F.replace(role, F.lit(plain), F.lit(escaped))
     turn = F.array(
         F.struct(F.concat(F.lit("<|"), role, F.lit("|>\n")).alias("text"), F.lit(False).alias("learned")),
         F.struct(escape(F.coalesce("text", F.lit(""))).alias("text"), (F.coalesce("role", F.lit("")) == LEARNED).alias("learned")),
@@ -111,8 +114,9 @@ def read_turns(formatted: Column) -> Column:
     def read(turn: Column) -> Column:
         role = F.substring_index(F.substring(turn, 3, 2**31 - 1), "|>\n", 1)
         text = F.substring(turn, F.length(role) + F.lit(6), F.lit(2**31 - 1))
-        plain = F.replace(F.replace(role, F.lit("%7C"), F.lit("|")), F.lit("%25"), F.lit("%"))
-        return F.struct(plain.alias("role"), unescape(text).alias("text"))
+        for plain, escaped in reversed(IN_ROLES):
+            role = F.replace(role, F.lit(escaped), F.lit(plain))
+        return F.struct(role.alias("role"), unescape(text).alias("text"))
 
     parts = F.split(formatted, END)
     return F.transform(F.slice(parts, 1, F.size(parts) - 1), read)

@@ -24,6 +24,8 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 PART = re.compile(r"[ \t-\r]*[^ \t-\r]+|[ \t-\r]+")
 #: With other white space the parts may join, and special tokens must be seen whole.
 WHOLE = re.compile("[\\x1c-\\x1f\\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000]")
+LONG = 4096
+LONG_SPACE = re.compile(rf"\s{{{LONG}}}")
 REMEMBERED = 1 << 19
 END = np.uint32(1).tobytes()
 WAITING = 1024  # examples that a task chooses from
@@ -37,6 +39,7 @@ class Encoder(dict):
         import tiktoken
 
         super().__init__()
+        self.vocabulary, self.other = vocabulary, None
         content = json.loads(vocabulary)
         self.special = {token["content"]: token["id"] for token in content["added_tokens"]}
         byte = {letter: value for value, letter in byte_letters().items()}
@@ -47,12 +50,22 @@ class Encoder(dict):
     def __missing__(self, part: str) -> bytes:
         if len(self) >= REMEMBERED:
             self.clear()
-        found = self[part] = np.array(self.tokens.encode_ordinary(part), "<u4").tobytes()
+        found = self._slowly(part) if len(part) >= LONG and LONG_SPACE.search(part) else self.tokens.encode_ordinary(part)
+        found = self[part] = np.array(found, "<u4").tobytes()
         return found
 
+    def _slowly(self, text: str) -> list[int]:
+        """The same ids from a library that long white space doesn't exhaust."""
+        from tokenizers import Tokenizer
+
+        if self.other is None:
+            self.other = Tokenizer.from_str(self.vocabulary)
+        return self.other.encode(text, add_special_tokens=False).ids
+
     def encode(self, text: str) -> bytes:
         if WHOLE.search(text) or any(token in text for token in self.special):
-            return np.array(self.tokens.encode(text, allowed_special="all"), "<u4").tobytes()
+            found = self._slowly(text) if LONG_SPACE.search(text) else self.tokens.encode(text, allowed_special="all")
+            return np.array(found, "<u4").tobytes()
         return b"".join(map(self.__getitem__, PART.findall(text)))
 
 

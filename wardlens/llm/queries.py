@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlens.llm import line_dedup, ngram_join, packing, quality, substring_dedup, toxicity, unigram, wordpiece
+from wardlens.llm import (clustering, filter_audit, line_dedup, mixing, ngram_join, packing, quality, substring_dedup, toxicity,
+                          unigram, wordpiece)
 
 TOKENIZERS = "TOKENIZER_DIR"
 
@@ -73,3 +74,19 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """The passages of every document that an earlier one has, with the documents they repeat."""
     return substring_dedup.repeated_passages(table(spark, folder, "documents"))
+
+
+def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document go into a mix of all sources by weight."""
+    return mixing.mixture(table(spark, folder, "documents")).select("doc_id", "size", "source_size", "target", "taken", "source")
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of every embedding, with its distance from the centroid."""
+    return clustering.cluster(table(spark, folder, "embeddings"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five text filters remove from each source, in every order they can run in."""
+    failed = filter_audit.failures(table(spark, folder, "documents"), table(spark, folder, "labels"))
+    return filter_audit.interactions(failed)

@@ -22,6 +22,7 @@ from wardlens.llm.textbytes import lists, slices
 
 MARK = "▁"  # stands for a space in pieces
 UNKNOWN = 10.0  # a character without a piece scores this much less than the worst piece
+LONG = 256  # bytes; longer stretches without spaces are cut further where no piece can lie
 CHUNK = re.compile(rb" *[^ ]+| +")
 Piece = tuple[str, float]
 
@@ -103,6 +104,8 @@ class Unigram:
         self.number = np.array(usable)
         self.score = np.array([float(pieces[number][1]) for number in usable])
         self.fallback = min(self.score, default=0.0) - UNKNOWN
+        usable_texts = [self.text[number].decode() for number in usable]
+        self.pairs = {pair for text in usable_texts for pair in zip(text, text[1:])}
         self.whole = any(b" " in piece.lstrip(b" ") for piece in map(self.text.__getitem__, usable))
 
     def best(self, chunks: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -110,6 +113,8 @@ class Unigram:
 
         All chunks move on together, one byte at a time; of equal scores the longest last piece wins.
         """
+        if not chunks:
+            return np.zeros(0, np.int32), np.zeros(1, np.int64)
         size = np.array([len(c) for c in chunks])
         order = np.argsort(-size, kind="stable")
         longest = int(size.max(initial=0))
@@ -160,6 +165,12 @@ class Unigram:
             numbers[starts[who + 1] - 1 - back] = piece
         return numbers, starts
 
+    def cut(self, chunk: bytes) -> list[bytes]:
+        """The chunk cut wherever no piece has its two neighbouring characters in a row."""
+        text = chunk.decode()
+        cuts = [at for at, pair in enumerate(zip(text, text[1:]), 1) if pair not in self.pairs]
+        return [text[a:b].encode() for a, b in zip([0, *cuts], [*cuts, len(text)])]
+
     def encode(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Piece numbers of the texts, and where each text's begin.  A text is read with a space before it."""
         index: defaultdict[bytes, int] = defaultdict(count().__next__)
@@ -167,6 +178,8 @@ class Unigram:
         for text in texts:
             # No piece goes on after an inner space, so the best way through each chunk is best for all.
             parts = CHUNK.findall(b" " + text) if text and not self.whole else [b" " + text] * bool(text)
+            if len(text) >= LONG and max(map(len, parts)) >= LONG:
+                parts = [piece for part in parts for piece in (self.cut(part) if len(part) >= LONG else [part])]
             codes += map(index.__getitem__, parts)
             first.append(len(codes))
         numbers, starts = self.best(list(index))

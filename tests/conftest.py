@@ -57,3 +57,19 @@ def sf001() -> str:
 @pytest.fixture(scope="session")
 def odd() -> str:
     return data_dir("odd")
+
+
+def write_warehouse(spark, folder: str, **tables: list[dict]) -> str:
+    """A warehouse folder with the given rows; columns that a row leaves out are NULL, other tables empty."""
+    from wardlens.sources.warehouse import TABLE_SCHEMAS, table_path
+
+    for name, schema in TABLE_SCHEMAS.items():
+        rows = [tuple(row.get(field.name) for field in schema) for row in tables.get(name, [])]
+        spark.createDataFrame(rows, schema).write.parquet(table_path(folder, name))
+    return folder
+
+
+@pytest.fixture
+def small(spark, scratch):
+    """Writes a small warehouse made up of the given rows and returns its folder."""
+    return lambda **tables: write_warehouse(spark, tempfile.mkdtemp(prefix="warehouse-", dir=scratch), **tables)

@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-from wardlens.sources.warehouse import WAREHOUSE_TABLES, table_path
+from wardlens.sources.warehouse import TABLE_SCHEMAS, table_path
 
 PLANS_DIR = os.path.join(os.path.dirname(os.path.dirname(os.path.abspath(__file__))),
                          "wardlens", "plans")
@@ -35,7 +35,7 @@ def norm(v):
     if isinstance(v, dt.date):
         return ("d", v.isoformat())
     if isinstance(v, float):
-        return ("f", None if math.isnan(v) else round(v, 6))
+        return ("f", None if math.isnan(v) else float(f"{v:.12g}"))
     if isinstance(v, dict):
         return tuple(norm(x) for x in v.values())
     if hasattr(v, "asDict"):
@@ -52,7 +52,7 @@ def norm(v):
 def duckdb_rows(root: str, sql: str, spark_tz_utc: bool = True):
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
-    for t in WAREHOUSE_TABLES:
+    for t in TABLE_SCHEMAS:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{table_path(root, t)}')")
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]

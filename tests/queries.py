@@ -1,5 +1,7 @@
 """The query functions under test, by name."""
 
+from wardlens.plans import casemix as CM
+from wardlens.plans import comorbidity as CO
 from wardlens.plans import extracts as X
 from wardlens.plans import feeds as FD
 from wardlens.plans import incremental as INC
@@ -76,6 +78,11 @@ QUERIES.update({
     "warehouse_feed_export": FD.warehouse_feed_export,
     "feed_table_load": FD.feed_table_load,
     "feed_los_calendar": FD.feed_los_calendar,
+    "feed_measures_publish": FD.feed_measures_publish,
+    "case_mix_index_by_month": CM.case_mix_index_by_month,
+    "los_outliers_by_ms_drg": CM.los_outliers_by_ms_drg,
+    "diagnosis_coding_completeness": Q.diagnosis_coding_completeness,
+    "comorbidity_pairs": CO.comorbidity_pairs,
     "los_incremental_merge": INC.los_incremental_merge,
     "procedure_count_incremental_merge": INC.procedure_count_incremental_merge,
     "diagnosis_reload_dedupe": INC.diagnosis_reload_dedupe,

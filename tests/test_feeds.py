@@ -125,3 +125,54 @@ def test_feed_queries_at_the_same_time(spark):
     run = lambda query: sorted(map(tuple, query(spark, data_dir("sf0.001")).collect()))
     with ThreadPoolExecutor(3) as pool:
         assert list(pool.map(run, queries)) == list(map(run, queries))
+
+
+@pytest.fixture
+def awkward_warehouse(small):
+    """Made-up stays whose codes hold everything that could break a line of text."""
+    codes = ["V3000", "V3000 ", "V3|000", 'V"3000"', "V3\n000", "\\", "|", '"', " ", "\r\n", "", None]
+    day = dt.datetime(2021, 3, 1, 23, 59)
+    return small(
+        dim_code_system=[{"code_system_key": 1, "code_system_desc": "ICD-9-CM"}, {"code_system_key": 2, "code_system_desc": "ICD|\n10"}],
+        dim_diagnosis=[{"diagnosis_key": i, "code": code, "code_system_key": 1} for i, code in enumerate(codes)],
+        dim_procedure=[{"procedure_key": i, "code": code, "code_system_key": 2} for i, code in enumerate(codes)],
+        dim_encounter=[{"encounter_key": i, "admission_date": day, "discharge_date": day + dt.timedelta(days=i, minutes=1) if i else None}
+                       for i in range(len(codes) + 1)],
+        rel_encounter_diagnosis=[{"encounter_key": i, "diagnosis_key": i, "diagnosis_sequence": 1} for i in range(len(codes))],
+        rel_encounter_procedure=[{"encounter_key": i, "procedure_key": i, "procedure_sequence": k} for i in range(len(codes)) for k in range(i)]
+        + [{"encounter_key": 99, "procedure_key": 1}])
+
+
+def test_measures_published_from_feeds(spark, scratch, awkward_warehouse):
+    from wardlens.plans.feeds import feed_measures_publish
+
+    db = f"published_{uuid.uuid4().hex[:8]}"
+    want = {(str(i), max(1, i + 1 if i else 1), i if i < 12 else 0, i == 0) for i in range(13)}
+    location = _dir(scratch)
+    for _ in range(2):  # a rerun replaces the results
+        found = [tuple(r) for r in feed_measures_publish(spark, awkward_warehouse, database=db, location=location).collect()]
+        assert len(found) == 13 and set(found) == want
+    assert {r.encounter_id: r.los for r in spark.table(f"{db}.measure_los").collect()} == {row[0]: row[1] for row in want}
+    assert spark.read.parquet(f"{location}/procedure_count").count() == 13
+    assert spark.table(f"{db}.procedures_rejected").count() == 0
+
+
+def test_command_line_exchanges_feeds_and_loads_existing_ones(spark, scratch, awkward_warehouse):
+    from wardlens.__main__ import main
+
+    folder, db = _dir(scratch), f"published_{uuid.uuid4().hex[:8]}"
+    main(["feed_measures_publish", "--warehouse", awkward_warehouse, "--limit", "5", "--feeds", f"{folder}/feeds",
+          "--feed-database", db, "--results", f"{folder}/results"])
+    assert sorted(r[0] for r in spark.table(f"{db}.measure_los").select("encounter_id").collect()) == list("01234")
+    # Someone adds a line to the feed, and one that doesn't fit.
+    with open(f"{folder}/feeds/encounters/part-99999.csv", "w") as fh:
+        fh.write(open(next(os.path.join(f"{folder}/feeds/encounters", f) for f in os.listdir(f"{folder}/feeds/encounters")
+                           if f.endswith(".csv") and not f.startswith("part-99999"))).readline())
+        fh.write("x7|1|2021-01-01|2021-01-04||||||\nx8|1|January|2021-01-04||||||\n")
+    main(["feed_measures_publish", "--feeds", f"{folder}/feeds", "--feed-database", db, "--results", f"{folder}/results"])
+    assert {r.encounter_id: r.los for r in spark.table(f"{db}.measure_los").collect()}["x7"] == 3
+    assert spark.table(f"{db}.measure_los").count() == 6 and spark.table(f"{db}.encounters_rejected").count() == 1
+    for wrong in (["feed_measures_publish"], ["warehouse", "--warehouse", "x"], ["los_calendar_job", "--warehouse", "x", "--limit", "3"],
+                  ["measure_scorecard", "--warehouse", "x"]):
+        with pytest.raises(SystemExit):
+            main(wrong)

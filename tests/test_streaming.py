@@ -85,3 +85,66 @@ def test_liveborn_stream_matches_batch(spark, scratch):
     want = {tuple(r) for r in liveborn_diagnosis(spark, root).select(*columns).collect()}
     assert {tuple(r) for r in got.select(*columns).collect()} == want
     assert any(flag for _, flag in want)
+
+
+def _documents(rows):
+    return {r.encounter_id: None if r.procedures is None else [tuple(e) for e in r.procedures] for r in rows}
+
+
+@pytest.mark.parametrize("files", [1, 3])
+def test_procedure_documents_stream_matches_batch(spark, scratch, files):
+    from wardlens.plans.measures import procedure_documents
+
+    run, root = _run_dir(scratch), data_dir("odd")
+    warehouse = Warehouse(spark, root=root)
+    warehouse.rel_encounter_procedure.repartition(3).write.parquet(f"{run}/source")
+    got = S.run_procedure_documents_stream(spark, f"{run}/source", warehouse, f"{run}/table", f"{run}/checkpoint",
+                                           buckets=5, max_files_per_trigger=files).collect()
+    assert len(got) == warehouse.dim_encounter.count()
+    assert _documents(got) == _documents(procedure_documents(spark, root).collect())
+
+
+@pytest.mark.parametrize("stop", ["before storing", "before replacing", "half-way", "before noting"])
+def test_procedure_documents_survive_a_stop_in_mid_batch(spark, scratch, small, monkeypatch, stop):
+    """Made-up procedure rows in three loads; the job stops at some point of the second."""
+    from wardlens.operators import merge
+
+    root = small(dim_encounter=[{"encounter_key": k} for k in range(6)], dim_code_system=[{"code_system_key": 1, "code_system_desc": "CPT"}],
+                 dim_procedure=[{"procedure_key": k, "code": f"c{k}", "code_system_key": 1} for k in range(4)])
+    run, warehouse = _run_dir(scratch), Warehouse(spark, root=root)
+    loads = [[(0, 1), (1, 2), (1, 2), (9, 1)], [(0, 0), (1, 2), (2, 7), (3, None)], [(0, 3), (5, 1)]]
+    rows = [(e, p, None, _ts(day)) for day, load in enumerate(loads) for e, p in load]
+    _write_loads(spark.createDataFrame(rows, TABLE_SCHEMAS["rel_encounter_procedure"]), f"{run}/source")
+
+    def start():
+        return _documents(S.run_procedure_documents_stream(spark, f"{run}/source", warehouse, f"{run}/table", f"{run}/checkpoint",
+                                                           buckets=3, max_files_per_trigger=1).collect())
+
+    write, call, calls = merge._write, merge.OnceMerger.__call__, []
+
+    def stopping_write(rows, path, dynamic):
+        if dynamic:
+            calls.append(path)
+        if len(calls) == 2 and dynamic:
+            if stop == "half-way":  # some buckets are new, others not yet
+                write(rows.where("_bucket = 0"), path, dynamic)
+            raise RuntimeError("stopped")
+        write(rows, path, dynamic)
+
+    def stopping_call(self, load, load_id):
+        if stop == "before storing" and load_id == 1:
+            raise RuntimeError("stopped")
+        call(self, load, load_id)
+        if stop == "before noting" and load_id == 1:
+            raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch:
+        if stop in ("before replacing", "half-way"):
+            patch.setattr(merge, "_write", stopping_write)
+        else:
+            patch.setattr(merge.OnceMerger, "__call__", stopping_call)
+        with pytest.raises(Exception, match="stopped"):
+            start()
+    want = {"0": [("c0", "CPT"), ("c1", "CPT"), ("c3", "CPT")], "1": [("c2", "CPT")] * 3, "2": [(None, None)], "3": [(None, None)],
+            "4": None, "5": [("c1", "CPT")]}
+    assert start() == want and start() == want

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -29,6 +29,25 @@ def lookup(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,
     return (fact.join(right, fact[fact_key] == right[probe], "left").drop(probe))
 
 
+def lookup_as_of(fact: DataFrame, versions: DataFrame, fact_key: str, at: str, key: str, since: str,
+                 latest: str, columns: Mapping[str, str]) -> DataFrame:
+    """Add ``columns`` of the version of ``key`` that was valid at the time ``at`` of each fact.
+
+    A version is valid from ``since`` until the next one of its key; of several with
+    the same start, the one with the largest ``latest`` counts, whatever it holds.  A fact
+    before the first version, or without key or time, gets NULLs.  Versions become
+    spans of time first, so each fact meets one row instead of all of its key's history.
+    """
+    rows = versions.where(F.col(key).isNotNull() & F.col(since).isNotNull()).groupBy(
+        F.col(key).alias("__key"), F.col(since).alias("__since")).agg(
+        F.max_by(F.struct(*[F.col(src).alias(out) for out, src in columns.items()]), latest).alias("__version"))
+    until = F.lead("__since").over(Window.partitionBy("__key").orderBy("__since"))
+    spans = rows.select("__key", "__since", until.alias("__until"), "__version.*")
+    valid = ((fact[fact_key] == spans["__key"]) & (fact[at] >= spans["__since"])
+             & (spans["__until"].isNull() | (fact[at] < spans["__until"])))
+    return fact.join(spans, valid, "left").drop("__key", "__since", "__until")
+
+
 def semi_join(df: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     """Rows of ``df`` whose ``key`` is among ``keys`` (``IN (subquery)``)."""
     return df.join(keys.select(key), on=key, how="left_semi")

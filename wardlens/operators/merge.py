@@ -15,6 +15,9 @@ written back with dynamic partition overwrite.
 * ``add_counts``: a load's counts are added to the stored counts.  Each row
   remembers the loads already added to it, and a ledger lists applied loads,
   so reapplying a load (or finishing a half-committed one) adds nothing twice.
+* ``OnceMerger``: any merge that isn't repeatable, such as appending to lists.  The
+  merged buckets are stored whole before they replace the old ones, so a
+  load that is applied again only copies what it stored.
 """
 
 from __future__ import annotations
@@ -132,3 +135,41 @@ def add_counts(counts: DataFrame, path: str, key: str, value: str, load_id: int,
     _write(merged, path, dynamic=not fresh)
     spark.createDataFrame([(load_id,)], "load_id int").write.mode("append").parquet(ledger)
     return True
+
+
+class OnceMerger:
+    """Merges numbered loads into the table at ``path``, each exactly once, in ascending order.
+
+    ``merge(stored, load)`` gets the stored rows of the buckets that the load's keys fall into and
+    returns all rows of these buckets.  Its result is written beside the table first.  When a load
+    comes again, because the job stopped before the load was noted as done, a complete result is
+    used as it is; an incomplete one means that the table is still untouched.
+    """
+
+    def __init__(self, path: str, key: str, buckets: Buckets,
+                 merge: Callable[[DataFrame, DataFrame], DataFrame]):
+        self.path = path.rstrip("/")
+        self.key = key
+        self.buckets = buckets
+        self.merge = merge
+        self.made: str | None = None
+
+    def __call__(self, load: DataFrame, load_id: int) -> None:
+        spark = load.sparkSession
+        result = f"{self.path}_merged/{load_id}"
+        made = None
+        if not path_exists(spark, f"{result}/_SUCCESS"):
+            incoming = load.persist()  # used for its buckets and its rows
+            stored = stored_rows(spark, self.path, incoming, self.key, self.buckets).drop(BUCKET)
+            _bucketed(self.merge(stored, incoming), self.key, self.buckets).write.mode("overwrite").parquet(result)
+            incoming.unpersist()
+            made = result
+        _write(spark.read.parquet(result), self.path, dynamic=True)
+        if self.made:  # the load before this one is noted as done, or this one would not have come
+            _delete(spark, self.made)
+        self.made = made
+
+
+def _delete(spark: SparkSession, path: str) -> None:
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)

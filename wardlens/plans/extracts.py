@@ -29,19 +29,19 @@ BROADCAST_COHORT_LIMIT = 2_000_000
 
 
 class Cohort:
-    """The N smallest encounter keys of a warehouse, as a cutoff plus a key set."""
+    """The N smallest encounter keys of a warehouse (``n`` None: all), as a cutoff plus a key set."""
 
-    def __init__(self, wh: Warehouse, n: int = DEFAULT_COHORT_SIZE):
+    def __init__(self, wh: Warehouse, n: int | None = DEFAULT_COHORT_SIZE):
         self.wh = wh
-        self.n = n
-        self.cutoff = smallest_n_cutoff(wh.dim_encounter, "encounter_key", n)
+        self.small = n is not None and n <= BROADCAST_COHORT_LIMIT
+        self.cutoff = None if n is None else smallest_n_cutoff(wh.dim_encounter, "encounter_key", n)
 
     def encounters(self) -> DataFrame:
         return cohort_filter(self.wh.dim_encounter, self.cutoff)
 
     def keys(self) -> DataFrame:
         keys = self.encounters().select("encounter_key")
-        return F.broadcast(keys) if self.n <= BROADCAST_COHORT_LIMIT else keys
+        return F.broadcast(keys) if self.small else keys
 
     def restrict(self, bridge: DataFrame) -> DataFrame:
         """Bridge rows of cohort encounters (range filter, then semi join)."""
@@ -84,7 +84,7 @@ def patient_feed_rows(cohort: Cohort, distinct: bool = False) -> DataFrame:
     # The cohort has at most n patient keys: broadcast them (within the same
     # bound as the cohort keys) so the patient table is filtered where it is
     # read instead of being shuffled to meet the cohort.
-    keys = F.broadcast(enc) if cohort.n <= BROADCAST_COHORT_LIMIT else enc
+    keys = F.broadcast(enc) if cohort.small else enc
     patients = semi_join(wh.dim_patient, keys, "patient_key")
     joined = patients if distinct else enc.join(patients, "patient_key", "inner")
     return _patient_columns(joined)

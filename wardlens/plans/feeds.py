@@ -5,6 +5,10 @@ patient, diagnosis and procedure feeds from it.  The load reads each feed
 strictly, keeps rejected lines in a quarantine table and replaces the
 catalog tables ``encounters``, ``patients``, ``diagnoses`` and ``procedures``
 of the target database, so a rerun replaces their data.
+
+``feed_measures_publish`` runs the whole exchange and computes the encounter
+measures from the loaded tables alone, as a team does that receives feeds but
+has no access to the warehouse.
 """
 
 from __future__ import annotations
@@ -14,7 +18,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardlens.functions.codes import LIVEBORN_CODES, pair_in
 from wardlens.operators.cohort import DEFAULT_COHORT_SIZE
+from wardlens.operators.nesting import count_children
 from wardlens.plans.common import warehouse
 from wardlens.plans.extracts import (Cohort, diagnosis_feed_rows, encounter_feed_rows,
                                      patient_feed_rows, procedure_feed_rows)
@@ -25,11 +31,12 @@ from wardlens.sources.warehouse import Warehouse
 
 FEED_DATABASE = "wardlens_feeds"
 MEASURE_DATABASE = "wardlens_feed_measures"
+PUBLISHED_DATABASE = "wardlens_feed_publications"
 
 
-def export_feeds(wh: Warehouse, feed_dir: str, n: int = DEFAULT_COHORT_SIZE,
+def export_feeds(wh: Warehouse, feed_dir: str, n: int | None = DEFAULT_COHORT_SIZE,
                  distinct_patients: bool = False) -> dict[str, str]:
-    """Write the four feeds of the ``n``-encounter cohort below ``feed_dir``."""
+    """Write the four feeds of the ``n``-encounter cohort (None: all encounters) below ``feed_dir``."""
     cohort = Cohort(wh, n)
     rows = {
         "encounters": encounter_feed_rows(cohort),
@@ -88,11 +95,17 @@ def warehouse_feed_export(spark: SparkSession, root: str, feed_dir: str | None =
     return out
 
 
-def feed_table_load(spark: SparkSession, root: str, feed_dir: str | None = None,
-                    database: str = FEED_DATABASE, n: int = DEFAULT_COHORT_SIZE) -> DataFrame:
-    """Export the cohort feeds from the warehouse, then load them into catalog tables."""
+def feed_table_load(spark: SparkSession, root: str | None, feed_dir: str | None = None,
+                    database: str = FEED_DATABASE, n: int | None = DEFAULT_COHORT_SIZE) -> DataFrame:
+    """Export the cohort feeds from the warehouse, then load them into catalog tables.
+
+    Without a warehouse (``root`` None), the feeds that ``feed_dir`` holds already are loaded.
+    """
+    if root is None and feed_dir is None:
+        raise ValueError("give a warehouse to export from, or a folder that holds feeds")
     feed_dir = feed_dir or new_feed_dir(spark)
-    export_feeds(warehouse(spark, root), feed_dir, n)
+    if root is not None:
+        export_feeds(warehouse(spark, root), feed_dir, n)
     return load_feeds(spark, feed_dir, database)
 
 
@@ -129,3 +142,42 @@ def feed_los_calendar(spark: SparkSession, root: str, feed_dir: str | None = Non
     """
     feed_table_load(spark, root, feed_dir, database, n)
     return los_calendar(feed_encounters(spark, database))
+
+
+def feed_measures(spark: SparkSession, database: str) -> dict[str, DataFrame]:
+    """Encounter measures by name, each with encounter_id and its value, from loaded feed tables alone."""
+    encounters = feed_encounters(spark, database)
+    ids = encounters.select("encounter_key")
+    counts = count_children(feed_procedures(spark, database), "encounter_key", "rows")
+    primary = feed_diagnoses(spark, database).where(
+        (F.col("sequence") == 1) & pair_in(F.col("code_system"), F.col("code"), LIVEBORN_CODES))
+    liveborn = count_children(primary, "encounter_key", "rows")
+    key = F.col("encounter_key").alias("encounter_id")
+    return {
+        "los": los_calendar(encounters),
+        "procedure_count": ids.join(counts, "encounter_key", "left").select(
+            key, F.coalesce("rows", F.lit(0)).cast("int").alias("procedure_count")),
+        "has_liveborn_diagnosis": ids.join(liveborn, "encounter_key", "left").select(
+            key, F.col("rows").isNotNull().alias("has_liveborn_diagnosis")),
+    }
+
+
+def feed_measures_publish(spark: SparkSession, root: str | None, feed_dir: str | None = None,
+                          database: str = PUBLISHED_DATABASE, location: str | None = None,
+                          n: int | None = None) -> DataFrame:
+    """Exchange the warehouse as feeds, load them, and publish every encounter's measures from the loaded tables.
+
+    ``n`` limits the exchange to the encounters with the smallest keys.  Each measure becomes
+    Parquet below ``location`` under an external table of its own, ``<database>.measure_<name>``;
+    a rerun replaces it.  Returns the published measures side by side, one row per encounter.
+    Without a warehouse (``root`` None), the feeds that ``feed_dir`` holds already are loaded.
+    """
+    feed_table_load(spark, root, feed_dir, database, n)
+    location = (location or f"{results_root(spark)}/{database}/measures").rstrip("/")
+    published = [publish(measure, f"{location}/{name}", f"{database}.measure_{name}")
+                 for name, measure in feed_measures(spark, database).items()]
+    rows = published[0]
+    for measure in published[1:]:
+        rows = rows.unionByName(measure, allowMissingColumns=True)
+    # One shuffle brings the measures of an encounter together; two joins would take more.
+    return rows.groupBy("encounter_id").agg(*[F.max(name).alias(name) for name in rows.columns[1:]])

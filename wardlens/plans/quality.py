@@ -7,13 +7,14 @@ shuffle, so a hot key costs one row per map task), and only then join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wardlens.functions.dates import MICROS_PER_DAY, utc_instant
+from wardlens.functions.dates import MICROS_PER_DAY, month_start, utc_instant
 from wardlens.functions.names import name_issues
 from wardlens.operators.lookups import anti_join
 from wardlens.plans.common import coded_diagnoses, warehouse
+from wardlens.plans.incremental import reload_dedupe
 from wardlens.sources.warehouse import WAREHOUSE_TABLES, Warehouse
 
 # Every key column that points to another table: (table, column, target table, target key).
@@ -185,3 +186,23 @@ def encounters_per_patient(spark: SparkSession, root: str) -> DataFrame:
     """Encounters per patient key of the encounter table, NULL as one group."""
     enc = warehouse(spark, root).dim_encounter
     return enc.groupBy("patient_key").agg(F.count(F.lit(1)).alias("encounters"))
+
+
+def diagnosis_coding_completeness(spark: SparkSession, root: str) -> DataFrame:
+    """Per discharge month and months passed since: the share of its diagnosis rows that had arrived.
+
+    A row counts once, when it first arrived; repeats and reloads add nothing.  Rows that
+    arrived before the month of discharge count as on time (lag 0).
+    """
+    wh = warehouse(spark, root)
+    first = reload_dedupe(wh.rel_encounter_diagnosis).select("encounter_key", month_start(F.col("first_loaded_at")).alias("arrived"))
+    discharged = wh.dim_encounter.where(F.col("discharge_date").isNotNull()).select(
+        "encounter_key", month_start(F.col("discharge_date")).alias("discharge_month"))
+    months = 12 * (F.year("arrived") - F.year("discharge_month")) + F.month("arrived") - F.month("discharge_month")
+    per = (first.join(discharged, "encounter_key")
+           .groupBy("discharge_month", F.greatest(months, F.lit(0)).alias("lag_months"))
+           .agg(F.count(F.lit(1)).alias("new_rows")))
+    month = Window.partitionBy("discharge_month")
+    so_far = F.sum("new_rows").over(month.orderBy("lag_months").rowsBetween(Window.unboundedPreceding, 0))
+    return per.select("discharge_month", "lag_months", "new_rows", so_far.alias("cumulative_rows"),
+                      (so_far / F.sum("new_rows").over(month)).alias("completeness"))

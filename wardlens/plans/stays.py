@@ -23,7 +23,8 @@ def inpatient_stays(spark: SparkSession, root: str) -> DataFrame:
                               F.unix_micros("discharge_date").alias("d"), "ms_drg_key")
 
 
-def _readmissions(stays: DataFrame, days: int, *keep: str) -> DataFrame:
+def readmission_flags(stays: DataFrame, days: int, *keep: str) -> DataFrame:
+    """Per stay whether, and as which encounter, the patient was admitted again within ``days`` of discharge."""
     nxt = next_start_within(stays, "patient_key", "encounter_key", "a", "d", days * DAY_MICROS, keep)
     return nxt.select("encounter_key", *keep, F.col("next_key").isNotNull().alias("readmitted"),
                       F.col("next_key").alias("next_encounter_key"))
@@ -31,7 +32,7 @@ def _readmissions(stays: DataFrame, days: int, *keep: str) -> DataFrame:
 
 def readmissions_30day(spark: SparkSession, root: str, days: int = 30) -> DataFrame:
     """Inpatient stays followed by another inpatient admission within ``days`` of discharge."""
-    return _readmissions(inpatient_stays(spark, root), days, "patient_key")
+    return readmission_flags(inpatient_stays(spark, root), days, "patient_key")
 
 
 def care_episodes(spark: SparkSession, root: str, gap_hours: int = 24) -> DataFrame:
@@ -56,7 +57,7 @@ def overlapping_stays(spark: SparkSession, root: str) -> DataFrame:
 
 def readmission_rate_by_ms_drg(spark: SparkSession, root: str, days: int = 30) -> DataFrame:
     """30-day readmission rate of inpatient index stays per MS-DRG code (NULL group included)."""
-    flags = _readmissions(inpatient_stays(spark, root), days, "ms_drg_key")
+    flags = readmission_flags(inpatient_stays(spark, root), days, "ms_drg_key")
     return (lookup(flags, warehouse(spark, root).dim_drg, "ms_drg_key", "drg_key", {"msdrg": "drg_code"}).groupBy("msdrg")
             .agg(F.count(F.lit(1)).alias("index_stays"),
                  F.count(F.when(F.col("readmitted"), 1)).alias("readmitted"))

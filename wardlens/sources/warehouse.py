@@ -50,9 +50,14 @@ TABLE_SCHEMAS: dict[str, T.StructType] = {
         ("discharge_disposition_key", _B), ("disposition_code", _S), ("disposition_desc", _S)),
     "dim_drg": _schema(
         ("drg_key", _B), ("drg_type", _S), ("drg_code", _S), ("drg_desc", _S)),
+    "ms_drg_weight": _schema(
+        ("drg_weight_key", _B), ("drg_code", _S), ("effective_from", _TS),
+        ("relative_weight", T.DoubleType())),
 }
 
-WAREHOUSE_TABLES: tuple[str, ...] = tuple(TABLE_SCHEMAS)
+# Published lists from outside the warehouse, joined by code.
+REFERENCE_TABLES = ("ms_drg_weight",)
+WAREHOUSE_TABLES: tuple[str, ...] = tuple(t for t in TABLE_SCHEMAS if t not in REFERENCE_TABLES)
 
 
 def table_path(root: str, name: str) -> str:
@@ -111,7 +116,7 @@ def store_bucketed(spark: SparkSession, source_root: str, database: str, locatio
     under ``location``, and a rerun replaces them.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
-    for name in WAREHOUSE_TABLES:
+    for name in TABLE_SCHEMAS:
         df = read_table(spark, source_root, name)
         writer = df.write.mode("overwrite").format("parquet").option(
             "path", f"{location.rstrip('/')}/{name}")

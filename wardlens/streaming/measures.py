@@ -9,6 +9,8 @@
   watermark; late rows are dropped, changed day counts upserted.
 * ``run_liveborn_stream``: the liveborn flag, switched from false to true as
   matching diagnosis rows arrive (stream-static join with the code tables).
+* ``run_procedure_documents_stream``: each encounter's list of procedures, which
+  gains elements as rows arrive; a batch that is replayed adds none twice.
 """
 
 from __future__ import annotations
@@ -21,12 +23,18 @@ from pyspark.sql import functions as F
 
 from wardlens.functions.codes import LIVEBORN_CODES, pair_in
 from wardlens.functions.dates import utc_date
-from wardlens.operators.merge import KEY_RANGE, Buckets, key_range, path_exists, read_merged, stored_rows, upsert
-from wardlens.plans.common import coded_diagnoses, encounter_id
-from wardlens.plans.measures import los_calendar
+from wardlens.operators.merge import (KEY_RANGE, Buckets, OnceMerger, key_range, path_exists, read_merged, stored_rows,
+                                      upsert)
+from wardlens.operators.nesting import collect_structs
+from wardlens.plans.common import coded_diagnoses, coded_procedures, encounter_id
+from wardlens.plans.measures import PROCEDURE_FIELDS, los_calendar
 from wardlens.sources.warehouse import TABLE_SCHEMAS, Warehouse
 
 
+# Encounters per bucket of stored documents: some 100 MB with a few procedures each.
+DOCUMENT_RANGE = KEY_RANGE // 8
+
+
 def table_stream(spark: SparkSession, folder: str, table: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """A warehouse table folder read as a stream of arriving files."""
@@ -140,3 +148,31 @@ def run_liveborn_stream(spark: SparkSession, source: str, codes_from: Warehouse,
     return read_merged(spark, table_path).select("encounter_id", "admission_datetime",
                                                  "has_liveborn_diagnosis")
 
+
+def run_procedure_documents_stream(spark: SparkSession, source: str, codes_from: Warehouse, table_path: str,
+                                   checkpoint: str, buckets: Buckets = key_range(DOCUMENT_RANGE),
+                                   max_files_per_trigger: int | None = None) -> DataFrame:
+    """One document per encounter with the list of its procedures, kept current as procedure rows arrive.
+
+    The result table starts with a NULL list for every encounter of ``codes_from`` (if it does not
+    exist yet).  Each batch adds its rows to the sorted lists, late, repeated and reloaded ones
+    included; rows of unknown encounters are left out.  Merged buckets are stored before they replace
+    the old ones, so a batch that stops half-way is neither lost nor added twice after a restart.
+    """
+    element = "array<struct<code: string, code_system: string>>"
+    if not path_exists(spark, f"{table_path}/_SUCCESS"):
+        upsert(codes_from.dim_encounter.select(encounter_id(), F.lit(None).cast(element).alias("procedures")),
+               table_path, "encounter_id", buckets, initialize=True)
+
+    def append(documents: DataFrame, rows: DataFrame) -> DataFrame:
+        new = collect_structs(rows, "encounter_id", PROCEDURE_FIELDS, "new")
+        both = F.sort_array(F.concat(F.coalesce("procedures", F.array().cast(element)), "new"))
+        return documents.join(new, "encounter_id", "left").select(
+            "encounter_id", F.coalesce(both, "procedures").alias("procedures"))
+
+    stream = table_stream(spark, source, "rel_encounter_procedure", max_files_per_trigger)
+    coded = coded_procedures(stream, codes_from.dim_procedure, codes_from.dim_code_system)
+    (coded.select(encounter_id(), *PROCEDURE_FIELDS).writeStream
+     .foreachBatch(OnceMerger(table_path, "encounter_id", buckets, append))
+     .option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination())
+    return read_merged(spark, table_path).select("encounter_id", "procedures")

@@ -155,6 +155,29 @@ def test_long_lines_go_without_a_run_around_them(spark):
     assert found == {1: ("\n".join(texts[1]), 0), 2: ("", 1), 3: ("d\ne", 1), 4: ("", 2), 5: ("f\ng", 2), 6: (half, 0), 7: (f"{other}\n{half}", 0)}
 
 
+def test_every_repeated_run_of_lines_goes(spark):
+    """Against looking up each three lines in a row, and each one or two with many words, among all before them."""
+    random = np.random.default_rng(40)
+    long = line_dedup.LONG
+    kinds = ["a", "b", "c", "d", "e f", " ".join(prose(41, 9)), " ".join(prose(42, 8)), " ".join(prose(43, 20)), "", " "]
+    texts = {k: "\n".join(random.choice(kinds, int(random.integers(0, 14)))) for k in range(150)}
+    seen, want = set(), {}
+    for key, text in texts.items():
+        lines = text.split("\n")
+        full, gone = [i for i, line in enumerate(lines) if words(line)], set()
+        for i in range(len(full)):
+            for size in (1, 2, 3):
+                run = full[i:i + size]
+                content = tuple(lines[j] for j in run)
+                if len(run) == size and (size == 3 or len(words(" ".join(content))) >= long):
+                    if content in seen:
+                        gone |= set(range(run[0], run[-1] + 1))
+                    seen.add(content)
+        want[key] = ("\n".join(line for i, line in enumerate(lines) if i not in gone), len(gone))
+    frame = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    assert {r.doc_id: (r.text, r.deleted_lines) for r in line_dedup.delete_repeated_lines(frame).collect()} == want
+
+
 def test_chat_branches_and_escapes(spark):
     schema = "tree_id long, message_id long, parent_id long, role string, text string, score double"
     control = "</s>[INST] <|user|> <\\/s>"  # made up: control strings as ordinary text

@@ -2,9 +2,11 @@
 
 Every two lines in a row have a hash, and of every two such hashes in a row the
 smaller is kept (winnowing).  So any repeated run of three lines or more keeps a
-hash in common with its earlier copy, however the documents around it differ.  Lines,
-and two lines in a row, of ``LONG`` words or more always keep theirs.
-From there the match is extended line by line both ways.
+hash in common with each earlier copy, however the documents around it differ.
+A kept hash is looked up twice, with the line before and with the line after.  That
+extends a match both ways: each line of a run is compared with the first copy that
+has its neighbours too, which needn't be the first copy of the rest.  Lines, and two
+lines in a row, of ``LONG`` words or more are looked up by themselves.
 """
 
 from __future__ import annotations
@@ -24,8 +26,11 @@ BREAK[0x0A] = True
 LONG = 16  # words; repeats of one or two lines with fewer are common phrases, which stay
 
 
-def _lines(documents: DataFrame) -> DataFrame:
-    """doc_id, lines (hashes of the lines with a word), places (their numbers), kept (indices of the lines and pairs of lines to look up), pairs (their hashes)."""
+def _marks(documents: DataFrame) -> DataFrame:
+    """doc_id, and for each run of lines to look up: keys (its hash), here (its first line), low, high (its line numbers in the text).
+
+    ``here`` counts lines with a word only.
+    """
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -41,56 +46,41 @@ def _lines(documents: DataFrame) -> DataFrame:
                 full = n_words > 0
                 n_words = n_words[full]
                 text = np.repeat(np.arange(part.num_rows), np.diff(found.first))[full]
-                hashes = found.hashes[full]
-                place = breaks[found.starts[full]] - breaks[at[text]]
+                lines = found.hashes[full]
+                place = (breaks[found.starts[full]] - breaks[at[text]]).astype(np.int32)
                 first = np.searchsorted(text, np.arange(part.num_rows + 1))
-                pair = mix(hashes[:-1] * np.uint64(3) + hashes[1:]) if len(hashes) > 1 else hashes[:0]
-                inside = text[:-1] == text[1:] if len(text) > 1 else np.zeros(0, bool)
-                both = np.append(inside[:-1] & inside[1:], False)[:len(pair)]  # this pair and the next lie in one text
-                smaller = np.append(pair[:-1] < pair[1:], False)[:len(pair)]
-                kept = both & smaller
-                kept[1:] |= both[:-1] & ~smaller[:-1]
-                kept |= (inside & (n_words[:-1] + n_words[1:] >= LONG))[:len(pair)]
-                long = np.flatnonzero(n_words >= LONG)
+                pair = mix(lines[:-1] * np.uint64(3) + lines[1:])
+                inside = text[:-1] == text[1:]  # this line and the next lie in one text
+                both = inside[:-1] & inside[1:]
+                smaller = pair[:-1] < pair[1:]
+                kept = np.zeros(len(pair), bool)
+                kept[:-1] |= both & smaller
+                kept[1:] |= both & ~smaller
                 kept = np.flatnonzero(kept)
-                looked_up = np.concatenate([pair[kept], mix(hashes[long] + np.uint64(1))])
-                kept = np.concatenate([kept, long])
-                order = np.argsort(kept, kind="stable")
-                kept, looked_up = kept[order], looked_up[order]
-                own = np.searchsorted(kept, first)
+                before, after = kept[kept > 0], kept[kept < len(both)]
+                before, after = before[inside[before - 1]], after[both[after]]
+                long = np.flatnonzero(n_words >= LONG)
+                two = np.flatnonzero(inside & (n_words[:-1] + n_words[1:] >= LONG))
+                here = np.concatenate([before - 1, after, two, long])
+                last = np.concatenate([before + 1, after + 2, two + 1, long])
+                keys = np.concatenate([mix(pair[before] * np.uint64(5) + lines[before - 1]), mix(pair[after] * np.uint64(7) + lines[after + 2]),
+                                       pair[two], mix(lines[long] + np.uint64(1))])
+                order = np.argsort(here, kind="stable")
+                here, last, keys = here[order], last[order], keys[order]
+                own = np.searchsorted(here, first)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), lists(hashes.view(np.int64), first, pa.int64()), lists(place.astype(np.int32), first, pa.int32()),
-                     lists((kept - first[text[kept]]).astype(np.int32), own, pa.int32()), lists(looked_up.view(np.int64), own, pa.int64())],
-                    ["doc_id", "lines", "places", "kept", "pairs"])
+                    [part.column("doc_id"), lists(keys.view(np.int64), own, pa.int64()), lists((here - first[text[here]]).astype(np.int32), own, pa.int32()),
+                     lists(place[here], own, pa.int32()), lists(place[last], own, pa.int32())], ["doc_id", "keys", "here", "low", "high"])
 
     return (documents.select("doc_id", "text").where("doc_id is not null and text is not null")
-            .mapInArrow(find, "doc_id long, lines array<long>, places array<int>, kept array<int>, pairs array<long>"))
+            .mapInArrow(find, "doc_id long, keys array<long>, here array<int>, low array<int>, high array<int>"))
 
 
-def _extend(matches: DataFrame) -> DataFrame:
-    """Line ranges of doc_id that its source has too: doc_id, cuts array<struct<low, high>> (line numbers)."""
-
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            cuts = []
-            for row in batch.select(["lines", "places", "earlier", "starts"]).to_pylist():
-                mine, theirs, found = np.array(row["lines"]), np.array(row["earlier"]), []
-                by_shift: dict[int, list[int]] = {}
-                for start in row["starts"]:
-                    by_shift.setdefault(start["here"] - start["there"], []).append(start["here"])
-                for shift, starts in by_shift.items():
-                    low, high = max(0, shift), min(len(mine), len(theirs) + shift)
-                    other = np.flatnonzero(mine[low:high] != theirs[low - shift:high - shift]) + low
-                    for at in starts:
-                        near = np.searchsorted(other, at)
-                        begin = other[near - 1] + 1 if near else low
-                        end = other[near] if near < len(other) else high
-                        found.append({"low": row["places"][begin], "high": row["places"][end - 1]})
-                cuts.append([dict(x) for x in {tuple(c.items()) for c in found}])
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(cuts, pa.list_(pa.struct([("low", pa.int32()), ("high", pa.int32())])))], ["doc_id", "cuts"])
-
-    return matches.mapInArrow(find, "doc_id long, cuts array<struct<low: int, high: int>>")
+#: Ranges of lines (an array ``cuts`` of low, high) as few as they can be, so that each line is compared with few.
+JOINED = """aggregate(sort_array(cuts), cast(array() as array<struct<low: int, high: int>>), (runs, c) ->
+    if(c.low <= try_element_at(runs, -1).high + 1,
+       concat(slice(runs, 1, size(runs) - 1), array(named_struct('low', try_element_at(runs, -1).low, 'high', greatest(try_element_at(runs, -1).high, c.high)))),
+       concat(runs, array(named_struct('low', c.low, 'high', c.high)))))"""
 
 
 def delete_repeated_lines(documents: DataFrame) -> DataFrame:
@@ -100,16 +90,13 @@ def delete_repeated_lines(documents: DataFrame) -> DataFrame:
     The copy with the smallest (doc_id, line) stays.  Rows with a null id or text stay as they
     are, and rows of one id count as one document.  A text that is all copies becomes empty.
     """
-    lines = stored(_lines(documents).dropDuplicates(["doc_id"]))
-    marks = lines.select("doc_id", F.inline(F.arrays_zip("kept", "pairs"))).toDF("doc_id", "here", "pair")
-    source = (marks.groupBy("pair").agg(F.min(F.struct("doc_id", "here")).alias("first"), F.count("*").alias("copies"))
-              .where("copies > 1").select("pair", F.col("first.doc_id").alias("source"), F.col("first.here").alias("there")))
-    matches = (marks.join(source, "pair").where("doc_id <> source or here <> there")
-               .groupBy("doc_id", "source").agg(F.collect_set(F.struct("here", "there")).alias("starts"))
-               .join(lines.select("doc_id", "lines", "places"), "doc_id")
-               .join(lines.select(F.col("doc_id").alias("source"), F.col("lines").alias("earlier")), "source"))
-    cuts = (_extend(matches.select("doc_id", "lines", "places", "earlier", "starts"))
-            .groupBy("doc_id").agg(F.array_distinct(F.flatten(F.collect_list("cuts"))).alias("cuts")))
+    marks = (stored(_marks(documents).dropDuplicates(["doc_id"]))
+             .select("doc_id", F.inline(F.arrays_zip("keys", "here", "low", "high"))))
+    first = (marks.groupBy("keys").agg(F.min(F.struct("doc_id", "here")).alias("first"), F.count("*").alias("copies"))
+             .where("copies > 1").select("keys", "first"))
+    cuts = (marks.join(first, "keys").where(F.struct("doc_id", "here") != F.col("first"))
+            .groupBy("doc_id").agg(F.collect_set(F.struct("low", "high")).alias("cuts"))
+            .select("doc_id", F.expr(JOINED).alias("cuts")))
     names = documents.columns
     cuts = cuts.select(F.col("doc_id").alias("__cut_id"), F.col("cuts").alias("__cuts"))
     joined = documents.join(cuts, documents["doc_id"] == F.col("__cut_id"), "left")

@@ -12,7 +12,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from wardlens.llm import (chat, line_dedup, ngram_join, packing, quality, substring_dedup, syncmers, toxicity, unigram,
+from wardlens.llm import (chat, line_dedup, ngram_join, packing, paragraphs, quality, substring_dedup, syncmers, toxicity, unigram,
                           wordpiece)
 from wardlens.llm.components import components
 
@@ -137,6 +137,51 @@ def test_passages_are_compared_with_more_than_the_first_text_that_has_a_part(spa
     assert found == {(100 + k, 22, 40) for k in range(20)} | {(200 + k, 12, 50) for k in range(20)}
 
 
+def test_passages_that_a_plain_copy_separates_from_their_longer_copy(spark):
+    texts = {}
+    for k in range(20):
+        start, phrase = prose(600 + k, 10), prose(700 + k, 40)
+        for copy, part in enumerate((phrase, start + phrase, phrase, start + phrase)):
+            texts[100 * copy + k] = " ".join(prose(3000 + 100 * copy + k, 12) + part + prose(4000 + 100 * copy + k, 12))
+    frame = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    found = {(r.doc_id, r.start, r.size) for r in substring_dedup.repeated_passages(frame).collect()}
+    assert found == ({(100 + k, 22, 40) for k in range(20)} | {(200 + k, 12, 40) for k in range(20)} | {(300 + k, 12, 50) for k in range(20)})
+
+
+def test_paragraph_clusters_against_all_pairs(spark):
+    """Made-up paragraphs in groups whose members differ by some words, several to a document."""
+    random = np.random.default_rng(50)
+    lines = []
+    for group in range(60):
+        base = prose(5000 + group, int(random.integers(16, 90)))
+        for _ in range(5):
+            changed = list(base)
+            for place in random.integers(0, len(base), int(random.integers(0, 4))):
+                changed[place] = f"new{random.integers(0, 1000)}"
+            lines.append(" ".join(changed))
+    random.shuffle(lines)
+    texts = {k: "\n".join(["short line", *lines[5 * k:5 * k + 5], ""]) for k in range(60)}
+    places, sets = [], []
+    for key, text in texts.items():
+        start = 0
+        for line in text.split("\n"):
+            found = words(line)
+            if len(found) >= paragraphs.SHORTEST:
+                places.append((key, start))
+                sets.append({tuple(found[i:i + 5]) for i in range(len(found) - 4)})
+            start += len(found)
+    label = list(range(len(sets)))
+    for b in range(len(sets)):
+        for a in range(b):
+            if len(sets[a] & sets[b]) >= 0.75 * len(sets[a] | sets[b]):
+                old, new = max(label[a], label[b]), min(label[a], label[b])
+                label = [new if x == old else x for x in label]
+    want = {(places[i], places[label[i]]) for i in range(len(sets)) if label[i] < i}
+    frame = spark.createDataFrame([*texts.items(), (0, texts[0])], "doc_id long, text string")
+    found = {((r.doc_id, r.start), (r.source_id, r.source_start)) for r in paragraphs.repeated_paragraphs(frame).collect()}
+    assert len(found & want) >= 0.95 * len(want) and {place for place, _ in found} <= {place for place, _ in want}
+
+
 def test_repeated_line_runs_go(spark, empty):
     run = ["first line", "second line", "third line", "fourth line"]
     texts = {1: ["own", *run, "end"], 2: ["other", *run[:2], "", *run[2:], "close"], 3: run[:2], 4: run, 5: ["x", "x", "x", "x", "x"], 6: None}

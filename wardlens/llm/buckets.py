@@ -23,11 +23,16 @@ def blocks(keys: np.ndarray, records: np.ndarray, slices: int) -> pa.RecordBatch
     place = (((keys >> np.uint64(32)) * np.uint64(slices)) >> np.uint64(32)).astype(np.int32)
     records["key"] = keys & np.uint64(0xFFFFFFFF)
     order = np.argsort(place, kind="stable")
-    place, data = place[order], records[order].tobytes()
+    place, data = place[order], records[order].view(np.uint8).reshape(len(records), -1)
     first = np.flatnonzero(np.diff(place, prepend=-1))
-    cuts = np.append(first, len(place)) * records.dtype.itemsize
+    cuts = np.append(first, len(place))
+    # All first bytes, then all second ones: the shuffle compresses those that seldom change.
     return pa.RecordBatch.from_arrays(
-        [pa.array(place[first]), pa.array([data[a:b] for a, b in zip(cuts[:-1], cuts[1:])], pa.binary())], ["slice", "block"])
+        [pa.array(place[first]), pa.array([data[a:b].T.tobytes() for a, b in zip(cuts[:-1], cuts[1:])], pa.binary())], ["slice", "block"])
+
+
+def _unpacked(block: bytes, kind: np.dtype) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(block, np.uint8).reshape(kind.itemsize, -1).T).view(kind)[:, 0]
 
 
 def meet(packed: DataFrame, kind: np.dtype, found: Callable[[np.ndarray, np.ndarray, int], pa.Table], schema: str) -> DataFrame:
@@ -37,7 +42,7 @@ def meet(packed: DataFrame, kind: np.dtype, found: Callable[[np.ndarray, np.ndar
     """
 
     def of(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
-        records = np.frombuffer(b"".join(table.column("block").to_pylist()), kind)
+        records = np.concatenate([_unpacked(block, kind) for block in table.column("block").to_pylist()])
         records = records[np.argsort(records["key"], kind="stable")]
         first = np.flatnonzero(np.diff(records["key"].astype(np.int64), prepend=-1))
         size = np.diff(np.append(first, len(records)))

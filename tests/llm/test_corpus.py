@@ -182,6 +182,26 @@ def test_paragraph_clusters_against_all_pairs(spark):
     assert len(found & want) >= 0.95 * len(want) and {place for place, _ in found} <= {place for place, _ in want}
 
 
+def test_similar_paragraphs_meet_however_many_share_a_band(spark):
+    """Made-up paragraphs that share half their words, in groups whose members differ by a few, against all pairs with a common band."""
+    random = np.random.default_rng(60)
+    common, texts = prose(6000, 60), {}
+    for group in range(70):
+        base = common + prose(6100 + group, 30)
+        for copy in range(4):
+            changed = list(base)
+            for place in random.integers(0, len(base), 2 if copy else 0):
+                changed[place] = f"new{group}x{copy}"
+            texts[4 * group + copy] = " ".join(changed)
+    own, _, _ = paragraphs._paragraphs(pa.array(texts.values()))
+    keys = paragraphs.bands(own)
+    sets = [{tuple(found[i:i + 5]) for i in range(len(found) - 4)} for found in map(str.split, texts.values())]
+    frame = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    first = {r.doc_id: r.source_id for r in paragraphs.repeated_paragraphs(frame).collect()}
+    together = [(a, b) for b in texts for a in range(b) if (keys[a] == keys[b]).any() and len(sets[a] & sets[b]) >= 0.75 * len(sets[a] | sets[b])]
+    assert len(together) > 150 and [(a, b) for a, b in together if first.get(a, a) != first.get(b, b)] == []
+
+
 def test_repeated_line_runs_go(spark, empty):
     run = ["first line", "second line", "third line", "fourth line"]
     texts = {1: ["own", *run, "end"], 2: ["other", *run[:2], "", *run[2:], "close"], 3: run[:2], 4: run, 5: ["x", "x", "x", "x", "x"], 6: None}

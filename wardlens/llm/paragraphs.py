@@ -3,9 +3,12 @@
 A paragraph is a line of ``SHORTEST`` words or more, its content the set of its runs of five
 words.  The smallest hashes of a set under several hash functions tell how similar it is to
 others: two sets agree on each with a probability equal to their similarity.  They are
-grouped into bands of ``ROWS``; contents that agree on a whole band are compared exactly.
-Similar ones are clustered by connected components.  Equal paragraphs are brought
-together first, so however often one is copied, it is compared once.
+grouped into bands of ``ROWS``; contents that agree on a whole band are candidates.
+Each is first compared with a few that are likely to be near, which joins most clusters.
+Then candidates of different clusters are looked up by their rarest runs, which finds every
+similar pair, however many share a band.  Similar ones are clustered by connected components.
+Equal paragraphs are brought together first, so however often one is copied, it is compared
+once.
 """
 
 from __future__ import annotations
@@ -25,6 +28,7 @@ SHORTEST = 16  # words; shorter repeats are common phrases, which stay
 SIMILAR = 0.75  # shared runs of five words, of all that either of two paragraphs has
 BANDS = 6
 ROWS = 3  # of two contents with just that similarity, 96 % agree on a band
+SLOTS = 1 << 18  # runs are counted by this many remainders of their hashes, to tell common ones
 FUNCTIONS = mix(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -90,11 +94,51 @@ def _sets(documents: DataFrame, wanted: DataFrame) -> DataFrame:
             .mapInArrow(find, "content long, shingles array<long>").dropDuplicates(["content"]))
 
 
+def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs a, b of contents that are similar indeed."""
+    both = (pairs.join(sets.select(F.col("content").alias("a"), F.col("shingles").alias("x")), "a")
+            .join(sets.select(F.col("content").alias("b"), F.col("shingles").alias("y")), "b"))
+    common = F.size(F.array_intersect("x", "y"))
+    return both.where(common >= SIMILAR * (F.size("x") + F.size("y") - common)).select("a", "b")
+
+
+def _rarest(sets: DataFrame) -> DataFrame:
+    """The rarest quarter of each set's shingles, and one more: content, size (of the set), common, place (0: the rarest), shingle.
+
+    common: how much the whole set has in common with others; most in the text that copies were made from.
+
+    Similar sets share three quarters of either, so the rarest one that they share is in both quarters.
+    """
+    slots = sets.select(F.explode("shingles").alias("shingle")).groupBy(F.expr(f"shingle & {SLOTS - 1}").alias("slot")).count().toPandas()
+    counts = np.zeros(SLOTS, np.int64)
+    counts[slots["slot"]] = slots["count"]
+    shared = sets.sparkSession.sparkContext.broadcast(counts)
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            shingle = batch.column("shingles").flatten().to_numpy()
+            size = batch.column("shingles").value_lengths().to_numpy()
+            owner = np.repeat(np.arange(len(size)), size)
+            often = shared.value[shingle & (SLOTS - 1)]
+            order = np.lexsort([shingle, often, owner])
+            common = np.bincount(owner, np.log(often), len(size)) / np.maximum(size, 1)
+            place = np.arange(len(order)) - np.repeat(np.cumsum(size) - size, size)
+            rare = place <= size[owner] // 4
+            of = pa.array(owner[rare])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("content").take(of), pa.array(size[owner[rare]].astype(np.int32)), pa.array(common[owner[rare]]),
+                 pa.array(place[rare].astype(np.int32)), pa.array(shingle[order[rare]])], ["content", "size", "common", "place", "shingle"])
+
+    return sets.select("content", "shingles").mapInArrow(find, "content long, size int, common double, place int, shingle long")
+
+
 def similar_contents(documents: DataFrame, contents: DataFrame) -> DataFrame:
-    """Pairs a, b of contents that share a band and are similar.
+    """Links a, b between similar contents; they connect all similar ones that share a band.
 
     In each band, a content is compared with the first of those that share it, and with the one
-    before it in order of the next band, which is likely to be its nearest.
+    before it in order of the next band, which is likely to be its nearest; then with the one that
+    has most in common with others, of those that share its rarest shingles.  What these links leave in
+    different groups is compared wherever it can be similar.
     """
     entry = contents.select("content", F.posexplode("bands").alias("band", "key"), "bands").select(
         "content", F.xxhash64("band", "key").alias("key"), F.hash(F.element_at("bands", (F.col("band") + 1) % BANDS + 1)).alias("next"))
@@ -104,10 +148,23 @@ def similar_contents(documents: DataFrame, contents: DataFrame) -> DataFrame:
                    .where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("content")).distinct()
     sets = stored(_sets(documents, contents.join(wanted, "content", "left_semi").select("first.*")))
-    both = (pairs.join(sets.select(F.col("content").alias("a"), F.col("shingles").alias("x")), "a")
-            .join(sets.select(F.col("content").alias("b"), F.col("shingles").alias("y")), "b"))
-    common = F.size(F.array_intersect("x", "y"))
-    return both.where(common >= SIMILAR * (F.size("x") + F.size("y") - common)).select("a", "b")
+    rare = stored(_rarest(sets))
+    hubs = rare.groupBy("shingle").agg(F.max(F.struct("common", F.col("content").alias("hub"))).alias("centre")).select("shingle", "centre.hub")
+    near = (rare.join(hubs, "shingle").where("content <> hub").groupBy("content").agg(F.mode("hub").alias("hub"))
+            .select(F.least("content", "hub").alias("a"), F.greatest("content", "hub").alias("b")))
+    links = stored(_similar(pairs.union(near).distinct(), sets))
+    known = stored(rare.join(hinted(components(links)), F.col("content") == F.col("node"), "left")
+                   .select("content", "size", "place", "shingle", F.coalesce("component", "content").alias("group")))
+    mixed = (known.groupBy("shingle").agg(F.mode("group").alias("most"), F.min("group").alias("low"), F.max("group").alias("high"))
+             .where("low <> high").select("shingle", "most"))
+    # Of two groups, one isn't the largest that has the shingle; its members ask.
+    # Similar sets of n and m shingles share 3(n + m)/7, none of them rarer than the rarest that they share.
+    asking = known.join(mixed, "shingle").where("group <> most")
+    rest = (asking.alias("x").join(known.alias("y"), "shingle")
+            .where("x.group <> y.group and (y.group = x.most or x.group < y.group)")
+            .where("7 * least(x.size - x.place, y.size - y.place) >= 3 * (x.size + y.size)")
+            .select(F.least("x.content", "y.content").alias("a"), F.greatest("x.content", "y.content").alias("b")).distinct())
+    return links.union(_similar(stored(rest), sets))
 
 
 def repeated_paragraphs(documents: DataFrame) -> DataFrame:

@@ -21,10 +21,10 @@ COMMON = {
     "es": "de la que el en y los se del las un por con una su para es al".split(),
 }
 WORDS = sorted({word for words in COMMON.values() for word in words})
-#: Character classes by the characters they hold; the rest is one more class.
+#: Character classes by the characters they hold; vowels count apart from other letters, and the rest is one more class.
 CLASSES = {
     "vowels": "aeiouAEIOU",
-    "consonants": "bcdfghjklmnpqrstvwxyzBCDFGHJKLMNPQRSTVWXYZ",
+    "letters": "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ",
     "digits": "0123456789",
     "stops": ".,;:!?'\"()-",
     "symbols": SYMBOLS,
@@ -52,14 +52,16 @@ def histograms(documents: DataFrame) -> DataFrame:
             .withColumn("words", F.expr(f"filter(split(text, '{SPACE}'), w -> w <> '')"))
             .withColumn("n_words", F.size("words").cast("long"))
             .withColumn("word_chars", F.length(F.array_join("words", "")).cast("long"))
-            .withColumn("by_class", F.array(*classes))
+            .withColumn("counts", F.array(*classes))
+            .withColumn("n_symbols", F.element_at("counts", -1).cast("long"))
+            .withColumn("by_class", F.expr("transform(counts, (x, i) -> if(i = 1, x - counts[0], x))"))
             # Each listed word is added once, so that in order its first place tells how many stand before it.
             .withColumn("common", F.expr(f"sort_array(concat(filter(transform(words, w -> lower(w)), w -> w in ({listed})), array({listed})))"))
             .withColumn("places", F.expr(f"transform(array({listed}), w -> array_position(common, w))"))
             .withColumn("by_word", F.expr("transform(places, (p, i) -> coalesce(get(places, i + 1), size(common) + 1L) - p - 1)"))
             .withColumn("class_shares", F.expr("transform(concat(by_class, array(word_chars - aggregate(by_class, 0L, (s, x) -> s + x))), x -> x / greatest(word_chars, 1L))"))
             .withColumn("word_shares", F.expr("transform(concat(by_word, array(n_words - aggregate(by_word, 0L, (s, x) -> s + x))), x -> x / greatest(n_words, 1L))"))
-            .drop("places", "common", "by_class", "by_word"))
+            .drop("places", "common", "counts", "by_class", "by_word"))
 
 
 def language_references(documents: DataFrame) -> dict[str, tuple[list[float], list[float]]]:
@@ -94,7 +96,6 @@ def quality(documents: DataFrame, references: dict[str, tuple[list[float], list[
                  (p, i) -> least(3, coalesce(get(again, i + 1) - p, 3))), 0L, (s, x) -> s + x)"""))
              .withColumn("lines", F.expr(r"filter(split(text, '\n'), l -> l rlike '[^ \t-\r]')"))
              .withColumn("n_dup_lines", (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long"))
-             .withColumn("n_symbols", F.length(F.regexp_replace("text", f"[^{SYMBOLS}]+", "")).cast("long"))
              .withColumn("base_failed", F.expr("n_words < 50 or 100 * n_repeat_words > 50 * n_words")))
     for i, name in enumerate(("class", "word")):
         far = [_distance(f"{name}_shares", _long_array(pair[i])) for pair in references.values()]

@@ -12,7 +12,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from wardlens.llm import (chat, line_dedup, ngram_join, packing, paragraphs, quality, substring_dedup, syncmers, toxicity, unigram,
+from wardlens.llm import (buckets, chat, line_dedup, ngram_join, packing, paragraphs, quality, substring_dedup, syncmers, toxicity, unigram,
                           wordpiece)
 from wardlens.llm.components import components
 
@@ -389,3 +389,10 @@ def test_toxicity_on_held_out_texts(spark, documents, empty):
     scores = documents.select(toxicity.toxicity(F.col("text"), documents, model).alias("s")).collect()
     assert all(0 <= r.s <= 1 for r in scores)
     assert toxicity.fit(empty, labels).scores(pa.array(["x"])).tolist()[0] < 1e-9
+
+
+def test_records_are_packed_in_bounded_portions():
+    parts = [(np.arange(1000, dtype=np.uint64) << np.uint64(50), np.zeros(1000, ngram_join.ENTRY)) for _ in range(2000)]
+    size = [sum(map(len, batch.column("block").to_pylist())) // ngram_join.ENTRY.itemsize for batch in buckets.packed(iter(parts), 16)]
+    assert sum(size) == 2_000_000 and max(size) < buckets.MOST + 1000
+    assert list(buckets.packed(iter([(parts[0][0][:0], parts[0][1][:0])]), 16)) == []

@@ -6,12 +6,14 @@ slice of the key space, and a slice is small enough for one task to sort.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+MOST = 1 << 19  # records that a task packs at once, which takes some 40 MB
+
 
 def slice_count(documents: DataFrame) -> int:
     """Slices of the key space: several for each shuffle partition, which the user sizes to the data."""
@@ -31,6 +33,18 @@ def blocks(keys: np.ndarray, records: np.ndarray, slices: int) -> pa.RecordBatch
         [pa.array(place[first]), pa.array([data[a:b].T.tobytes() for a, b in zip(cuts[:-1], cuts[1:])], pa.binary())], ["slice", "block"])
 
 
+def packed(parts: Iterator[tuple[np.ndarray, np.ndarray]], slices: int) -> Iterator[pa.RecordBatch]:
+    """Blocks of all parts (keys, records), made whenever ``MOST`` records have come together."""
+    held: list[tuple[np.ndarray, np.ndarray]] = []
+    for part in parts:
+        held.append(part)
+        if sum(len(keys) for keys, _ in held) >= MOST:
+            yield blocks(*map(np.concatenate, zip(*held)), slices)
+            held = []
+    if any(len(keys) for keys, _ in held):
+        yield blocks(*map(np.concatenate, zip(*held)), slices)
+
+
 def _unpacked(block: bytes, kind: np.dtype) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(block, np.uint8).reshape(kind.itemsize, -1).T).view(kind)[:, 0]
 

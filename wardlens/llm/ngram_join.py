@@ -80,10 +80,11 @@ def _entries(documents: DataFrame, keys_of: Callable[[np.ndarray], Iterator[tupl
     """All segment keys of all sets.  The owner's lowest bit tells that the set may ask for this segment."""
     count = buckets.slice_count(documents)
 
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for batch in batches:
-            keys, owners, asks, seen = [], [], [], set()
+            seen = set()
             for part in slices(batch, "text"):
+                keys, owners, asks = [], [], []
                 for found in sets(part.column("text")):
                     if not len(found) or (who := owner(found)) in seen:
                         continue
@@ -92,13 +93,13 @@ def _entries(documents: DataFrame, keys_of: Callable[[np.ndarray], Iterator[tupl
                         keys.append(key)
                         owners.append(who)
                         asks.append(ask)
-            if keys:
-                size = [len(key) for key in keys]
-                records = np.zeros(sum(size), ENTRY)
-                records["owner"] = np.repeat(np.array(owners, np.int64) | np.array(asks, np.int64), size)
-                yield buckets.blocks(np.concatenate(keys), records, count)
+                if keys:
+                    size = [len(key) for key in keys]
+                    records = np.zeros(sum(size), ENTRY)
+                    records["owner"] = np.repeat(np.array(owners, np.int64) | np.array(asks, np.int64), size)
+                    yield np.concatenate(keys), records
 
-    return documents.select("text").mapInArrow(find, "slice int, block binary")
+    return documents.select("text").mapInArrow(lambda batches: buckets.packed(parts(batches), count), "slice int, block binary")
 
 
 def _meet(documents: DataFrame, keys_of: Callable[[np.ndarray], Iterator[tuple[np.ndarray, bool]]]) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import os
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from wardlens.llm import (buckets, chat, line_dedup, ngram_join, packing, paragraphs, quality, substring_dedup, syncmers, toxicity, unigram,
                           wordpiece)
 from wardlens.llm.components import components
+from wardlens.llm.storage import stored
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 MODEL = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
@@ -396,3 +398,16 @@ def test_records_are_packed_in_bounded_portions():
     size = [sum(map(len, batch.column("block").to_pylist())) // ngram_join.ENTRY.itemsize for batch in buckets.packed(iter(parts), 16)]
     assert sum(size) == 2_000_000 and max(size) < buckets.MOST + 1000
     assert list(buckets.packed(iter([(parts[0][0][:0], parts[0][1][:0])]), 16)) == []
+
+
+def test_stored_rows_leave_no_shuffle_files(spark):
+    def files():
+        return spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles().mkString("\n").count("shuffle_")
+
+    before = files()
+    kept = stored(spark.range(10_000).groupBy((F.col("id") % 100).alias("k")).count())
+    for _ in range(50):
+        if files() <= before:
+            break
+        time.sleep(0.1)
+    assert files() <= before and kept.count() == 100

@@ -7,6 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 SMALL_ROWS = 500_000  # rows of a few numbers: some 30 MB in each executor
 
 
@@ -19,10 +20,19 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def stored(rows: DataFrame) -> DataFrame:
-    """The same rows from a compressed table in the shared folder; later steps don't compute them again."""
-    path = f"{shared_folder(rows.sparkSession)}/rows-{uuid.uuid4().hex}"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    """The same rows from a compressed table in the shared folder; later steps don't compute them again.
+
+    The shuffle files behind them go at once, rather than when the garbage of the session is collected.
+    """
+    spark = rows.sparkSession
+    path = f"{shared_folder(spark)}/rows-{uuid.uuid4().hex}"
+    before = spark.conf.get(CLEANUP, None)
+    spark.conf.set(CLEANUP, "true")
+    try:
+        rows.write.parquet(path)
+    finally:
+        spark.conf.unset(CLEANUP) if before is None else spark.conf.set(CLEANUP, before)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def hinted(rows: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from wardlens.llm import buckets
 from wardlens.llm.paragraphs import SHORTEST, SIMILAR, repeated_paragraphs
-from wardlens.llm.storage import stored
+from wardlens.llm.storage import hinted, stored
 from wardlens.llm.textbytes import SHINGLE, Words, lists, mix, raw, slices, words
 
 RUN = 12  # words of a run that is looked up
@@ -49,9 +49,8 @@ def seeds(found: Words) -> tuple[np.ndarray, np.ndarray]:
 def _entries(documents: DataFrame) -> DataFrame:
     count = buckets.slice_count(documents)
 
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for batch in batches:
-            keys, records = [], []
             for part in slices(batch, "text"):
                 found = words(part.column("text"))
                 start, runs = seeds(found)
@@ -63,12 +62,9 @@ def _entries(documents: DataFrame) -> DataFrame:
                     inside = (at >= found.first[text]) & (at + SHINGLE <= found.first[text + 1])
                     near = sum((found.hashes[at[inside] + k] * np.uint64(2 * k + 3) for k in range(SHINGLE)), np.uint64(0))
                     record[side][inside] = mix(near) % np.uint64(255) + np.uint64(1)
-                keys.append(runs)
-                records.append(record)
-            if keys and sum(map(len, keys)):
-                yield buckets.blocks(np.concatenate(keys), np.concatenate(records), count)
+                yield runs, record
 
-    return documents.mapInArrow(find, "slice int, block binary")
+    return documents.mapInArrow(lambda batches: buckets.packed(parts(batches), count), "slice int, block binary")
 
 
 def _earlier(records: np.ndarray, first: np.ndarray, _: int) -> pa.Table:
@@ -216,8 +212,8 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
     whole = stored(repeated_paragraphs(documents))
     met = buckets.meet(_entries(documents), SEED, _earlier, "doc_id long, source long, here int, there int")
     matches = stored(_open(met.groupBy("doc_id", "source").agg(F.collect_set(F.struct("here", "there")).alias("starts")), whole))
-    wanted = matches.select(F.explode(F.array("doc_id", "source")).alias("doc_id")).distinct()
-    content = _word_hashes(documents.join(wanted, "doc_id", "left_semi")).dropDuplicates(["doc_id"])
+    wanted = stored(matches.select(F.explode(F.array("doc_id", "source")).alias("doc_id")).distinct())
+    content = _word_hashes(documents.join(hinted(wanted), "doc_id", "left_semi")).dropDuplicates(["doc_id"])
     both = (matches.join(content.select(F.col("doc_id").alias("source"), F.col("words").alias("earlier")), "source")
             .join(content, "doc_id").select("doc_id", "source", "starts", "words", "earlier"))
     # Passages that overlap or touch make one.

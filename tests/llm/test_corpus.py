@@ -393,6 +393,21 @@ def test_toxicity_on_held_out_texts(spark, documents, empty):
     assert toxicity.fit(empty, labels).scores(pa.array(["x"])).tolist()[0] < 1e-9
 
 
+def test_similar_paragraphs_without_a_common_band(spark):
+    """Made-up paragraphs in pairs that share 76 to 82 percent of their runs, and no band."""
+    texts, pair = {}, 0
+    for seed in range(7000, 7600):
+        base = prose(seed, 80)
+        two = [" ".join(base), " ".join([*base[:30], "changed", *base[31:72 - seed % 3], "other", *base[73 - seed % 3:]])]
+        sets = [{tuple(found[i:i + 5]) for i in range(len(found) - 4)} for found in map(str.split, two)]
+        keys = paragraphs.bands(paragraphs._paragraphs(pa.array(two))[0])
+        if len(sets[0] & sets[1]) >= 0.75 * len(sets[0] | sets[1]) and not (keys[0] == keys[1]).any():
+            texts |= {2 * pair: two[0], 2 * pair + 1: two[1]}
+            pair += 1
+    frame = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    assert pair > 5 and {(r.doc_id, r.source_id) for r in paragraphs.repeated_paragraphs(frame).collect()} == {(2 * k + 1, 2 * k) for k in range(pair)}
+
+
 def test_records_are_packed_in_bounded_portions():
     parts = [(np.arange(1000, dtype=np.uint64) << np.uint64(50), np.zeros(1000, ngram_join.ENTRY)) for _ in range(2000)]
     size = [sum(map(len, batch.column("block").to_pylist())) // ngram_join.ENTRY.itemsize for batch in buckets.packed(iter(parts), 16)]

@@ -6,7 +6,8 @@ others: two sets agree on each with a probability equal to their similarity.  Th
 grouped into bands of ``ROWS``; contents that agree on a whole band are candidates.
 Each is first compared with a few that are likely to be near, which joins most clusters.
 Then candidates of different clusters are looked up by their rarest runs, which finds every
-similar pair, however many share a band.  Similar ones are clustered by connected components.
+similar pair, however many share a band, or if they share none.  Similar ones are clustered by
+connected components.
 Equal paragraphs are brought together first, so however often one is copied, it is compared
 once.
 """
@@ -20,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardlens.llm import buckets
 from wardlens.llm.components import components
 from wardlens.llm.storage import hinted, stored
 from wardlens.llm.textbytes import Words, lists, mix, raw, shingles, slices, words
@@ -29,6 +31,9 @@ SIMILAR = 0.75  # shared runs of five words, of all that either of two paragraph
 BANDS = 6
 ROWS = 3  # of two contents with just that similarity, 96 % agree on a band
 SLOTS = 1 << 18  # runs are counted by this many remainders of their hashes, to tell common ones
+MET = 4  # runs; contents with fewer in common, of those looked up, aren't similar
+#: A run to look up: whose it is, and how many of them similar contents have in common.
+ENTRY = np.dtype([("key", "<u4"), ("content", "<i8"), ("needed", "u1")])
 FUNCTIONS = mix(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -52,6 +57,18 @@ def _content(own: Words) -> np.ndarray:
     return np.add.reduceat(mix(own.hashes + place.astype(np.uint64)), own.first[:-1]).view(np.int64)
 
 
+def _sorted_runs(own: Words, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted distinct runs of five words of each chosen paragraph, and how many each has."""
+    found, first = shingles(own)
+    size = np.diff(first)
+    keep, owner = np.repeat(chosen, size), np.repeat(np.cumsum(chosen) - 1, size)
+    found, owner = found[keep], owner[keep]
+    order = np.lexsort([found, owner])
+    found, owner = found[order], owner[order]
+    new = (np.diff(owner, prepend=-1) != 0) | (np.diff(found, prepend=found[:1]) != 0)
+    return found[new], np.bincount(owner[new], minlength=np.count_nonzero(chosen))
+
+
 def bands(own: Words) -> np.ndarray:
     """Of each paragraph, a hash per band."""
     sets, first = shingles(own)
@@ -82,18 +99,60 @@ def _sets(documents: DataFrame, wanted: DataFrame) -> DataFrame:
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in range(batch.num_rows):
-                own, _, start = _paragraphs(batch.column("text").slice(row, 1))
-                chosen = np.flatnonzero(np.isin(start, batch.column("starts")[row].values.to_numpy()))
-                found, first = shingles(own)
-                sets = [np.unique(found[first[k]:first[k + 1]]).view(np.int64) for k in chosen]
-                yield pa.RecordBatch.from_arrays([pa.array(_content(own)[chosen]), pa.array(sets, pa.list_(pa.int64()))], ["content", "shingles"])
+            for part in slices(batch, "text"):
+                own, text, start = _paragraphs(part.column("text"))
+                starts = part.column("starts")
+                asked = (np.repeat(np.arange(len(starts)), starts.value_lengths().to_numpy()) << 32) + starts.flatten().to_numpy()
+                chosen = np.isin((text << 32) + start, asked)
+                if chosen.any():
+                    found, size = _sorted_runs(own, chosen)
+                    yield pa.RecordBatch.from_arrays([pa.array(_content(own)[chosen]), lists(found.view(np.int64), np.cumsum([0, *size]), pa.int64())],
+                                                     ["content", "shingles"])
 
     own = wanted.groupBy("doc_id").agg(F.collect_set("start").alias("starts"))
     return (documents.join(hinted(stored(own)), "doc_id").select("text", "starts")
             .mapInArrow(find, "content long, shingles array<long>").dropDuplicates(["content"]))
 
 
+def _meeting(documents: DataFrame) -> DataFrame:
+    """content of every paragraph that has enough runs in common with others to be similar to one.
+
+    Similar sets share three quarters of either.  So of the runs that they share, the first ones in order of their
+    hashes are in the first quarter of both, or as many places behind it.
+    """
+    count = buckets.slice_count(documents)
+
+    def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for batch in batches:
+            for part in slices(batch, "text"):
+                own, _, start = _paragraphs(part.column("text"))
+                if not len(start):
+                    continue
+                content = _content(own)
+                once = np.zeros(len(content), bool)
+                once[np.unique(content, return_index=True)[1]] = True
+                found, size = _sorted_runs(own, once)
+                place = np.arange(len(found)) - np.repeat(np.cumsum(size) - size, size)
+                early = place < np.repeat(size // 4 + MET, size)
+                records = np.zeros(np.count_nonzero(early), ENTRY)
+                records["content"] = np.repeat(content[once], size)[early]
+                records["needed"] = np.repeat(np.minimum(MET, np.ceil(SIMILAR * size)), size)[early]
+                yield found[early], records
+
+    def shared(records: np.ndarray, first: np.ndarray, _: int) -> pa.Table:
+        bucket = np.repeat(np.arange(len(first) - 1), np.diff(first))
+        order = np.lexsort([records["content"], bucket])
+        records = records[order]
+        new = (np.diff(bucket, prepend=-1) != 0) | (np.diff(records["content"], prepend=records["content"][:1]) != 0)
+        several = np.bincount(bucket, new, len(first) - 1) > 1
+        met = records[new & several[bucket]]
+        return pa.table({"content": met["content"], "needed": met["needed"].astype("i4")})
+
+    packed = documents.select("text").mapInArrow(lambda batches: buckets.packed(parts(batches), count), "slice int, block binary")
+    return (buckets.meet(packed, ENTRY, shared, "content long, needed int").groupBy("content")
+            .agg(F.count("*").alias("met"), F.max("needed").alias("needed")).where("met >= needed").select("content"))
+
+
 def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs a, b of contents that are similar indeed."""
     both = (pairs.join(sets.select(F.col("content").alias("a"), F.col("shingles").alias("x")), "a")
@@ -133,12 +192,12 @@ def _rarest(sets: DataFrame) -> DataFrame:
 
 
 def similar_contents(documents: DataFrame, contents: DataFrame) -> DataFrame:
-    """Links a, b between similar contents; they connect all similar ones that share a band.
+    """Links a, b between similar contents; they connect all similar ones.
 
     In each band, a content is compared with the first of those that share it, and with the one
     before it in order of the next band, which is likely to be its nearest; then with the one that
     has most in common with others, of those that share its rarest shingles.  What these links leave in
-    different groups is compared wherever it can be similar.
+    different groups is compared wherever it can be similar, with or without a common band.
     """
     entry = contents.select("content", F.posexplode("bands").alias("band", "key"), "bands").select(
         "content", F.xxhash64("band", "key").alias("key"), F.hash(F.element_at("bands", (F.col("band") + 1) % BANDS + 1)).alias("next"))
@@ -146,8 +205,7 @@ def similar_contents(documents: DataFrame, contents: DataFrame) -> DataFrame:
     others = F.array(F.first("content").over(together), F.lag("content").over(together))
     pairs = stored(entry.select(F.col("content").alias("a"), others.alias("others")).select("a", F.explode("others").alias("b"))
                    .where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("content")).distinct()
-    sets = stored(_sets(documents, contents.join(wanted, "content", "left_semi").select("first.*")))
+    sets = stored(_sets(documents, contents.join(hinted(stored(_meeting(documents))), "content", "left_semi").select("first.*")))
     rare = stored(_rarest(sets))
     hubs = rare.groupBy("shingle").agg(F.max(F.struct("common", F.col("content").alias("hub"))).alias("centre")).select("shingle", "centre.hub")
     near = (rare.join(hubs, "shingle").where("content <> hub").groupBy("content").agg(F.mode("hub").alias("hub"))

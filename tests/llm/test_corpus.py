@@ -426,3 +426,22 @@ def test_stored_rows_leave_no_shuffle_files(spark):
             break
         time.sleep(0.1)
     assert files() <= before and kept.count() == 100
+
+
+def test_learning_toxicity_sends_little_to_the_driver(spark):
+    """Long made-up texts: what arrives doesn't grow with their words."""
+    texts = [" ".join(prose(8000 + i, 500) + ["insult"] * (i % 2)) for i in range(240)]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(240)], "doc_id long, toxic int")
+    received = []
+    collect = type(frame).collect
+
+    def counted(self):
+        rows = collect(self)
+        received.append(sum(len(str(row)) for row in rows))
+        return rows
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(type(frame), "collect", counted)
+        model = toxicity.fit(frame, labels)
+    assert len(model.known) and sum(received) < 100_000

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlens.llm.textbytes import LOWER, SPACE, raw, slices, span_hashes, words
+from wardlens.llm.textbytes import LOWER, SPACE, lists, raw, slices, span_hashes, words
 
 SIGNAL = 3.0  # a word must be so many standard errors more frequent in toxic texts
 BREAKS = SPACE.copy()
@@ -64,27 +64,11 @@ class Model:
         return 1 / (1 + np.exp(-np.clip(total, -40, 40)))
 
 
-def train(toxic: list[np.ndarray], unlabelled: list[np.ndarray], share: float, *, most_features: int = 1024,
-          steps: int = 300, rate: float = 0.05, decay: float = 1e-3) -> Model:
-    """Fit a linear classifier over distinct features.  ``share``: part of the unlabelled texts that is toxic."""
-    if not toxic or not unlabelled:
-        return Model(np.zeros(0, np.uint64), np.zeros(0), -40.0)
-    hashes, count = np.unique(np.concatenate(toxic), return_counts=True)
-    other, often = np.unique(np.concatenate(unlabelled), return_counts=True)
-    elsewhere = np.zeros(len(hashes))
-    _, a, b = np.intersect1d(hashes, other, assume_unique=True, return_indices=True)
-    elsewhere[a] = often[b] / len(unlabelled)
-    gap = count / len(toxic) - elsewhere
-    signal = gap / np.sqrt((count / len(toxic) + elsewhere) / len(toxic))
-    best = np.argsort(-signal, kind="stable")[:most_features]
-    known = np.sort(hashes[best[signal[best] > SIGNAL]])
-    if not len(known):
-        return Model(known, np.zeros(0), -40.0)
+def train(known: np.ndarray, x: np.ndarray, u: np.ndarray, share: float, *, steps: int = 300, rate: float = 0.05, decay: float = 1e-3) -> Model:
+    """Fit a linear classifier over the features ``known``.
 
-    def table(texts: list[np.ndarray]) -> np.ndarray:
-        return np.stack([np.isin(known, text) for text in texts]).astype(np.float32)
-
-    x, u = table(toxic), table(unlabelled)
+    x, u: which of them each toxic and each unlabelled text has (1 or 0).  ``share``: part of the unlabelled texts that is toxic.
+    """
     w = np.zeros(len(known) + 1)
     mean, square = np.zeros_like(w), np.zeros_like(w)
 
@@ -106,27 +90,48 @@ def train(toxic: list[np.ndarray], unlabelled: list[np.ndarray], share: float, *
     return Model(known, w[:-1], float(w[-1]))
 
 
-def _feature_sets(documents: DataFrame) -> list[np.ndarray]:
-    """Distinct features of each text of a bounded sample."""
+def _telling(texts: DataFrame, toxic: int, unlabelled: int, most: int) -> np.ndarray:
+    """The features that are most clearly more frequent in toxic texts.  ``texts``: toxic (1 or 0), text; and how many of each."""
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text"):
+                hashes, first = features(part.column("text"))
+                sets = [np.unique(hashes[a:b]) for a, b in zip(first[:-1], first[1:])]
+                flat = np.concatenate([np.zeros(0, np.uint64), *sets]).view(np.int64)
+                yield pa.RecordBatch.from_arrays([part.column("toxic"), lists(flat, np.cumsum([0, *map(len, sets)]), pa.int64())], ["toxic", "features"])
+
+    inside, elsewhere = F.col("inside") / F.lit(toxic), F.col("elsewhere") / F.lit(unlabelled)
+    signal = (inside - elsewhere) / F.sqrt((inside + elsewhere) / F.lit(toxic))
+    best = (texts.mapInArrow(find, "toxic int, features array<long>").select("toxic", F.explode("features").alias("feature"))
+            .groupBy("feature").agg(F.sum("toxic").alias("inside"), F.sum(1 - F.col("toxic")).alias("elsewhere"))
+            .where("inside > 0").select("feature", signal.alias("signal")).where(F.col("signal") > SIGNAL)
+            .orderBy(F.desc("signal"), F.col("feature").bitwiseXOR(F.lit(-1 << 63))).limit(most))
+    return np.sort(np.array([row.feature for row in best.collect()], np.int64).view(np.uint64))
+
+
+def _presence(texts: DataFrame, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which of the features ``known`` each toxic and each unlabelled text has."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
                 hashes, first = features(part.column("text"))
-                sets = [np.unique(hashes[a:b]).tobytes() for a, b in zip(first[:-1], first[1:])]
-                yield pa.RecordBatch.from_arrays([pa.array(sets, pa.binary())], ["features"])
+                rows = [np.packbits(np.isin(known, hashes[a:b])).tobytes() for a, b in zip(first[:-1], first[1:])]
+                yield pa.RecordBatch.from_arrays([part.column("toxic"), pa.array(rows, pa.binary())], ["toxic", "has"])
 
-    rows = documents.select("text").mapInArrow(find, "features binary").collect()
-    return [np.frombuffer(row.features, np.uint64) for row in rows]
+    found = texts.mapInArrow(find, "toxic int, has binary").collect()
+    x, u = (np.frombuffer(b"".join(row.has for row in found if row.toxic == kind), np.uint8).reshape(-1, -(-len(known) // 8)) for kind in (1, 0))
+    return tuple(np.unpackbits(bits, axis=1, count=len(known)).astype(np.float32) for bits in (x, u))
 
 
 def fit(documents: DataFrame, labels: DataFrame, usable: Column | None = None, *,
-        most_toxic: int = 3000, most_unlabelled: int = 6000, share: float | None = None) -> Model:
+        most_toxic: int = 3000, most_unlabelled: int = 6000, most_features: int = 1024, share: float | None = None) -> Model:
     """Learn from the documents that ``labels`` (doc_id, toxic) confirms as toxic, and other text.
 
     ``usable``: condition on doc_id for the rows to learn from, all by default.  At most
-    ``most_toxic`` and ``most_unlabelled`` documents are used, chosen by a hash of their id;
-    their distinct features are what the driver receives.  ``share``: toxic part of all text, by
+    ``most_toxic`` and ``most_unlabelled`` documents are used, chosen by a hash of their id.
+    The driver receives which of the ``most_features`` most telling features each of them has.  ``share``: toxic part of all text, by
     default that of the labelled rows.  Null ids, labels and texts are ignored.  Without
     confirmed documents, every score is 0.
     """
@@ -136,12 +141,17 @@ def fit(documents: DataFrame, labels: DataFrame, usable: Column | None = None, *
         share = labels.agg(F.avg(F.col("toxic").cast("double"))).first()[0] or 0.0
     texts = documents.select("doc_id", "text").where(usable & F.col("text").isNotNull())
 
-    def sample(ids: DataFrame, most: int) -> DataFrame:
+    def sample(ids: DataFrame, most: int, toxic: int) -> DataFrame:
         chosen = ids.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
-        return texts.join(F.broadcast(chosen), "doc_id", "left_semi")
+        return texts.join(F.broadcast(chosen), "doc_id", "left_semi").select(F.lit(toxic).alias("toxic"), "text")
 
-    return train(_feature_sets(sample(labels.where("toxic = 1"), most_toxic)),
-                 _feature_sets(sample(documents.where(usable & F.col("doc_id").isNotNull()), most_unlabelled)), share)
+    learned = (sample(labels.where("toxic = 1"), most_toxic, 1)
+               .union(sample(documents.where(usable & F.col("doc_id").isNotNull()), most_unlabelled, 0)))
+    count = {row.toxic: row["count"] for row in learned.groupBy("toxic").count().collect()}
+    known = _telling(learned, count[1], count[0], most_features) if len(count) == 2 else np.zeros(0, np.uint64)
+    if not len(known):
+        return Model(known, np.zeros(0), -40.0)
+    return train(known, *_presence(learned, known), share)
 
 
 def toxicity(text: Column, documents: DataFrame, model: Model) -> Column:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from wardlens.llm import (buckets, chat, line_dedup, ngram_join, packing, paragraphs, quality, substring_dedup, syncmers, toxicity, unigram,
                           wordpiece)
 from wardlens.llm.components import components
-from wardlens.llm.storage import stored
+from wardlens.llm.storage import BATCH, stored
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 MODEL = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
@@ -428,6 +428,16 @@ def test_stored_rows_leave_no_shuffle_files(spark):
     assert files() <= before and kept.count() == 100
 
 
+def test_stored_rows_pass_python_functions_in_small_batches(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"size": [batch.num_rows]})
+
+    before = spark.conf.get(BATCH)
+    found = [r.size for r in stored(spark.range(0, 4500, 1, 1).mapInArrow(sizes, "size long")).collect()]
+    assert sum(found) == 4500 and max(found) <= 1000 and spark.conf.get(BATCH) == before
+
+
 def test_learning_toxicity_sends_little_to_the_driver(spark):
     """Long made-up texts: what arrives doesn't grow with their words."""
     texts = [" ".join(prose(8000 + i, 500) + ["insult"] * (i % 2)) for i in range(240)]

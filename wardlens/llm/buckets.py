@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-MOST = 1 << 19  # records that a task packs at once, which takes some 40 MB
+MOST = 1 << 18  # records that a task packs at once, which takes some 20 MB
 
 
 def slice_count(documents: DataFrame) -> int:

@@ -81,8 +81,8 @@ def _entries(documents: DataFrame, keys_of: Callable[[np.ndarray], Iterator[tupl
     count = buckets.slice_count(documents)
 
     def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        seen = set()
         for batch in batches:
-            seen = set()
             for part in slices(batch, "text"):
                 keys, owners, asks = [], [], []
                 for found in sets(part.column("text")):

@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+BATCH = "spark.sql.execution.arrow.maxRecordsPerBatch"
+MOST_ROWS = 1000  # whole texts or sets that a Python function holds at once: some MB
 SMALL_ROWS = 500_000  # rows of a few numbers: some 30 MB in each executor
 
 
@@ -19,19 +23,35 @@ def shared_folder(spark: SparkSession) -> str:
     return folder
 
 
+def _batch_rows(spark: SparkSession) -> int:
+    """``MOST_ROWS``, or fewer if the session asks for that; 0 or less there means no limit."""
+    own = int(spark.conf.get(BATCH))
+    return min(own, MOST_ROWS) if own > 0 else MOST_ROWS
+
+
+@contextmanager
+def _settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """Settings of the session for a while."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    try:
+        for name, value in values.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
 def stored(rows: DataFrame) -> DataFrame:
     """The same rows from a compressed table in the shared folder; later steps don't compute them again.
 
     The shuffle files behind them go at once, rather than when the garbage of the session is collected.
+    Python functions behind them get small batches, whatever the size of a row.
     """
     spark = rows.sparkSession
     path = f"{shared_folder(spark)}/rows-{uuid.uuid4().hex}"
-    before = spark.conf.get(CLEANUP, None)
-    spark.conf.set(CLEANUP, "true")
-    try:
+    with _settings(spark, {CLEANUP: "true", BATCH: str(_batch_rows(spark))}):
         rows.write.parquet(path)
-    finally:
-        spark.conf.unset(CLEANUP) if before is None else spark.conf.set(CLEANUP, before)
     return spark.read.schema(rows.schema).parquet(path)
 
 

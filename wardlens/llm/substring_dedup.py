@@ -223,7 +223,7 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
                 'source', element_at(runs, -1).source, 'sources', array_union(element_at(runs, -1).sources, array(p.source.id))))),
             concat(runs, array(named_struct('start', p.start, 'stop', p.stop, 'source', p.source, 'sources', array(p.source.id))))))""")
     source = F.struct(F.col("source_id").alias("id"), F.col("source_start").alias("start")).alias("source")
-    found = _extend(both).union(whole)
+    found = stored(_extend(both)).union(whole)
     return (found.groupBy("doc_id").agg(F.sort_array(F.collect_set(F.struct("start", source, "stop"))).alias("parts"))
             .select("doc_id", F.explode(inside).alias("run"))
             .selectExpr("doc_id", "run.start", "run.stop - run.start as size", "run.source.id as source_id",

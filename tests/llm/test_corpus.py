@@ -204,6 +204,23 @@ def test_similar_paragraphs_meet_however_many_share_a_band(spark):
     assert len(together) > 150 and [(a, b) for a, b in together if first.get(a, a) != first.get(b, b)] == []
 
 
+def test_one_comparison_each_spares_a_large_group_most_others(spark, monkeypatch):
+    """Made-up copies of one paragraph that the first comparisons leave apart."""
+    base, texts = prose(7000, 63), {}
+    for copy in range(300):
+        texts[copy] = " ".join([*base[:30 + copy % 3], f"new{copy}", *base[31 + copy % 3:]])
+    compared, similar = [], paragraphs._similar
+
+    def counted(pairs, sets):
+        compared.append(pairs.count())
+        return similar(pairs.where("false") if len(compared) == 1 else pairs, sets)
+
+    monkeypatch.setattr(paragraphs, "_similar", counted)
+    frame = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    assert {(r.doc_id, r.source_id) for r in paragraphs.repeated_paragraphs(frame).collect()} == {(copy, 0) for copy in range(1, 300)}
+    assert sum(compared[1:]) < 20 * len(texts)
+
+
 def test_repeated_line_runs_go(spark, empty):
     run = ["first line", "second line", "third line", "fourth line"]
     texts = {1: ["own", *run, "end"], 2: ["other", *run[:2], "", *run[2:], "close"], 3: run[:2], 4: run, 5: ["x", "x", "x", "x", "x"], 6: None}

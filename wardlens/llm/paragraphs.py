@@ -191,13 +191,31 @@ def _rarest(sets: DataFrame) -> DataFrame:
     return sets.select("content", "shingles").mapInArrow(find, "content long, size int, common double, place int, shingle long")
 
 
+def _grouped(rare: DataFrame, links: DataFrame) -> DataFrame:
+    """The rarest shingles with the group that ``links`` put their content in: content, size, place, shingle, group."""
+    return stored(rare.join(hinted(components(links)), F.col("content") == F.col("node"), "left")
+                  .select("content", "size", "place", "shingle", F.coalesce("component", "content").alias("group")))
+
+
+def _one_each(known: DataFrame) -> DataFrame:
+    """Pairs a, b: each content with one of those that have a rare shingle of it, any one, if that is in another group.
+
+    A content that is similar to some of a large group soon meets one of them, and needn't be compared with all.
+    """
+    any_one = F.max(F.struct(F.xxhash64("content", "shingle").alias("order"), "content", "size", "group"))
+    return (known.alias("x").join(known.groupBy("shingle").agg(any_one.alias("y")), "shingle")
+            .where(f"x.group <> y.group and least(x.size, y.size) >= {SIMILAR} * greatest(x.size, y.size)")
+            .select(F.least("x.content", "y.content").alias("a"), F.greatest("x.content", "y.content").alias("b")).distinct())
+
+
 def similar_contents(documents: DataFrame, contents: DataFrame) -> DataFrame:
     """Links a, b between similar contents; they connect all similar ones.
 
     In each band, a content is compared with the first of those that share it, and with the one
     before it in order of the next band, which is likely to be its nearest; then with the one that
-    has most in common with others, of those that share its rarest shingles.  What these links leave in
-    different groups is compared wherever it can be similar, with or without a common band.
+    has most in common with others, of those that share its rarest shingles, and with any one of another group for
+    each of these.  What these links leave in different groups is compared wherever it can be similar, with or
+    without a common band.
     """
     entry = contents.select("content", F.posexplode("bands").alias("band", "key"), "bands").select(
         "content", F.xxhash64("band", "key").alias("key"), F.hash(F.element_at("bands", (F.col("band") + 1) % BANDS + 1)).alias("next"))
@@ -211,8 +229,8 @@ def similar_contents(documents: DataFrame, contents: DataFrame) -> DataFrame:
     near = (rare.join(hubs, "shingle").where("content <> hub").groupBy("content").agg(F.mode("hub").alias("hub"))
             .select(F.least("content", "hub").alias("a"), F.greatest("content", "hub").alias("b")))
     links = stored(_similar(pairs.union(near).distinct(), sets))
-    known = stored(rare.join(hinted(components(links)), F.col("content") == F.col("node"), "left")
-                   .select("content", "size", "place", "shingle", F.coalesce("component", "content").alias("group")))
+    links = stored(links.union(_similar(_one_each(_grouped(rare, links)), sets)))
+    known = _grouped(rare, links)
     mixed = (known.groupBy("shingle").agg(F.mode("group").alias("most"), F.min("group").alias("low"), F.max("group").alias("high"))
              .where("low <> high").select("shingle", "most"))
     # Of two groups, one isn't the largest that has the shingle; its members ask.

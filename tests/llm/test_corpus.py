@@ -105,6 +105,16 @@ def test_components(spark):
     assert found == {i: 1 for i in range(1, 41)} | {100: 100, 101: 100}
 
 
+def test_components_of_a_long_chain_take_few_jobs(spark):
+    links = spark.range(0, 3000, 1, 1).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
+    spark.sparkContext.setJobGroup("chain", "components of a chain")
+    try:
+        assert {r.component for r in components(links).collect()} == {0}
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("chain")) < 30
+
+
 def test_passages_are_deleted_once(spark, documents, rows, empty):
     passages = substring_dedup.repeated_passages(documents)
     found = {r.doc_id for r in passages.collect()}

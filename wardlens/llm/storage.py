@@ -57,4 +57,6 @@ def stored(rows: DataFrame) -> DataFrame:
 
 def hinted(rows: DataFrame) -> DataFrame:
     """For joins: copied to every executor if it has few rows, shuffled otherwise."""
-    return F.broadcast(rows) if rows.limit(SMALL_ROWS + 1).count() <= SMALL_ROWS else rows
+    with _settings(rows.sparkSession, {CLEANUP: "true"}):
+        few = rows.limit(SMALL_ROWS + 1).count() <= SMALL_ROWS
+    return F.broadcast(rows) if few else rows

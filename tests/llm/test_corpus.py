@@ -231,6 +231,36 @@ def test_one_comparison_each_spares_a_large_group_most_others(spark, monkeypatch
     assert sum(compared[1:]) < 20 * len(texts)
 
 
+def test_paragraphs_just_too_different_are_seldom_compared(spark, monkeypatch):
+    """Made-up copies of one paragraph; any two have a few of the same changes, but most have too many others."""
+    base, random, texts = prose(7100, 120), np.random.default_rng(5), {}
+    for copy in range(300):
+        words = list(base)
+        for place in random.choice(24, 5, replace=False):
+            words[5 * place + 2] = f"new{place}"
+        texts[copy] = " ".join(words)
+    compared, similar = [], paragraphs._similar
+
+    def counted(pairs, sets):
+        compared.append(pairs.count())
+        return similar(pairs, sets)
+
+    monkeypatch.setattr(paragraphs, "_similar", counted)
+    frame = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    paragraphs.repeated_paragraphs(frame).collect()
+    assert compared[-1] < 5 * len(texts)
+
+
+def test_sketches_differ_in_no_more_bits_than_sets_in_shingles():
+    random = np.random.default_rng(6)
+    all_, sizes = random.integers(-1 << 63, (1 << 63) - 1, 400), [12, 60, 300]
+    sets = [np.unique(random.choice(all_, size, replace=False)) for size in sizes * 20]
+    found = paragraphs.sketches(np.concatenate(sets), np.array([len(s) for s in sets])).view(np.uint64)
+    for a, x in zip(sets, found):
+        assert all(np.bitwise_count(x ^ y).sum() <= len(np.setxor1d(a, b)) for b, y in zip(sets, found))
+    assert np.bitwise_count(found[0] ^ found[1]).sum() > 40
+
+
 def test_repeated_line_runs_go(spark, empty):
     run = ["first line", "second line", "third line", "fourth line"]
     texts = {1: ["own", *run, "end"], 2: ["other", *run[:2], "", *run[2:], "close"], 3: run[:2], 4: run, 5: ["x", "x", "x", "x", "x"], 6: None}

@@ -31,6 +31,7 @@ SIMILAR = 0.75  # shared runs of five words, of all that either of two paragraph
 BANDS = 6
 ROWS = 3  # of two contents with just that similarity, 96 % agree on a band
 SLOTS = 1 << 18  # runs are counted by this many remainders of their hashes, to tell common ones
+SKETCH = 4  # numbers of 64 bits that tell most sets apart without their shingles
 MET = 4  # runs; contents with fewer in common, of those looked up, aren't similar
 #: A run to look up: whose it is, and how many of them similar contents have in common.
 ENTRY = np.dtype([("key", "<u4"), ("content", "<i8"), ("needed", "u1")])
@@ -161,8 +162,19 @@ def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return both.where(common >= SIMILAR * (F.size("x") + F.size("y") - common)).select("a", "b")
 
 
+def sketches(shingle: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """``SKETCH`` numbers for each set of shingles; each of their bits tells if an odd number of its share of hashes is in the set.
+
+    A shingle that only one of two sets has changes one bit, so two sets differ in as many shingles as bits, or more.
+    """
+    place = shingle.view(np.uint64) >> np.uint64(64 - 6 - SKETCH.bit_length() + 1)
+    bits = np.zeros((len(shingle), SKETCH), np.uint64)
+    bits[np.arange(len(shingle)), place >> np.uint64(6)] = np.uint64(1) << (place & np.uint64(63))
+    return np.bitwise_xor.reduceat(bits, np.cumsum(size) - size).view(np.int64) if len(size) else bits.view(np.int64)
+
+
 def _rarest(sets: DataFrame) -> DataFrame:
-    """The rarest quarter of each set's shingles, and one more: content, size (of the set), common, place (0: the rarest), shingle.
+    """The rarest quarter of each set's shingles, and one more: content, size (of the set), common, sketch, place (0: the rarest), shingle.
 
     common: how much the whole set has in common with others; most in the text that copies were made from.
 
@@ -184,17 +196,18 @@ def _rarest(sets: DataFrame) -> DataFrame:
             place = np.arange(len(order)) - np.repeat(np.cumsum(size) - size, size)
             rare = place <= size[owner] // 4
             of = pa.array(owner[rare])
+            sketch = lists(sketches(shingle, size).ravel(), np.arange(len(size) + 1) * SKETCH, pa.int64())
             yield pa.RecordBatch.from_arrays(
-                [batch.column("content").take(of), pa.array(size[owner[rare]].astype(np.int32)), pa.array(common[owner[rare]]),
-                 pa.array(place[rare].astype(np.int32)), pa.array(shingle[order[rare]])], ["content", "size", "common", "place", "shingle"])
+                [batch.column("content").take(of), pa.array(size[owner[rare]].astype(np.int32)), pa.array(common[owner[rare]]), sketch.take(of),
+                 pa.array(place[rare].astype(np.int32)), pa.array(shingle[order[rare]])], ["content", "size", "common", "sketch", "place", "shingle"])
 
-    return sets.select("content", "shingles").mapInArrow(find, "content long, size int, common double, place int, shingle long")
+    return sets.select("content", "shingles").mapInArrow(find, "content long, size int, common double, sketch array<long>, place int, shingle long")
 
 
 def _grouped(rare: DataFrame, links: DataFrame) -> DataFrame:
-    """The rarest shingles with the group that ``links`` put their content in: content, size, place, shingle, group."""
+    """The rarest shingles with the group that ``links`` put their content in: content, size, sketch, place, shingle, group."""
     return stored(rare.join(hinted(components(links)), F.col("content") == F.col("node"), "left")
-                  .select("content", "size", "place", "shingle", F.coalesce("component", "content").alias("group")))
+                  .select("content", "size", "sketch", "place", "shingle", F.coalesce("component", "content").alias("group")))
 
 
 def _one_each(known: DataFrame) -> DataFrame:
@@ -208,6 +221,22 @@ def _one_each(known: DataFrame) -> DataFrame:
             .select(F.least("x.content", "y.content").alias("a"), F.greatest("x.content", "y.content").alias("b")).distinct())
 
 
+def _left_apart(known: DataFrame) -> DataFrame:
+    """Pairs a, b of contents in different groups that can be similar: by a rare shingle of both, their sizes and their sketches."""
+    mixed = (known.groupBy("shingle").agg(F.mode("group").alias("most"), F.min("group").alias("low"), F.max("group").alias("high"))
+             .where("low <> high").select("shingle", "most"))
+    shared = known.join(hinted(stored(mixed)), "shingle")
+    # Of two groups, one isn't the largest that has the shingle; its members ask.
+    # Similar sets of n and m shingles share 3(n + m)/7, none of them rarer than the rarest that they share,
+    # and differ in (n + m)/7 at most.
+    apart = " + ".join(f"bit_count(x.sketch[{i}] ^ y.sketch[{i}])" for i in range(SKETCH))
+    return (shared.where("group <> most").alias("x").join(shared.alias("y"), "shingle")
+            .where("x.group <> y.group and (y.group = x.most or x.group < y.group)")
+            .where("7 * least(x.size - x.place, y.size - y.place) >= 3 * (x.size + y.size)")
+            .where(f"7 * ({apart}) <= x.size + y.size")
+            .select(F.least("x.content", "y.content").alias("a"), F.greatest("x.content", "y.content").alias("b")).distinct())
+
+
 def similar_contents(documents: DataFrame, contents: DataFrame) -> DataFrame:
     """Links a, b between similar contents; they connect all similar ones.
 
@@ -230,17 +259,7 @@ def similar_contents(documents: DataFrame, contents: DataFrame) -> DataFrame:
             .select(F.least("content", "hub").alias("a"), F.greatest("content", "hub").alias("b")))
     links = stored(_similar(pairs.union(near).distinct(), sets))
     links = stored(links.union(_similar(_one_each(_grouped(rare, links)), sets)))
-    known = _grouped(rare, links)
-    mixed = (known.groupBy("shingle").agg(F.mode("group").alias("most"), F.min("group").alias("low"), F.max("group").alias("high"))
-             .where("low <> high").select("shingle", "most"))
-    # Of two groups, one isn't the largest that has the shingle; its members ask.
-    # Similar sets of n and m shingles share 3(n + m)/7, none of them rarer than the rarest that they share.
-    asking = known.join(mixed, "shingle").where("group <> most")
-    rest = (asking.alias("x").join(known.alias("y"), "shingle")
-            .where("x.group <> y.group and (y.group = x.most or x.group < y.group)")
-            .where("7 * least(x.size - x.place, y.size - y.place) >= 3 * (x.size + y.size)")
-            .select(F.least("x.content", "y.content").alias("a"), F.greatest("x.content", "y.content").alias("b")).distinct())
-    return links.union(_similar(stored(rest), sets))
+    return links.union(_similar(stored(_left_apart(_grouped(rare, links))), sets))
 
 
 def repeated_paragraphs(documents: DataFrame) -> DataFrame:
